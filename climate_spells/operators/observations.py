@@ -66,12 +66,13 @@ def clean_observations(raw: DataFrame, since: _dt.date = DEFAULT_SINCE) -> DataF
 
 def latest_of(clean: DataFrame, keys: list[str], payload: list[str]) -> DataFrame:
     """Per ``keys``, the payload of the row ranked highest by (loaded_at, source_file,
-    line_no). One aggregate over a struct whose leading fields are the rank, so Spark plans
-    a partial aggregate before the shuffle and a final one after it."""
-    newest = F.max(F.struct(*[F.col(c) for c in DELIVERY_RANK + payload])).alias("newest")
-    return clean.groupBy(*keys).agg(newest).select(
-        *keys, *[F.col(f"newest.{c}").alias(c) for c in payload + ["loaded_at"]]
-    )
+    line_no), plus its ``loaded_at``. One aggregate over a struct whose leading fields are
+    the rank, so Spark plans a partial aggregate before the shuffle and a final one after
+    it: repeats of a hot key collapse inside each input split before they move."""
+    fields = DELIVERY_RANK + [c for c in payload if c not in DELIVERY_RANK]
+    out = payload + ([] if "loaded_at" in payload else ["loaded_at"])
+    newest = F.max(F.struct(*[F.col(c) for c in fields])).alias("newest")
+    return clean.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"newest.{c}").alias(c) for c in out])
 
 
 def latest_daily_series(raw: DataFrame, since: _dt.date = DEFAULT_SINCE) -> DataFrame:

@@ -32,7 +32,7 @@ from climate_spells.operators.waves import (
     run_summary as run_summary_of,
     waves_for_rules as waves_for_rules_of,
 )
-from climate_spells.plans import publish
+from climate_spells.plans import publish, refresh
 from climate_spells.plans.workspace import new_run_dir
 from climate_spells.sources import exports
 from climate_spells.sources.tables import load, read_table, write_table
@@ -314,3 +314,28 @@ def ingest_station_files(spark: SparkSession, data_dir: str) -> DataFrame:
     write_table(quarantined, f"{run}/quarantine")
     write_table(raw, f"{run}/raw")
     return read_table(spark, f"{run}/raw", schemas.RAW_OBSERVATIONS)
+
+
+# --- landing, merging and the daily refresh -------------------------------------------
+
+
+def _landing_table(data_dir: str) -> str:
+    return f"{data_dir.rstrip('/')}/daily_obs.parquet"
+
+
+def land_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows appended to the landing table from export files not landed yet."""
+    run = new_run_dir(spark, "land_export_files")
+    return refresh.land_export_files(spark, _files(spark, data_dir), [_landing_table(data_dir), f"{run}/landing"], run)
+
+
+def merge_deliveries_into_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored series after merging every delivery, one load quarter at a time."""
+    run = new_run_dir(spark, "merge_deliveries_into_series")
+    return refresh.merge_in_batches(spark, _raw(spark, data_dir), f"{run}/series", f"{run}/merged", "quarter")
+
+
+def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land new export files next to the landed rows, rebuild the series, publish waves."""
+    run = new_run_dir(spark, "full_refresh")
+    return refresh.full_refresh(spark, _files(spark, data_dir), [_landing_table(data_dir)], run)

@@ -7,12 +7,13 @@ line per day. Exports arrive as plain ``.txt`` files or as ``.zip`` archives hol
 
 Layout of the work:
 
-* Only opening files needs Python: ``mapInPandas`` unzips each archive (or decodes each
-  plain file) on an executor and yields one row per matching member.
-* Everything after that is per-member column expressions on the member's line array
-  (header search, header names, data lines, validation), so finding the header needs no
-  join and no shuffle: a file's lines never leave the task that read the file.
-* Exploding to one row per line happens last, and only for what the caller needs.
+* Opening files needs Python: ``mapInPandas`` unzips each archive (or decodes each
+  plain file) on an executor and yields one row per matching member, with the member's
+  lines and its structure (header line, header names, data-line count, status) found in
+  the same pass over the text. Finding the header therefore needs no join and no
+  shuffle: a file's lines never leave the task that read the file.
+* Exploding to one row per line, and splitting lines into fields, happen on the JVM,
+  last, and only for what the caller needs.
 
 A file is one unsplittable value, so a single export is bounded by the 2 GiB limit of a
 binary cell; parallelism comes from the number of files.
@@ -48,68 +49,94 @@ _MEMBER_SCHEMA = T.StructType(
     [
         T.StructField("path", T.StringType()),
         T.StructField("member", T.StringType()),
-        T.StructField("text", T.StringType()),
         T.StructField("mtime_us", T.LongType()),
         T.StructField("is_archive", T.BooleanType()),
+        T.StructField("lines", T.ArrayType(T.StringType())),
+        T.StructField("header_no", T.LongType()),
+        T.StructField("columns", T.ArrayType(T.StringType())),
+        T.StructField("data_lines", T.LongType()),
+        T.StructField("first_width", T.LongType()),
+        T.StructField("status", T.StringType()),
     ]
 )
 
 
-def _read_members(member_glob: str):
-    """Executor-side reader: archive members matching the glob, or the file itself."""
+def _read_members(member_glob: str, marker: str = HEADER_MARKER):
+    """Executor-side reader: archive members matching the glob, or the file itself, with
+    their line structure. The helpers are nested so the function ships to Python workers
+    by value, with no import of this package needed there."""
+    columns_out = [f.name for f in _MEMBER_SCHEMA.fields]
+
+    def split_lines(text: str) -> list[str]:
+        # Split on LF, drop a trailing CR; a final line end adds no line.
+        if text == "":
+            return []
+        parts = text.split("\n")
+        if text.endswith("\n"):
+            parts.pop()
+        return [p[:-1] if p.endswith("\r") else p for p in parts]
+
+    def member_structure(lines: list[str]):
+        # (header line number, header names, data-line count, first data line's field
+        # count, status) of one member.
+        header_no = next((i + 1 for i, line in enumerate(lines) if line.startswith(marker)), None)
+        if header_no is None:
+            return None, None, 0, None, "no_header"
+        names = [name.strip() for name in lines[header_no - 1].replace("# ", "").strip().split(",")]
+        data = [line for line in lines[header_no:] if line.strip()]
+        if not data:
+            return header_no, names, 0, None, "empty"
+        first_width = data[0].count(",") + 1
+        return header_no, names, len(data), first_width, "ok" if first_width == len(names) else "header_width"
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = {"path": [], "member": [], "text": [], "mtime_us": [], "is_archive": []}
-
-            def emit(path, member, text, mtime, is_archive):
-                out["path"].append(path)
-                out["member"].append(member)
-                out["text"].append(text)
-                out["mtime_us"].append(mtime)
-                out["is_archive"].append(is_archive)
-
+            rows = []
             for path, content, mtime in zip(batch["path"], batch["content"], batch["mtime_us"]):
-                if not path.lower().endswith(".zip"):
-                    emit(path, posixpath.basename(path), bytes(content).decode("utf-8", errors="replace"), mtime, False)
-                    continue
-                found = False
-                try:
-                    archive = zipfile.ZipFile(io.BytesIO(content))
-                    names = sorted(archive.namelist())
-                except zipfile.BadZipFile:
-                    archive, names = None, []
-                for name in names:
-                    if name.endswith("/") or not fnmatch.fnmatchcase(posixpath.basename(name), member_glob):
+                texts = []
+                is_archive = path.lower().endswith(".zip")
+                if not is_archive:
+                    texts.append((posixpath.basename(path), bytes(content).decode("utf-8", errors="replace")))
+                else:
+                    try:
+                        archive = zipfile.ZipFile(io.BytesIO(content))
+                        names = sorted(archive.namelist())
+                    except zipfile.BadZipFile:
+                        archive, names = None, []
+                    for name in names:
+                        if not name.endswith("/") and fnmatch.fnmatchcase(posixpath.basename(name), member_glob):
+                            texts.append((name, archive.read(name).decode("utf-8", errors="replace")))
+                    if not texts:
+                        texts.append((None, None))
+                for member, text in texts:
+                    if member is None:
+                        rows.append((path, None, mtime, is_archive, None, None, None, 0, None, "no_member"))
                         continue
-                    found = True
-                    emit(path, name, archive.read(name).decode("utf-8", errors="replace"), mtime, True)
-                if not found:
-                    emit(path, None, None, mtime, True)
-            frame = pd.DataFrame(out)
-            frame["mtime_us"] = pd.array(out["mtime_us"], dtype="Int64")
+                    lines = split_lines(text)
+                    rows.append((path, member, mtime, is_archive, lines, *member_structure(lines)))
+            frame = pd.DataFrame(rows, columns=columns_out)
+            for c in ("mtime_us", "header_no", "data_lines", "first_width"):
+                frame[c] = pd.array(frame[c].tolist(), dtype="Int64")
             yield frame
 
     return read
 
 
 def export_members(files: DataFrame, member_glob: str = DEFAULT_MEMBER_GLOB) -> DataFrame:
-    """One row per export member: ``path``, ``member``, ``text``, ``modification_time``,
-    ``is_archive``.
+    """One row per export member with its parsed structure:
+
+    ``path``, ``member``, ``modification_time``, ``is_archive``, ``lines`` (line texts),
+    ``header_no`` (line number of the header, NULL if none), ``columns`` (header names),
+    ``data_lines`` (non-blank lines after the header), ``first_width`` (field count of
+    the first data line) and ``status`` (one of ``STATUSES``).
 
     A plain file is one export whose member is its own base name. An archive with no
-    matching member (or that cannot be opened) gives one row with NULL member and text.
-    Text is decoded as UTF-8, an invalid byte becoming U+FFFD.
+    matching member (or that cannot be opened) gives one row with NULL member and
+    status ``no_member``. Text is decoded as UTF-8, an invalid byte becoming U+FFFD.
     """
     listing = files.select("path", "content", F.unix_micros("modification_time").alias("mtime_us"))
     members = listing.mapInPandas(_read_members(member_glob), _MEMBER_SCHEMA)
-    return members.select(
-        "path",
-        "member",
-        "text",
-        F.timestamp_micros("mtime_us").alias("modification_time"),
-        "is_archive",
-    )
+    return members.withColumn("modification_time", F.timestamp_micros("mtime_us")).drop("mtime_us")
 
 
 def _strip(c: Column) -> Column:
@@ -117,50 +144,10 @@ def _strip(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
-def _split_lines(text: Column) -> Column:
-    """Lines of a text split on LF, a trailing CR removed; a final line end adds no line."""
-    parts = F.split(text, "\n", -1)
-    parts = F.when(text == "", F.array().cast("array<string>")).when(
-        text.endswith("\n"), F.slice(parts, 1, F.size(parts) - 1)
-    ).otherwise(parts)
-    return F.transform(parts, lambda x: F.regexp_replace(x, "\r$", ""))
-
-
-def with_structure(members: DataFrame) -> DataFrame:
-    """Add the parsed structure of each member as columns (no row explosion):
-
-    ``lines`` (array of line texts), ``header_no`` (line number of the header, NULL if
-    none), ``columns`` (header names), ``data`` (array of (line_no, line) for non-blank
-    lines after the header), ``first_width`` (field count of the first data line),
-    ``status`` (one of ``STATUSES``).
-    """
-    lines = _split_lines(F.col("text"))
-    with_lines = members.withColumn("lines", lines)
-    header_no = F.array_min(
-        F.transform(F.col("lines"), lambda x, i: F.when(x.startswith(HEADER_MARKER), i + 1))
-    )
-    with_header = with_lines.withColumn("header_no", header_no)
-    header_line = F.get(F.col("lines"), F.col("header_no") - 1)
-    names = F.transform(F.split(_strip(F.replace(header_line, F.lit("# "), F.lit(""))), ",", -1), _strip)
-    numbered = F.transform(F.col("lines"), lambda x, i: F.struct((i + 1).cast("bigint").alias("line_no"), x.alias("line")))
-    data = F.filter(numbered, lambda s: (s["line_no"] > F.col("header_no")) & s["line"].rlike(r"\S"))
-    parsed = with_header.withColumn("columns", F.when(F.col("header_no").isNotNull(), names)).withColumn(
-        "data", F.when(F.col("header_no").isNotNull(), data).otherwise(F.array().cast(data_type_of_lines()))
-    )
-    first_width = F.size(F.split(F.get(F.col("data"), 0)["line"], ",", -1))
-    parsed = parsed.withColumn("first_width", F.when(F.size("data") > 0, first_width))
-    status = (
-        F.when(F.col("member").isNull(), "no_member")
-        .when(F.col("header_no").isNull(), "no_header")
-        .when(F.size("data") == 0, "empty")
-        .when(F.size("columns") != F.col("first_width"), "header_width")
-        .otherwise("ok")
-    )
-    return parsed.withColumn("status", status)
-
-
-def data_type_of_lines() -> str:
-    return "array<struct<line_no:bigint,line:string>>"
+def _numbered_lines(members: DataFrame, *carry: str) -> DataFrame:
+    return members.select(
+        "path", "member", *carry, F.posexplode("lines").alias("pos", "line")
+    ).withColumn("line_no", (F.col("pos") + 1).cast("bigint"))
 
 
 def archive_scan(files: DataFrame, member_glob: str = DEFAULT_MEMBER_GLOB) -> DataFrame:
@@ -169,29 +156,24 @@ def archive_scan(files: DataFrame, member_glob: str = DEFAULT_MEMBER_GLOB) -> Da
     Blank lines are kept; only a trailing CR is removed from a line.
     """
     members = export_members(files, member_glob).where(F.col("member").isNotNull())
-    return members.select(
-        "path", "member", F.posexplode(_split_lines(F.col("text"))).alias("pos", "line")
-    ).select("path", "member", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    return _numbered_lines(members).select("path", "member", "line_no", "line")
 
 
 def preamble_skip(files: DataFrame, member_glob: str = DEFAULT_MEMBER_GLOB) -> DataFrame:
     """The lines after each member's header line (blank lines included)."""
-    members = with_structure(export_members(files, member_glob).where(F.col("member").isNotNull()))
+    members = export_members(files, member_glob).where(F.col("header_no").isNotNull())
     return (
-        members.where(F.col("header_no").isNotNull())
-        .select("path", "member", "header_no", F.posexplode("lines").alias("pos", "line"))
-        .where(F.col("pos") + 1 > F.col("header_no"))
-        .select("path", "member", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+        _numbered_lines(members, "header_no")
+        .where(F.col("line_no") > F.col("header_no"))
+        .select("path", "member", "line_no", "line")
     )
 
 
 def header_columns(files: DataFrame, member_glob: str = DEFAULT_MEMBER_GLOB) -> DataFrame:
     """One row per header name: path, member, position (from 1), name (case kept)."""
-    members = with_structure(export_members(files, member_glob).where(F.col("member").isNotNull()))
-    return (
-        members.where(F.col("columns").isNotNull())
-        .select("path", "member", F.posexplode("columns").alias("pos", "name"))
-        .select("path", "member", (F.col("pos") + 1).cast("int").alias("position"), "name")
+    members = export_members(files, member_glob).where(F.col("columns").isNotNull())
+    return members.select("path", "member", F.posexplode("columns").alias("pos", "name")).select(
+        "path", "member", (F.col("pos") + 1).cast("int").alias("position"), "name"
     )
 
 
@@ -199,16 +181,21 @@ def _fields(line: Column) -> Column:
     return F.transform(F.split(line, ",", -1), lambda x: F.nullif(_strip(x), F.lit("")))
 
 
+def _data_lines(members: DataFrame, *carry: str) -> DataFrame:
+    """Non-blank lines after the header, one row each."""
+    return (
+        _numbered_lines(members.where(F.col("header_no").isNotNull()), "header_no", *carry)
+        .where((F.col("line_no") > F.col("header_no")) & F.col("line").rlike(r"\S"))
+    )
+
+
 def padded_csv_scan(files: DataFrame, member_glob: str = DEFAULT_MEMBER_GLOB) -> DataFrame:
     """Every non-blank line after a header, split on commas into trimmed fields.
 
     An empty field is NULL; the field count is the line's own.
     """
-    members = with_structure(export_members(files, member_glob).where(F.col("member").isNotNull()))
-    return (
-        members.select("path", "member", F.explode("data").alias("d"))
-        .select("path", "member", F.col("d.line_no").alias("line_no"), _fields(F.col("d.line")).alias("fields"))
-    )
+    members = export_members(files, member_glob)
+    return _data_lines(members).select("path", "member", "line_no", _fields(F.col("line")).alias("fields"))
 
 
 def validate_export_files(files: DataFrame, member_glob: str = DEFAULT_MEMBER_GLOB) -> DataFrame:
@@ -217,14 +204,14 @@ def validate_export_files(files: DataFrame, member_glob: str = DEFAULT_MEMBER_GL
 
     An archive with several matching members reports its worst member.
     """
-    members = with_structure(export_members(files, member_glob))
+    members = export_members(files, member_glob)
     rank = F.array_position(F.array(*[F.lit(s) for s in STATUSES]), F.col("status"))
     small = members.select(
         "path",
         F.struct(rank.alias("rank"), F.coalesce("member", F.lit("")).alias("member"), "status", "columns").alias("m"),
-        F.size("data").alias("n"),
+        "data_lines",
     )
-    return small.groupBy("path").agg(F.min("m").alias("m"), F.sum("n").alias("data_lines")).select(
+    return small.groupBy("path").agg(F.min("m").alias("m"), F.sum("data_lines").alias("data_lines")).select(
         "path",
         F.col("m.status").alias("status"),
         F.col("m.columns").alias("columns"),
@@ -247,17 +234,9 @@ def ingest_members(members: DataFrame) -> DataFrame:
 
     Keeps ``modification_time`` and ``is_archive`` for landing.
     """
-    ok = with_structure(members).where(F.col("status") == "ok")
-    rows = ok.select(
-        "path", "member", "modification_time", "is_archive", "columns", F.explode("data").alias("d")
-    ).select(
-        "path",
-        "member",
-        "modification_time",
-        "is_archive",
-        "columns",
-        F.col("d.line_no").alias("line_no"),
-        _fields(F.col("d.line")).alias("fields"),
+    ok = members.where(F.col("status") == "ok")
+    rows = _data_lines(ok, "columns", "modification_time", "is_archive").select(
+        "path", "member", "line_no", "columns", "modification_time", "is_archive", _fields(F.col("line")).alias("fields")
     )
     return rows.select(
         "path",
