@@ -27,7 +27,13 @@ from climate_spells import schemas
 from climate_spells.operators.observations import DELIVERY_RANK, clean_with_lineage, latest_of
 from climate_spells.plans.publish import publish_waves
 from climate_spells.sources import exports
-from climate_spells.sources.tables import read_table, table_exists, write_table
+from climate_spells.sources.tables import (
+    latest_version_path,
+    next_version_path,
+    read_table,
+    table_exists,
+    write_table,
+)
 
 STORED_SERIES = T.StructType(
     schemas.DAILY_SERIES.fields + [T.StructField("source_file", T.StringType()), T.StructField("line_no", T.LongType())]
@@ -104,27 +110,12 @@ def read_landing(spark: SparkSession, paths: list[str]) -> DataFrame:
 # --- merging deliveries into the stored series ---------------------------------------
 
 
-def _versions(spark: SparkSession, series_path: str) -> list[int]:
-    """Committed versions of a stored series (each with Spark's success marker)."""
-    if not table_exists(spark, series_path):
-        return []
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(series_path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
 def current_series(spark: SparkSession, series_path: str) -> DataFrame:
     """The newest committed version of a stored series, in the stored form."""
-    versions = _versions(spark, series_path)
-    if not versions:
+    latest = latest_version_path(spark, series_path)
+    if latest is None:
         return spark.createDataFrame([], STORED_SERIES)
-    return read_table(spark, f"{series_path}/version={versions[-1]}", STORED_SERIES)
+    return read_table(spark, latest, STORED_SERIES)
 
 
 def merge_delivery_rows(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -145,18 +136,24 @@ def merge_deliveries(spark: SparkSession, deliveries: DataFrame, series_path: st
     written completely before the log records it, and a version without Spark's success
     marker is never read, so a stop at any point leaves the last committed version.
     """
-    versions = _versions(spark, series_path)
-    version = (versions[-1] + 1) if versions else 1
     if table_exists(spark, log_path):
         merged = spark.read.schema(MERGE_LOG).parquet(log_path).select("source_file")
         deliveries = deliveries.join(merged, "source_file", "left_anti")
-    stored = current_series(spark, series_path)
-    write_table(merge_delivery_rows(stored, deliveries), f"{series_path}/version={version}")
+    version_path = merge_rows(spark, deliveries, series_path)
+    version = int(version_path.rsplit("=", 1)[1])
     log = deliveries.select("source_file").distinct().withColumn("version", F.lit(version).cast("bigint"))
     write_table(log, log_path, mode="append")
     return version
 
 
+def merge_rows(spark: SparkSession, rows: DataFrame, series_path: str) -> str:
+    """Merge landed rows into the stored series as a new version; return its folder."""
+    stored = current_series(spark, series_path)
+    version_path = next_version_path(spark, series_path)
+    write_table(merge_delivery_rows(stored, rows), version_path)
+    return version_path
+
+
 def series_table(spark: SparkSession, series_path: str) -> DataFrame:
     """The stored series in the public series form."""
     return current_series(spark, series_path).select(*schemas.DAILY_SERIES.fieldNames())
@@ -198,13 +195,11 @@ def full_refresh(spark: SparkSession, files: DataFrame, landing_paths: list[str]
     """
     land_export_files(spark, files, landing_paths, target)
     landing = read_landing(spark, [*landing_paths, f"{target}/landing"])
-    series_path = f"{target}/series"
-    versions = _versions(spark, series_path)
-    version = (versions[-1] + 1) if versions else 1
+    version_path = next_version_path(spark, f"{target}/series")
     rebuilt = latest_of(
         clean_with_lineage(landing).select("station", "date", "max_temp_c", "min_temp_c", *DELIVERY_RANK),
         ["station", "date"],
         ["max_temp_c", "min_temp_c", "source_file", "line_no"],
     ).select(*STORED_SERIES.fieldNames())
-    write_table(rebuilt, f"{series_path}/version={version}")
-    return publish_waves(spark, f"{series_path}/version={version}", f"{target}/heat_waves", f"{target}/cold_waves")
+    write_table(rebuilt, version_path)
+    return publish_waves(spark, version_path, f"{target}/heat_waves", f"{target}/cold_waves")

@@ -51,6 +51,44 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def _fs_and_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def table_versions(spark: SparkSession, path: str, committed_only: bool = True) -> list[int]:
+    """Version numbers of a versioned table (sub-folders ``version=<n>``).
+
+    A version counts as committed once Spark's ``_SUCCESS`` marker is in it; a version a
+    stopped job left half-written is never read, and its number is never reused.
+    """
+    if not table_exists(spark, path):
+        return []
+    fs, root = _fs_and_path(spark, path)
+    jvm = spark.sparkContext._jvm
+    out = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if not name.startswith("version="):
+            continue
+        if committed_only and not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            continue
+        out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+def next_version_path(spark: SparkSession, path: str) -> str:
+    """A folder for a new version, numbered after every version present."""
+    versions = table_versions(spark, path, committed_only=False)
+    return f"{path}/version={(versions[-1] + 1) if versions else 1}"
+
+
+def latest_version_path(spark: SparkSession, path: str) -> str | None:
+    versions = table_versions(spark, path)
+    return f"{path}/version={versions[-1]}" if versions else None
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Read a result table with its declared schema.
 
