@@ -193,8 +193,9 @@ def full_refresh(spark: SparkSession, files: DataFrame, landing_paths: list[str]
     Rerunning with no new files lands nothing and writes the same tables; a stopped run
     restarts from the top without duplicating landed rows.
     """
-    land_export_files(spark, files, landing_paths, target)
-    landing = read_landing(spark, [*landing_paths, f"{target}/landing"])
+    all_landing = [*landing_paths, f"{target}/landing"]
+    land_export_files(spark, files, all_landing, target)
+    landing = read_landing(spark, all_landing)
     version_path = next_version_path(spark, f"{target}/series")
     rebuilt = latest_of(
         clean_with_lineage(landing).select("station", "date", "max_temp_c", "min_temp_c", *DELIVERY_RANK),
