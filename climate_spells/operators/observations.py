@@ -39,10 +39,13 @@ def clean_with_lineage(raw: DataFrame, since: _dt.date = DEFAULT_SINCE) -> DataF
     """Clean rows plus the delivery columns (raw TX/TN, source_file, line_no, loaded_at).
 
     Rows whose date is NULL, impossible or before ``since`` are dropped; ``since`` itself
-    is kept. The cut-off compares a real DATE, so it stays a typed filter.
+    is kept.
     """
     date = observation_date(raw)
-    return raw.select(
+    # Every real date from ``since`` on has an 8-digit number at least this large; the
+    # integer bound is a plain column predicate, so the Parquet scan can skip row groups.
+    since_number = since.year * 10000 + since.month * 100 + since.day
+    return raw.where(raw["YYYYMMDD"] >= since_number).select(
         raw["STN"].cast("bigint").alias("station"),
         date.alias("date"),
         tenths_to_celsius(raw["TX"]).alias("max_temp_c"),

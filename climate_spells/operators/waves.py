@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from climate_spells.functions.temperature import RULE_OPERATORS, compare
@@ -208,6 +208,37 @@ def find_calendar_waves(series: DataFrame, rule: WaveRule) -> DataFrame:
     ).select("station", "from_date", "to_date", "duration_days", "severe_days", "max_temp_c", "min_temp_c")
 
 
+def mark_wave_days(series: DataFrame, rules: dict[str, WaveRule]) -> DataFrame:
+    """The series with, per rule name, ``<name>_from``: the start of the wave of that rule
+    covering the day (NULL when none).
+
+    A wave covers every row from its first to its last candidate day, candidates or not
+    (bridged NULL days included). Run ids never decrease with the date, so all rows
+    inside a wave's span carry the wave's run id: a window over (station, run id) gives
+    each row its group's first and last candidate day and whether the group qualifies.
+    No join and no expansion of waves into days is needed, and the windows reuse the
+    station partitioning of the run labels.
+    """
+    items = list(rules.items())
+    flagged = series.select(
+        "*",
+        *[r.candidate().alias(f"c{i}") for i, (_, r) in enumerate(items)],
+        *[r.severe().alias(f"s{i}") for i, (_, r) in enumerate(items)],
+    )
+    labelled = add_blocks(flagged, {f"c{i}": (f"p{i}", f"b{i}") for i in range(len(items))}, ["station"])
+    marks = []
+    for i, (name, r) in enumerate(items):
+        group = Window.partitionBy("station", f"b{i}")
+        cand = F.coalesce(F.col(f"c{i}"), F.lit(False))
+        first = F.min(F.when(cand, F.col("date"))).over(group)
+        last = F.max(F.when(cand, F.col("date"))).over(group)
+        days = F.count_if(cand).over(group)
+        severe = F.count_if(cand & F.coalesce(F.col(f"s{i}"), F.lit(False))).over(group)
+        inside = (F.col("date") >= first) & (F.col("date") <= last) & (days >= r.min_days) & (severe >= r.min_severe_days)
+        marks.append(F.when(inside, first).alias(f"{name}_from"))
+    return labelled.select(*series.columns, *marks)
+
+
 def rules_from_table(rules: DataFrame) -> dict[int, WaveRule]:
     """Read a wave-rule table into rule objects, keyed by ``rule_id``.
 

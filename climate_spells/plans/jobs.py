@@ -29,6 +29,7 @@ from climate_spells.operators.waves import (
     find_cold_waves,
     find_heat_waves,
     find_published_waves,
+    mark_wave_days,
     run_summary as run_summary_of,
     waves_for_rules as waves_for_rules_of,
 )
@@ -164,8 +165,8 @@ def wave_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wave_day_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    series = _series(spark, data_dir)
-    return wave_stats.wave_day_series(series, find_heat_waves(series), find_cold_waves(series))
+    series = _series(spark, data_dir).select("station", "date", "max_temp_c", "min_temp_c")
+    return mark_wave_days(series, {"heat": HEAT_WAVE, "cold": COLD_WAVE})
 
 
 def wave_definition_diff(spark: SparkSession, data_dir: str) -> DataFrame:
