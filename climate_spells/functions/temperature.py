@@ -15,13 +15,18 @@ def parse_yyyymmdd(col: Column | str) -> Column:
     """An 8-digit integer date (``20030101``) as a DATE; NULL when it is NULL or not a real
     calendar date (``20030230``, month 13, day 00, too few or too many digits).
 
-    ``try_to_date`` keeps this NULL-safe under ANSI mode, where ``to_date`` would throw.
-    The range guard rejects negative and short numbers that the pattern would still read.
+    Year, month and day are taken apart arithmetically and checked against the calendar
+    (Gregorian leap years) before ``make_date`` sees them, so nothing throws under ANSI
+    mode and no string is formatted or parsed per row.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(
-        c.between(10000101, 99991231), F.try_to_date(c.cast("string"), "yyyyMMdd")
-    )
+    year = F.floor(c / 10000).cast("int")
+    month = (F.floor(c / 100) % 100).cast("int")
+    day = (c % 100).cast("int")
+    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
+    month_days = F.when(month == 2, F.when(leap, 29).otherwise(28)).when(month.isin(4, 6, 9, 11), 30).otherwise(31)
+    real = c.between(10000101, 99991231) & month.between(1, 12) & (day >= 1) & (day <= month_days)
+    return F.when(real, F.make_date(year, month, day))
 
 
 def tenths_to_celsius(col: Column | str) -> Column:

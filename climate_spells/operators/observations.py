@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from climate_spells.functions.temperature import parse_yyyymmdd, tenths_to_celsius
@@ -69,13 +69,22 @@ def clean_observations(raw: DataFrame, since: _dt.date = DEFAULT_SINCE) -> DataF
 
 def latest_of(clean: DataFrame, keys: list[str], payload: list[str]) -> DataFrame:
     """Per ``keys``, the payload of the row ranked highest by (loaded_at, source_file,
-    line_no), plus its ``loaded_at``. One aggregate over a struct whose leading fields are
-    the rank, so Spark plans a partial aggregate before the shuffle and a final one after
-    it: repeats of a hot key collapse inside each input split before they move."""
-    fields = DELIVERY_RANK + [c for c in payload if c not in DELIVERY_RANK]
+    line_no), plus its ``loaded_at``.
+
+    Rows are hash-partitioned on ``keys`` and the first row per key is kept by
+    ``row_number``. A hot station spreads over its calendar days, and each (station, date)
+    holds one row per delivery of that day, so no task receives an unbounded group. The
+    group is read in rank order and only its first row is kept, so Spark plans a
+    group-limited window that also thins repeats before the shuffle.
+    """
+    rank = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in DELIVERY_RANK])
     out = payload + ([] if "loaded_at" in payload else ["loaded_at"])
-    newest = F.max(F.struct(*[F.col(c) for c in fields])).alias("newest")
-    return clean.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"newest.{c}").alias(c) for c in out])
+    return (
+        clean.select(*keys, *sorted(set(payload) | set(DELIVERY_RANK)))
+        .withColumn("_rank", F.row_number().over(rank))
+        .where(F.col("_rank") == 1)
+        .select(*keys, *out)
+    )
 
 
 def latest_daily_series(raw: DataFrame, since: _dt.date = DEFAULT_SINCE) -> DataFrame:
