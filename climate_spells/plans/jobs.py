@@ -331,9 +331,9 @@ def land_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_deliveries_into_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored series after merging every delivery, one load quarter at a time."""
+    """The stored series after merging every delivery, one load year at a time."""
     run = new_run_dir(spark, "merge_deliveries_into_series")
-    return refresh.merge_in_batches(spark, _raw(spark, data_dir), f"{run}/series", f"{run}/merged", "quarter")
+    return refresh.merge_in_batches(spark, _raw(spark, data_dir), f"{run}/series", f"{run}/merged", "year")
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

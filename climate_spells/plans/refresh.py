@@ -6,9 +6,12 @@ Storage layout under a target folder (all Parquet, all written by Spark jobs):
   form. A batch becomes visible only when its Spark job commits (task output is
   staged until then), so a stopped run leaves no partial batch behind.
 * ``quarantine/batch=<id>/`` -- validation rows of the export files that failed.
-* ``series/version=<n>/`` -- one complete version of the daily series per merge, with
-  the delivery rank columns kept so later merges can rank stored rows against new ones.
-* ``merged/`` -- the log of merged deliveries (source file, series version).
+* ``series/bucket=<b>/`` -- the merged daily series, bucketed by a hash of the station,
+  with the delivery rank columns kept so later merges can rank stored rows against new
+  ones. A merge rewrites only the buckets of the stations it touches.
+* ``merged/`` -- the log of merged deliveries (source file, merge batch).
+* ``refresh/series/version=<n>/`` -- the series a full refresh rebuilt, one complete
+  version per run (a version without Spark's success marker is never read).
 
 Merging is idempotent and order-free: a stored row is replaced only by a row ranked
 higher by (loaded_at, source_file, line_no), so re-applying a delivery after a stop, or
@@ -28,8 +31,12 @@ from climate_spells.operators.observations import DELIVERY_RANK, clean_with_line
 from climate_spells.plans.publish import publish_waves
 from climate_spells.sources import exports
 from climate_spells.sources.tables import (
-    latest_version_path,
+    BUCKET,
+    DEFAULT_BUCKETS,
     next_version_path,
+    read_bucketed,
+    replace_buckets,
+    station_bucket,
     read_table,
     table_exists,
     write_table,
@@ -39,7 +46,7 @@ STORED_SERIES = T.StructType(
     schemas.DAILY_SERIES.fields + [T.StructField("source_file", T.StringType()), T.StructField("line_no", T.LongType())]
 )
 
-MERGE_LOG = "source_file string, version bigint"
+MERGE_LOG = "source_file string, batch string"
 
 
 def _landed_files(landing: DataFrame) -> DataFrame:
@@ -110,53 +117,53 @@ def read_landing(spark: SparkSession, paths: list[str]) -> DataFrame:
 # --- merging deliveries into the stored series ---------------------------------------
 
 
-def current_series(spark: SparkSession, series_path: str) -> DataFrame:
-    """The newest committed version of a stored series, in the stored form."""
-    latest = latest_version_path(spark, series_path)
-    if latest is None:
-        return spark.createDataFrame([], STORED_SERIES)
-    return read_table(spark, latest, STORED_SERIES)
+def touched_buckets(clean_rows: DataFrame, buckets: int = DEFAULT_BUCKETS) -> list[int]:
+    """Buckets of the stations of some clean rows (at most ``buckets`` values)."""
+    b = station_bucket(F.col("station"), buckets)
+    return sorted(r[0] for r in clean_rows.select(b.alias("b")).distinct().collect())
 
 
-def merge_delivery_rows(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The stored series with landed rows merged in: per (station, date) the highest
-    ranked of the stored row and the new rows' clean rows."""
-    incoming = clean_with_lineage(deliveries).select(
+def merge_rows(spark: SparkSession, rows: DataFrame, series_path: str, buckets: int = DEFAULT_BUCKETS) -> list[int]:
+    """Merge landed rows into the stored series; return the buckets replaced.
+
+    Only the buckets of the rows' stations are read (partition pruning) and rewritten, so
+    a merge costs what it touches, not the size of the series. Per (station, date) the
+    highest ranked of the stored row and the incoming clean rows is kept.
+    """
+    incoming = clean_with_lineage(rows).select("station", "date", "max_temp_c", "min_temp_c", *DELIVERY_RANK)
+    touched = touched_buckets(incoming, buckets)
+    if not touched:
+        return []
+    stored = read_bucketed(spark, series_path, STORED_SERIES, touched).select(
         "station", "date", "max_temp_c", "min_temp_c", *DELIVERY_RANK
     )
-    both = stored.select("station", "date", "max_temp_c", "min_temp_c", *DELIVERY_RANK).unionByName(incoming)
-    merged = latest_of(both, ["station", "date"], ["max_temp_c", "min_temp_c", "source_file", "line_no"])
-    return merged.select(*STORED_SERIES.fieldNames())
+    merged = latest_of(
+        stored.unionByName(incoming), ["station", "date"], ["max_temp_c", "min_temp_c", "source_file", "line_no"]
+    ).select(*STORED_SERIES.fieldNames())
+    staging = f"{series_path.rstrip('/')}_staging/{uuid.uuid4().hex}"
+    replace_buckets(spark, merged.withColumn(BUCKET, station_bucket("station", buckets)), series_path, staging)
+    return touched
 
 
-def merge_deliveries(spark: SparkSession, deliveries: DataFrame, series_path: str, log_path: str) -> int:
-    """Merge one batch of landed rows into the stored series; return the new version.
+def merge_deliveries(spark: SparkSession, deliveries: DataFrame, series_path: str, log_path: str) -> None:
+    """Merge one batch of deliveries (whole source files) into the stored series.
 
-    Deliveries (source files) already in the merge log are skipped. The new version is
-    written completely before the log records it, and a version without Spark's success
-    marker is never read, so a stop at any point leaves the last committed version.
+    Deliveries already in the merge log are skipped; the log records a batch only after
+    its buckets are replaced. A merge re-applied after a stop changes nothing, because a
+    stored row is replaced only by a higher ranked one.
     """
     if table_exists(spark, log_path):
         merged = spark.read.schema(MERGE_LOG).parquet(log_path).select("source_file")
         deliveries = deliveries.join(merged, "source_file", "left_anti")
-    version_path = merge_rows(spark, deliveries, series_path)
-    version = int(version_path.rsplit("=", 1)[1])
-    log = deliveries.select("source_file").distinct().withColumn("version", F.lit(version).cast("bigint"))
+    batch = uuid.uuid4().hex
+    merge_rows(spark, deliveries, series_path)
+    log = deliveries.select("source_file").distinct().withColumn("batch", F.lit(batch))
     write_table(log, log_path, mode="append")
-    return version
-
-
-def merge_rows(spark: SparkSession, rows: DataFrame, series_path: str) -> str:
-    """Merge landed rows into the stored series as a new version; return its folder."""
-    stored = current_series(spark, series_path)
-    version_path = next_version_path(spark, series_path)
-    write_table(merge_delivery_rows(stored, rows), version_path)
-    return version_path
 
 
 def series_table(spark: SparkSession, series_path: str) -> DataFrame:
     """The stored series in the public series form."""
-    return current_series(spark, series_path).select(*schemas.DAILY_SERIES.fieldNames())
+    return read_bucketed(spark, series_path, STORED_SERIES).select(*schemas.DAILY_SERIES.fieldNames())
 
 
 def merge_in_batches(
@@ -196,7 +203,7 @@ def full_refresh(spark: SparkSession, files: DataFrame, landing_paths: list[str]
     all_landing = [*landing_paths, f"{target}/landing"]
     land_export_files(spark, files, all_landing, target)
     landing = read_landing(spark, all_landing)
-    version_path = next_version_path(spark, f"{target}/series")
+    version_path = next_version_path(spark, f"{target}/refresh/series")
     rebuilt = latest_of(
         clean_with_lineage(landing).select("station", "date", "max_temp_c", "min_temp_c", *DELIVERY_RANK),
         ["station", "date"],

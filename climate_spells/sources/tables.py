@@ -89,6 +89,53 @@ def latest_version_path(spark: SparkSession, path: str) -> str | None:
     return f"{path}/version={versions[-1]}" if versions else None
 
 
+# Column of a bucketed table holding the bucket of a row's station.
+BUCKET = "bucket"
+
+# Buckets of a station-bucketed table. A table keeps the bucket count it was created with;
+# choose it so one bucket (one write task) stays around a few hundred MB.
+DEFAULT_BUCKETS = 64
+
+
+def station_bucket(station: Column | str, buckets: int = DEFAULT_BUCKETS) -> Column:
+    """The bucket of a station: a hash of the station number modulo ``buckets``."""
+    c = F.col(station) if isinstance(station, str) else station
+    return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
+
+
+def replace_buckets(spark: SparkSession, rows: DataFrame, path: str, staging: str) -> None:
+    """Replace whole buckets of a bucketed Parquet table by ``rows`` (which carry
+    ``BUCKET``); buckets without rows in ``rows`` are left as they are.
+
+    The rows are first written to ``staging`` (they may be computed from the same table),
+    then moved in with dynamic partition overwrite, which replaces only the buckets they
+    hold. The staging folder is made and removed here.
+    """
+    # One task per bucket, so each bucket is one file rather than one per input task.
+    rows.repartition(F.col(BUCKET)).write.mode("errorifexists").partitionBy(BUCKET).parquet(staging)
+    staged = spark.read.schema(rows.schema).parquet(staging)
+    (
+        staged.select(*rows.columns)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(path)
+    )
+    fs, hpath = _fs_and_path(spark, staging)
+    fs.delete(hpath, True)
+
+
+def read_bucketed(spark: SparkSession, path: str, schema: T.StructType, buckets: list[int] | None = None) -> DataFrame:
+    """A bucketed table (empty when absent), optionally only some buckets (pruned)."""
+    full = T.StructType(schema.fields + [T.StructField(BUCKET, T.IntegerType())])
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], full)
+    table = spark.read.schema(full).parquet(path)
+    if buckets is not None:
+        table = table.where(F.col(BUCKET).isin(buckets))
+    return table
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Read a result table with its declared schema.
 

@@ -3,13 +3,13 @@
 Landed rows arrive as files in a landing folder and are read with ``readStream``. Each
 micro-batch is applied in ``foreachBatch`` with the same merge as the batch jobs:
 
-* the series is a versioned table (``series/version=<n>``); a micro-batch writes a new
-  version holding, per (station, date), the highest ranked of the stored row and the
-  batch's rows (rank: loaded_at, source_file, line_no);
-* the waves are a versioned table too; a micro-batch re-detects both kinds for exactly
-  the stations it touched, from the new series version, and carries the other stations'
-  waves over unchanged. A late or corrected day therefore extends, splits, merges or
-  removes (retracts) that station's earlier waves.
+* the series is stored bucketed by a hash of the station; a micro-batch rewrites only
+  the buckets of its stations, keeping per (station, date) the highest ranked of the
+  stored row and the batch's rows (rank: loaded_at, source_file, line_no);
+* the waves are stored with the same bucketing; a micro-batch re-detects both kinds for
+  exactly the stations it touched, from their merged series, and rewrites those
+  stations' buckets with the other stations' waves carried over. A late or corrected
+  day therefore extends, splits, merges or removes (retracts) that station's waves.
 
 The per-station state between batches is the stored series itself. The streaming
 checkpoint records which files each batch read, and a batch log records the batches
@@ -17,12 +17,14 @@ applied; the merge is idempotent (re-applying rows never changes the winner), so
 batch replayed after a stop changes nothing and a restart from the checkpoint neither
 loses nor double-counts rows.
 
-Scale: a micro-batch costs one rewrite of the series and wave tables, plus detection of
-the touched stations only (a station's series is bounded by its calendar days).
+Scale: a micro-batch costs the buckets it touches (one station's series is bounded by
+its calendar days), not the size of the stored tables.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,11 +32,12 @@ from pyspark.sql.streaming import StreamingQuery
 from climate_spells import schemas
 from climate_spells.operators.observations import clean_with_lineage
 from climate_spells.operators.waves import find_published_waves
-from climate_spells.plans.refresh import merge_rows, series_table
+from climate_spells.plans.refresh import STORED_SERIES, merge_rows, series_table
 from climate_spells.sources.tables import (
-    latest_version_path,
-    next_version_path,
-    read_table,
+    BUCKET,
+    read_bucketed,
+    replace_buckets,
+    station_bucket,
     table_exists,
     write_table,
 )
@@ -63,21 +66,18 @@ def _log_batch(spark: SparkSession, log_path: str, batch_id: int) -> None:
 
 
 def current_waves(spark: SparkSession, waves_path: str) -> DataFrame:
-    latest = latest_version_path(spark, waves_path)
-    if latest is None:
-        return spark.createDataFrame([], schemas.PUBLISHED_WAVES)
-    return read_table(spark, latest, schemas.PUBLISHED_WAVES)
+    """The maintained waves (placeholder rows of emptied buckets left out)."""
+    table = read_bucketed(spark, waves_path, schemas.PUBLISHED_WAVES)
+    return table.where(F.col("kind").isNotNull()).select(*schemas.PUBLISHED_WAVES.fieldNames())
 
 
-def apply_series_batch(spark: SparkSession, rows: DataFrame, target: str, batch_id: int) -> str | None:
-    """Merge one micro-batch into ``<target>/series``; return the new version folder, or
-    None when the batch was applied before."""
+def apply_series_batch(spark: SparkSession, rows: DataFrame, target: str, batch_id: int) -> None:
+    """Merge one micro-batch into ``<target>/series`` unless it was applied before."""
     log_path = f"{target}/batches"
     if _applied(spark, log_path, batch_id):
-        return None
-    version = merge_rows(spark, rows, f"{target}/series")
+        return
+    merge_rows(spark, rows, f"{target}/series")
     _log_batch(spark, log_path, batch_id)
-    return version
 
 
 def apply_wave_batch(spark: SparkSession, rows: DataFrame, target: str, batch_id: int) -> None:
@@ -85,12 +85,24 @@ def apply_wave_batch(spark: SparkSession, rows: DataFrame, target: str, batch_id
     log_path = f"{target}/batches"
     if _applied(spark, log_path, batch_id):
         return
-    series_version = merge_rows(spark, rows, f"{target}/series")
-    touched = clean_with_lineage(rows).select("station").distinct()
-    series = read_table(spark, series_version, schemas.DAILY_SERIES)
-    redetected = find_published_waves(series.join(touched, "station", "left_semi"))
-    kept = current_waves(spark, f"{target}/waves").join(touched, "station", "left_anti")
-    write_table(kept.unionByName(redetected), next_version_path(spark, f"{target}/waves"))
+    buckets = merge_rows(spark, rows, f"{target}/series")
+    if buckets:
+        stations = clean_with_lineage(rows).select("station").distinct()
+        series = read_bucketed(spark, f"{target}/series", STORED_SERIES, buckets).join(stations, "station", "left_semi")
+        redetected = find_published_waves(series.select(*schemas.DAILY_SERIES.fieldNames()))
+        kept = (
+            read_bucketed(spark, f"{target}/waves", schemas.PUBLISHED_WAVES, buckets)
+            .where(F.col("kind").isNotNull())
+            .join(stations, "station", "left_anti")
+            .select(*schemas.PUBLISHED_WAVES.fieldNames())
+        )
+        # One placeholder row per touched bucket, so a bucket whose waves were all
+        # retracted is still replaced; readers drop rows without a kind.
+        placeholders = spark.createDataFrame([(b,) for b in buckets], f"{BUCKET} int").select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.PUBLISHED_WAVES.fields], BUCKET
+        )
+        new_waves = kept.unionByName(redetected).withColumn(BUCKET, station_bucket("station")).unionByName(placeholders)
+        replace_buckets(spark, new_waves, f"{target}/waves", f"{target}/waves_staging/{uuid.uuid4().hex}")
     _log_batch(spark, log_path, batch_id)
 
 
