@@ -107,7 +107,8 @@ published AS (
 
 CLEAN_OBSERVATIONS_SQL = f"WITH {CLEAN_ROWS_CTE} SELECT station, date, max_temp_c, min_temp_c FROM clean_rows"
 
-LATEST_DAILY_SERIES_SQL = f"WITH {SERIES_CTE} SELECT * FROM series"
+LATEST_DAILY_SERIES_SQL = f"""WITH {SERIES_CTE}
+SELECT station, date, max_temp_c, min_temp_c, timezone('UTC', loaded_at) AS loaded_at FROM series"""
 
 FIRST_OBSERVATION_SQL = f"""WITH {SERIES_CTE}
 SELECT station, date, max_temp_c, min_temp_c FROM series ORDER BY station, date LIMIT 1"""
@@ -289,7 +290,7 @@ SELECT station, date, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(DISTINCT so
 FROM clean_rows GROUP BY station, date HAVING count(*) > 1"""
 
 INVALID_DATE_ROWS_SQL = """
-SELECT DISTINCT ON (source_file, line_no) STN, YYYYMMDD, source_file, line_no, loaded_at,
+SELECT DISTINCT ON (source_file, line_no) STN, YYYYMMDD, source_file, line_no, timezone('UTC', loaded_at) AS loaded_at,
        CASE WHEN YYYYMMDD IS NULL THEN 'missing' ELSE 'invalid' END AS reason
 FROM daily_obs
 WHERE CASE WHEN YYYYMMDD BETWEEN 10000101 AND 99991231
@@ -320,7 +321,7 @@ SELECT station, date, CAST(first_tx AS DOUBLE) / 10 AS first_max_temp_c, CAST(la
 FROM days WHERE first_tx IS DISTINCT FROM last_tx OR first_tn IS DISTINCT FROM last_tn"""
 
 DATA_FRESHNESS_SQL = f"""WITH {CLEAN_ROWS_CTE}
-SELECT station, max(date) AS last_date, max(loaded_at) AS last_loaded_at,
+SELECT station, max(date) AS last_date, timezone('UTC', max(loaded_at)) AS last_loaded_at,
        CAST(CAST(timezone('UTC', max(loaded_at)) AS DATE) - max(date) AS INTEGER) AS lag_days
 FROM clean_rows GROUP BY station"""
 
@@ -350,3 +351,7 @@ FROM old o FULL OUTER JOIN new n ON o.station = n.station AND o.from_date = n.fr
 WHERE o.station IS NULL OR n.station IS NULL
    OR o.to_date IS DISTINCT FROM n.to_date OR o.duration_days IS DISTINCT FROM n.duration_days
    OR o.severe_days IS DISTINCT FROM n.severe_days OR o.max_temp_c IS DISTINCT FROM n.max_temp_c"""
+
+RULE_WAVE_DAYS_SQL = f"""WITH rule_waves AS ({WAVES_FOR_RULES_SQL}), {SERIES_CTE}
+SELECT w.rule_id, s.station, s.date, w.from_date
+FROM rule_waves w JOIN series s ON s.station = w.station AND s.date BETWEEN w.from_date AND w.to_date"""

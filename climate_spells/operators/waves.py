@@ -265,6 +265,23 @@ def rules_from_table(rules: DataFrame) -> dict[int, WaveRule]:
     return out
 
 
+def rule_wave_days(series: DataFrame, rules: DataFrame) -> DataFrame:
+    """One row per (rule_id, station, date) of a series day inside a wave of that rule,
+    with the wave's ``from_date``: every rule of the table marked in one window pass."""
+    by_id = rules_from_table(rules)
+    marked = mark_wave_days(
+        series.select("station", "date", "max_temp_c", "min_temp_c"), {f"rule{rid}": r for rid, r in by_id.items()}
+    )
+    per_rule = F.explode(
+        F.array(*[F.struct(F.lit(rid).cast("bigint").alias("rule_id"), F.col(f"rule{rid}_from").alias("from_date")) for rid in by_id])
+    ).alias("m")
+    return (
+        marked.select("station", "date", per_rule)
+        .where(F.col("m.from_date").isNotNull())
+        .select(F.col("m.rule_id").alias("rule_id"), "station", "date", F.col("m.from_date").alias("from_date"))
+    )
+
+
 def waves_for_rules(series: DataFrame, rules: DataFrame) -> DataFrame:
     """Waves of every rule in a rule table, one row per (rule_id, station, from_date)."""
     by_id = rules_from_table(rules)

@@ -30,6 +30,7 @@ from climate_spells.operators.waves import (
     find_heat_waves,
     find_published_waves,
     mark_wave_days,
+    rule_wave_days as rule_wave_days_of,
     run_summary as run_summary_of,
     waves_for_rules as waves_for_rules_of,
 )
@@ -114,6 +115,11 @@ def waves_for_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return waves_for_rules_of(_series(spark, data_dir), load(spark, data_dir, "wave_rules"))
 
 
+def rule_wave_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series days inside a wave of each rule of the rule table."""
+    return rule_wave_days_of(_series(spark, data_dir), load(spark, data_dir, "wave_rules"))
+
+
 def publish_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the series, then the heat and cold tables from it; return both combined."""
     run = new_run_dir(spark, "publish_waves")

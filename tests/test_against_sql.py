@@ -52,6 +52,7 @@ CASES = {
     "heat_waves_as_of": sql.HEAT_WAVES_AS_OF_SQL,
     "wave_changes_between_loads": sql.WAVE_CHANGES_BETWEEN_LOADS_SQL,
     "csv_roundtrip": sql.HEAT_WAVES_SQL,
+    "rule_wave_days": sql.RULE_WAVE_DAYS_SQL,
 }
 
 
