@@ -211,3 +211,29 @@ def full_refresh(spark: SparkSession, files: DataFrame, landing_paths: list[str]
     ).select(*STORED_SERIES.fieldNames())
     write_table(rebuilt, version_path)
     return publish_waves(spark, version_path, f"{target}/heat_waves", f"{target}/cold_waves")
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Command line for the daily refresh:
+
+    ``python -m climate_spells.plans.refresh --exports <folder or listing table>
+    --landing <landed-rows table> [--landing <more>] --target <folder>``
+    """
+    import argparse
+
+    from pyspark.sql import SparkSession
+
+    parser = argparse.ArgumentParser(description="Land new export files, rebuild the series, publish waves.")
+    parser.add_argument("--exports", required=True, help="folder of dropped export files, or a listing table")
+    parser.add_argument("--landing", action="append", default=[], help="existing landed-rows table(s)")
+    parser.add_argument("--target", required=True, help="folder for landing batches, series and wave tables")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("climate_spells-refresh").getOrCreate()
+    files = exports.read_export_files(spark, args.exports)
+    published = full_refresh(spark, files, args.landing, args.target)
+    counts = {r["kind"]: r["n"] for r in published.groupBy("kind").agg(F.count(F.lit(1)).alias("n")).collect()}
+    print(f"published {counts.get('heat', 0)} heat waves and {counts.get('cold', 0)} cold waves to {args.target}")
+
+
+if __name__ == "__main__":
+    main()

@@ -61,6 +61,24 @@ _MEMBER_SCHEMA = T.StructType(
 )
 
 
+def read_export_files(spark, location: str, recursive: bool = True) -> DataFrame:
+    """The export files at ``location`` as a binary-file listing (path,
+    modification_time, length, content).
+
+    ``location`` is either a folder (or glob) of dropped ``.zip`` and ``.txt`` files, read
+    with Spark's ``binaryFile`` source, or a Parquet table that already has the listing
+    shape (a path ending in ``.parquet``).
+    """
+    if location.rstrip("/").endswith(".parquet"):
+        return spark.read.parquet(location).select("path", "modification_time", "length", "content")
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.{zip,txt,ZIP,TXT}")
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
+    return reader.load(location).select(
+        "path", F.col("modificationTime").alias("modification_time"), "length", "content"
+    )
+
+
 def _read_members(member_glob: str, marker: str = HEADER_MARKER):
     """Executor-side reader: archive members matching the glob, or the file itself, with
     their line structure. The helpers are nested so the function ships to Python workers
