@@ -16,19 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climate_spells import schemas
-from climate_spells.operators.waves import COLD_COLUMNS, HEAT_COLUMNS, find_cold_waves, find_heat_waves
+from climate_spells.operators.waves import find_cold_waves, find_heat_waves
 from climate_spells.sources.tables import read_table, to_json_records, write_table
 
 # Most rows a listing returns.
 LISTING_LIMIT = 1000
 
 
-def split_published(published: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The heat and cold tables, in their own layouts, from the combined table."""
-    heat = published.where(F.col("kind") == "heat").withColumnRenamed("severe_days", "tropical_days").select(*HEAT_COLUMNS)
-    cold = published.where(F.col("kind") == "cold").withColumnRenamed("severe_days", "high_frost_days").select(*COLD_COLUMNS)
-    return heat, cold
-
 
 def combine_published(heat: DataFrame, cold: DataFrame) -> DataFrame:
     """The combined table (``kind`` + common columns) from the two result tables."""

@@ -84,10 +84,6 @@ def next_version_path(spark: SparkSession, path: str) -> str:
     return f"{path}/version={(versions[-1] + 1) if versions else 1}"
 
 
-def latest_version_path(spark: SparkSession, path: str) -> str | None:
-    versions = table_versions(spark, path)
-    return f"{path}/version={versions[-1]}" if versions else None
-
 
 # Column of a bucketed table holding the bucket of a row's station.
 BUCKET = "bucket"
@@ -175,8 +171,3 @@ def to_json_records(df: DataFrame, labels: dict[str, str] | None = None) -> Data
     fields = [F.col(c).alias(labels.get(c, c)) for c in df.columns]
     opts = {"ignoreNullFields": "false", "dateFormat": "yyyy-MM-dd"}
     return df.select(F.to_json(F.struct(*fields), opts).alias("record"))
-
-
-def first_rows(df: DataFrame, order: list[str], n: int = 1) -> DataFrame:
-    """The first ``n`` rows by ``order``: a top-k, planned as TakeOrderedAndProject."""
-    return df.orderBy(*order).limit(n)
