@@ -12,7 +12,7 @@ functions over the date-ordered rows of each station:
 So a NULL flag leaves the running sum unchanged on its own row and the next, which
 bridges NULL days (and can merge two hot spells around a NULL-bounded cool spell); a
 series that starts with NULLs has a NULL ``block`` until two adjacent rows are
-non-NULL. This is kept on purpose; ``calendar_runs`` is the strict alternative.
+non-NULL. This is kept on purpose; ``add_calendar_runs`` is the strict alternative.
 
 Both windows share one partitioning and one sort order, so Spark plans a single exchange
 (hash on the station key) and a single sort for them, and the aggregate that follows
@@ -101,28 +101,32 @@ def summarize_runs(
     )
 
 
-def calendar_runs(
-    series: DataFrame,
-    candidate: Column,
-    severe: Column,
-    keys: list[str] | None = None,
-    severe_name: str = "severe_days",
+def add_calendar_runs(
+    df: DataFrame,
+    flags: dict[str, str],
+    keys: list[str],
+    order_by: str = "date",
 ) -> DataFrame:
-    """Runs where consecutive means consecutive calendar days with a row on each.
-
-    A missing day or a NULL flag ends the run. Candidate rows are numbered in date order
-    per station; on consecutive dates ``date - row_number`` is constant, so it is the run
-    key (one row per station and date is the expected input).
+    """For each flag column, add a calendar run id (the name ``flags`` maps it to).
+
+    A candidate row continues a calendar run when the previous row of the station is on
+    the day before and is a candidate too; otherwise it starts a new run, so a missing
+    day or a NULL flag ends a run. The run id is the running count of starts. The window
+    is the one ``add_blocks`` uses, so row runs and calendar runs of any number of rules
+    come from a single sort of each station's rows (one row per date is the expected
+    input).
     """
-    keys = keys or ["station"]
-    w = station_window(keys)
-    candidates = series.where(candidate).withColumn("severe", F.coalesce(severe, F.lit(False)))
-    islands = candidates.withColumn("island", F.date_sub(F.col("date"), F.row_number().over(w)))
-    return islands.groupBy(*keys, "island").agg(
-        F.min("date").alias("from_date"),
-        F.max("date").alias("to_date"),
-        F.count(F.lit(1)).alias("duration_days"),
-        F.count_if("severe").alias(severe_name),
-        F.max("max_temp_c").alias("max_temp_c"),
-        F.min("min_temp_c").alias("min_temp_c"),
-    ).drop("island")
+    w = station_window(keys, order_by)
+    prev_day = F.lag(F.col(order_by)).over(w)
+    with_prev = df.select(
+        "*", prev_day.alias("_prev_day"), *[F.lag(F.col(f)).over(w).alias(f"_prev_{f}") for f in flags]
+    )
+    frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    runs = []
+    for f, run in flags.items():
+        continues = F.coalesce(F.col(f"_prev_{f}"), F.lit(False)) & (
+            F.date_add(F.col("_prev_day"), 1) == F.col(order_by)
+        )
+        start = F.coalesce(F.col(f), F.lit(False)) & ~F.coalesce(continues, F.lit(False))
+        runs.append(F.sum(start.cast("int")).over(frame).cast("bigint").alias(run))
+    return with_prev.select("*", *runs).drop("_prev_day", *[f"_prev_{f}" for f in flags])

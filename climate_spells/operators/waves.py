@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from climate_spells.functions.temperature import RULE_OPERATORS, compare
-from climate_spells.operators.runs import add_blocks, calendar_runs, label_runs, summarize_runs
+from climate_spells.operators.runs import add_blocks, add_calendar_runs, label_runs, summarize_runs
 
 TEMPERATURE_COLUMNS = ("max_temp_c", "min_temp_c")
 
@@ -93,11 +93,14 @@ def find_waves_by_rule(
     rules: dict[object, WaveRule],
     label: str = "rule",
     keys: list[str] | None = None,
+    calendar: frozenset = frozenset(),
 ) -> DataFrame:
     """Waves for several rules at once, in one pass over the series.
 
-    ``rules`` maps a label value (a rule id or a kind name) to its rule. Returns ``label``
-    plus ``MULTI_COLUMNS``: one row per (label, station, from_date).
+    ``rules`` maps a label value (a rule id or a kind name) to its rule. Rules whose label
+    is in ``calendar`` use calendar adjacency (a missing day or NULL flag ends a run; the
+    block is then the calendar run id), the others row adjacency. Returns ``label`` plus
+    ``MULTI_COLUMNS``: one row per (label, station, from_date).
     """
     keys = keys or ["station"]
     if not rules:
@@ -113,7 +116,10 @@ def find_waves_by_rule(
         *[r.candidate().alias(f"c{i}") for i, (_, r) in enumerate(items)],
         *[r.severe().alias(f"s{i}") for i, (_, r) in enumerate(items)],
     )
-    labelled = add_blocks(flagged, {f"c{i}": (f"p{i}", f"b{i}") for i in range(len(items))}, keys)
+    row_rules = {f"c{i}": (f"p{i}", f"b{i}") for i, (lab, _) in enumerate(items) if lab not in calendar}
+    calendar_rules = {f"c{i}": f"b{i}" for i, (lab, _) in enumerate(items) if lab in calendar}
+    labelled = add_blocks(flagged, row_rules, keys) if row_rules else flagged
+    labelled = add_calendar_runs(labelled, calendar_rules, keys) if calendar_rules else labelled
     per_rule = F.explode(
         F.array(
             *[
@@ -202,10 +208,16 @@ def find_calendar_waves(series: DataFrame, rule: WaveRule) -> DataFrame:
     Returns station, from_date, to_date, duration_days, severe_days, max_temp_c,
     min_temp_c; on these runs ``duration_days = to_date - from_date + 1``.
     """
-    runs = calendar_runs(series, rule.candidate(), rule.severe())
-    return runs.where(
-        (F.col("duration_days") >= rule.min_days) & (F.col("severe_days") >= rule.min_severe_days)
-    ).select("station", "from_date", "to_date", "duration_days", "severe_days", "max_temp_c", "min_temp_c")
+    waves = find_waves_by_rule(series, {rule.name: rule}, label="definition", calendar=frozenset({rule.name}))
+    return waves.select("station", "from_date", "to_date", "duration_days", "severe_days", "max_temp_c", "min_temp_c")
+
+
+def find_row_and_calendar_waves(series: DataFrame, rule: WaveRule) -> DataFrame:
+    """Waves of one rule under both adjacencies, from one window pass: ``definition`` is
+    ``row`` or ``calendar``."""
+    return find_waves_by_rule(
+        series, {"row": rule, "calendar": rule}, label="definition", calendar=frozenset({"calendar"})
+    )
 
 
 def mark_wave_days(series: DataFrame, rules: dict[str, WaveRule]) -> DataFrame:

@@ -29,13 +29,14 @@ from climate_spells.operators.waves import (
     find_cold_waves,
     find_heat_waves,
     find_published_waves,
+    find_row_and_calendar_waves,
     mark_wave_days,
     rule_wave_days as rule_wave_days_of,
     run_summary as run_summary_of,
     waves_for_rules as waves_for_rules_of,
 )
 from climate_spells.plans import publish, refresh
-from climate_spells.plans.workspace import new_run_dir
+from climate_spells.plans.workspace import materialize, new_run_dir
 from climate_spells.sources import exports
 from climate_spells.sources.tables import load, read_table, write_table
 
@@ -176,8 +177,10 @@ def wave_day_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wave_definition_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    series = _series(spark, data_dir)
-    return wave_stats.wave_definition_diff(find_heat_waves(series), find_calendar_waves(series, HEAT_WAVE))
+    both = materialize(spark, find_row_and_calendar_waves(_series(spark, data_dir), HEAT_WAVE), "wave_definition_diff")
+    return wave_stats.wave_definition_diff(
+        both.where(F.col("definition") == "row"), both.where(F.col("definition") == "calendar")
+    )
 
 
 def enriched_heat_waves(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORK_SUBDIR = "climate_spells"
 
@@ -29,3 +29,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/{WORK_SUBDIR}/{job}-{uuid.uuid4().hex}"
+
+
+def materialize(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once as a table in a fresh folder and read it back.
+
+    For a result that several branches of one plan read: it is computed once, and its
+    lineage is cut, so a lost executor recomputes from the table, not from the inputs.
+    """
+    path = f"{new_run_dir(spark, job)}/staged"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
