@@ -16,7 +16,9 @@ Layout of the work:
   last, and only for what the caller needs.
 
 A file is one unsplittable value, so a single export is bounded by the 2 GiB limit of a
-binary cell; parallelism comes from the number of files.
+binary cell; parallelism comes from the number of files. The reader receives files in
+Arrow batches capped by ``spark.sql.execution.arrow.maxBytesPerBatch`` (64 MB by
+default), so its memory does not grow with the number of files in a partition.
 """
 
 from __future__ import annotations
