@@ -76,6 +76,7 @@ def latest_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_observation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first series row: smallest station, then earliest date (a preview)."""
     return series_stats.first_observation(_series(spark, data_dir))
 
 
@@ -83,36 +84,44 @@ def first_observation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def day_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series day with its heat, cold, tropical and high-frost conditions."""
     return flags_of(_series(spark, data_dir))
 
 
 def run_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series day with its heat-candidate flag, the previous day's flag and the run id."""
     labelled = label_runs(_series(spark, data_dir), HEAT_WAVE.candidate())
     return labelled.select("station", "date", "candidate", "prev_candidate", "block")
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every heat-candidate run, qualifying or not, before the wave minimums apply."""
     return run_summary_of(_series(spark, data_dir))
 
 
 def heat_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heat waves per station: 5+ consecutive rows with max >= 25 °C, 3+ of them >= 30 °C."""
     return find_heat_waves(_series(spark, data_dir))
 
 
 def cold_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cold waves per station: 5+ consecutive rows with max < 0 °C, 3+ with min < -10 °C."""
     return find_cold_waves(_series(spark, data_dir))
 
 
 def heat_waves_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heat waves where a missing day or a NULL maximum ends a run."""
     waves = find_calendar_waves(_series(spark, data_dir), HEAT_WAVE)
     return waves.withColumnRenamed("severe_days", "tropical_days").drop("min_temp_c")
 
 
 def cold_waves_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cold waves where a missing day or a NULL maximum ends a run."""
     return find_calendar_waves(_series(spark, data_dir), COLD_WAVE).withColumnRenamed("severe_days", "high_frost_days")
 
 
 def waves_for_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Waves of every rule in the rule table, from one detection pass."""
     return waves_for_rules_of(_series(spark, data_dir), load(spark, data_dir, "wave_rules"))
 
 
@@ -135,6 +144,7 @@ def heat_waves_as_of(spark: SparkSession, data_dir: str, as_of: _dt.datetime = A
 
 
 def wave_changes_between_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heat waves added, removed or changed between two load times."""
     return wave_stats.wave_changes(
         heat_waves_as_of(spark, data_dir, AS_OF), heat_waves_as_of(spark, data_dir, LATER_LOAD)
     )
@@ -144,39 +154,48 @@ def wave_changes_between_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def waves_per_station_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per kind, station and start year: wave count, wave days, longest wave."""
     return wave_stats.waves_per_station_year(_published(spark, data_dir))
 
 
 def annual_wave_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per kind and start year: stations with waves, waves, mean duration, peak temperature."""
     return wave_stats.annual_wave_summary(_published(spark, data_dir))
 
 
 def longest_heat_waves_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten longest heat waves across all stations, ranked."""
     return wave_stats.longest_heat_waves(heat_waves(spark, data_dir), 10)
 
 
 def station_wave_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per kind and station: the longest wave, the extreme temperature and the wave count."""
     return wave_stats.station_wave_extremes(_published(spark, data_dir))
 
 
 def concurrent_wave_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per kind and calendar date: how many stations were inside a wave."""
     return wave_stats.concurrent_wave_days(_published(spark, data_dir))
 
 
 def province_heat_wave_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heat-wave station-days per registry province and start year."""
     return wave_stats.province_heat_wave_days(heat_waves(spark, data_dir), load(spark, data_dir, "stations"))
 
 
 def wave_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar days between consecutive waves of one kind at a station."""
     return wave_stats.wave_gaps(_published(spark, data_dir))
 
 
 def wave_day_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The series with each day marked by the heat and cold wave covering it."""
     series = _series(spark, data_dir).select("station", "date", "max_temp_c", "min_temp_c")
     return mark_wave_days(series, {"heat": HEAT_WAVE, "cold": COLD_WAVE})
 
 
 def wave_definition_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where row-adjacent and calendar-adjacent heat waves differ, and how."""
     both = materialize(spark, find_row_and_calendar_waves(_series(spark, data_dir), HEAT_WAVE), "wave_definition_diff")
     return wave_stats.wave_definition_diff(
         both.where(F.col("definition") == "row"), both.where(F.col("definition") == "calendar")
@@ -184,6 +203,7 @@ def wave_definition_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enriched_heat_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heat waves with the station's registry name, province and position."""
     return wave_stats.enrich_with_registry(heat_waves(spark, data_dir), load(spark, data_dir, "stations"))
 
 
@@ -197,26 +217,32 @@ def station_wave_lookup(spark: SparkSession, data_dir: str, station: int = LOOKU
 
 
 def monthly_station_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly temperature summary per station."""
     return series_stats.monthly_station_summary(_series(spark, data_dir))
 
 
 def daily_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and calendar day: years observed and long-run mean max and min."""
     return series_stats.daily_climatology(_series(spark, data_dir))
 
 
 def yearly_hottest_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's hottest and coldest day of every year."""
     return series_stats.yearly_hottest_day(_series(spark, data_dir))
 
 
 def temperature_threshold_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and year: summer, tropical, ice and high-frost days."""
     return series_stats.temperature_threshold_days(_series(spark, data_dir))
 
 
 def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station: series span, days present and missing, NULL temperature days."""
     return series_stats.station_coverage(_series(spark, data_dir))
 
 
 def approx_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 5th, 50th and 95th percentiles of max and min per station."""
     return series_stats.approx_temperature_quantiles(_series(spark, data_dir))
 
 
@@ -224,6 +250,7 @@ def approx_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def repeated_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station days delivered more than once, and whether the deliveries disagree."""
     return quality.repeated_observations(clean_with_lineage(_raw(spark, data_dir)))
 
 
@@ -235,18 +262,22 @@ def invalid_date_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inconsistent_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series days with the -999.9 sentinel or a maximum below the minimum."""
     return quality.inconsistent_extremes(_series(spark, data_dir))
 
 
 def correction_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station days whose temperatures a later delivery revised."""
     return quality.correction_report(clean_with_lineage(_raw(spark, data_dir)))
 
 
 def data_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station: newest observed day, newest load time, and the lag between them."""
     return quality.data_freshness(clean_with_lineage(_raw(spark, data_dir)))
 
 
 def unregistered_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations reporting without a registry row, and registry rows that never report."""
     return quality.unregistered_stations(_raw(spark, data_dir), load(spark, data_dir, "stations"))
 
 
@@ -261,14 +292,17 @@ def _published_table(spark: SparkSession, data_dir: str, kind: str) -> str:
 
 
 def list_heat_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published heat table as a listing of at most 1,000 rows."""
     return publish.list_waves(spark, _published_table(spark, data_dir, "heat"), "heat")
 
 
 def list_cold_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published cold table as a listing of at most 1,000 rows."""
     return publish.list_waves(spark, _published_table(spark, data_dir, "cold"), "cold")
 
 
 def wave_records_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every heat wave as one JSON record with the original field labels, written as JSON lines."""
     target = new_run_dir(spark, "wave_records_json") + "/records"
     publish.export_json_records(heat_waves(spark, data_dir), schemas.HEAT_WAVE_LABELS, target)
     return spark.read.schema("record string").text(target).withColumnRenamed("value", "record")
@@ -289,30 +323,37 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of every export member, numbered from 1."""
     return exports.archive_scan(_files(spark, data_dir))
 
 
 def preamble_skip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines after each export member's header line."""
     return exports.preamble_skip(_files(spark, data_dir))
 
 
 def header_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each export member's column names by position."""
     return exports.header_columns(_files(spark, data_dir))
 
 
 def padded_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every data line of every export member split into trimmed fields."""
     return exports.padded_csv_scan(_files(spark, data_dir))
 
 
 def validate_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export file: whether it can be ingested, and why not."""
     return exports.validate_export_files(_files(spark, data_dir))
 
 
 def export_header_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The column layouts found across export files (names, files, positions)."""
     return exports.export_header_inventory(_files(spark, data_dir))
 
 
 def duplicate_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export files dropped more than once with identical bytes, and the copy to keep."""
     return exports.duplicate_export_files(_files(spark, data_dir))
 
 
