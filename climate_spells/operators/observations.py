@@ -5,11 +5,12 @@ degrees Celsius. ``latest_daily_series`` reduces those rows to one row per stati
 date, taking the most recently landed delivery.
 
 Scale notes. A station can be re-delivered many times (one long-running station holds
-about a tenth of all landed rows), so the reduction groups by (station, date), never by
-station alone: the hot station spreads over its ~46,000 calendar days, and the partial
-aggregate before the shuffle collapses repeats inside each input split. After the
-reduction a station has at most one row per calendar day, which bounds every per-station
-window downstream by the calendar, not by the data volume.
+about a tenth of all landed rows), so the reduction partitions by (station, date), never
+by station alone: the hot station spreads over its ~46,000 calendar days, each holding
+one row per delivery of that day, and a group-limited window thins repeats inside each
+input split before the shuffle. After the reduction a station has at most one row per
+calendar day, which bounds every per-station window downstream by the calendar, not by
+the data volume.
 """
 
 from __future__ import annotations
