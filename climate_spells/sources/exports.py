@@ -30,7 +30,7 @@ import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -302,21 +302,26 @@ def duplicate_export_files(files: DataFrame) -> DataFrame:
 
     Files are compared by length and SHA-256 digest of their content, so the shuffle
     moves a few dozen bytes per file instead of the file. ``keep_path`` is the earliest
-    modified copy (smallest path on ties); ``copies`` counts the equal files.
+    modified copy (smallest path on ties); ``copies`` counts the equal files. Groups are
+    aggregated (partially, before the shuffle) and joined back to the files, so even a
+    content shared by a large share of all files never has to fit one task; a skewed
+    join key is split by adaptive execution.
     """
-    same_bytes = Window.partitionBy("n_bytes", "digest")
     keyed = files.select(
         "path",
         "modification_time",
         F.col("length").alias("n_bytes"),
         F.sha2(F.col("content"), 256).alias("digest"),
     )
-    grouped = keyed.select(
-        "path",
-        F.count(F.lit(1)).over(same_bytes).alias("copies"),
-        F.min(F.struct("modification_time", "path")).over(same_bytes)["path"].alias("keep_path"),
+    groups = (
+        keyed.groupBy("n_bytes", "digest")
+        .agg(
+            F.count(F.lit(1)).alias("copies"),
+            F.min(F.struct("modification_time", "path"))["path"].alias("keep_path"),
+        )
+        .where(F.col("copies") > 1)
     )
-    return grouped.where(F.col("copies") > 1).select(
+    return keyed.join(groups, ["n_bytes", "digest"]).select(
         "path",
         "keep_path",
         F.col("copies").cast("bigint").alias("copies"),
