@@ -355,3 +355,19 @@ WHERE o.station IS NULL OR n.station IS NULL
 RULE_WAVE_DAYS_SQL = f"""WITH rule_waves AS ({WAVES_FOR_RULES_SQL}), {SERIES_CTE}
 SELECT w.rule_id, s.station, s.date, w.from_date
 FROM rule_waves w JOIN series s ON s.station = w.station AND s.date BETWEEN w.from_date AND w.to_date"""
+
+LATE_DELIVERIES_SQL = f"""WITH {CLEAN_ROWS_CTE},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY station, date
+                               ORDER BY loaded_at DESC, source_file DESC, line_no DESC) = 1 AS current
+  FROM clean_rows
+),
+per_file AS (
+  SELECT source_file, CAST(count(DISTINCT station) AS BIGINT) AS stations, min(date) AS first_date,
+         max(date) AS last_date, max(loaded_at) AS loaded_at, CAST(count(*) AS BIGINT) AS rows,
+         CAST(count_if(current) AS BIGINT) AS current_rows
+  FROM ranked GROUP BY source_file
+)
+SELECT source_file, stations, first_date, last_date, timezone('UTC', loaded_at) AS loaded_at,
+       CAST(CAST(timezone('UTC', loaded_at) AS DATE) - last_date AS INTEGER) AS lag_days, rows, current_rows
+FROM per_file WHERE CAST(timezone('UTC', loaded_at) AS DATE) - last_date >= 14"""

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from climate_spells.functions.temperature import parse_yyyymmdd, tenths_to_celsius, utc_date
+from climate_spells.operators.observations import latest_of
 
 # The stray sentinel of a missing temperature, in °C.
 SENTINEL_C = -999.9
@@ -111,3 +112,40 @@ def unregistered_stations(raw: DataFrame, stations: DataFrame) -> DataFrame:
         F.lit("silent").alias("side"), "station", F.lit(0).cast("bigint").alias("rows")
     )
     return unregistered.unionByName(silent)
+
+
+# Days between a delivery's last observed day and its landing that make it late.
+LATE_AFTER_DAYS = 14
+
+
+def late_deliveries(clean_rows: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Deliveries (source files) that landed at least ``late_after_days`` days after the
+    last day they observe, and how much of the series they still supply.
+
+    Per source file: ``stations``, ``first_date`` and ``last_date`` observed, the latest
+    ``loaded_at``, ``lag_days`` (UTC load date minus last date), ``rows``, and
+    ``current_rows``: the (station, date) days on which the file is the newest delivery.
+    The winners come from the same group-limited ranking as the series, so repeats of a
+    day are thinned before any shuffle; per-file totals are partial aggregates.
+    """
+    winners = latest_of(clean_rows, ["station", "date"], ["source_file", "line_no"])
+    current = winners.groupBy("source_file").agg(F.count(F.lit(1)).alias("current_rows"))
+    per_file = clean_rows.groupBy("source_file").agg(
+        F.count_distinct("station").alias("stations"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.max("loaded_at").alias("loaded_at"),
+        F.count(F.lit(1)).alias("rows"),
+    )
+    lag = F.datediff(utc_date(F.col("loaded_at")), F.col("last_date")).cast("int")
+    late = per_file.select("*", lag.alias("lag_days")).where(F.col("lag_days") >= late_after_days)
+    return late.join(current, "source_file", "left").select(
+        "source_file",
+        "stations",
+        "first_date",
+        "last_date",
+        "loaded_at",
+        "lag_days",
+        "rows",
+        F.coalesce("current_rows", F.lit(0)).cast("bigint").alias("current_rows"),
+    )

@@ -276,6 +276,12 @@ def data_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.data_freshness(clean_with_lineage(_raw(spark, data_dir)))
 
 
+def late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries landed two weeks or more after their last observed day, and how many of
+    their rows are still the newest for their day."""
+    return quality.late_deliveries(clean_with_lineage(_raw(spark, data_dir)))
+
+
 def unregistered_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations reporting without a registry row, and registry rows that never report."""
     return quality.unregistered_stations(_raw(spark, data_dir), load(spark, data_dir, "stations"))

@@ -53,6 +53,7 @@ CASES = {
     "wave_changes_between_loads": sql.WAVE_CHANGES_BETWEEN_LOADS_SQL,
     "csv_roundtrip": sql.HEAT_WAVES_SQL,
     "rule_wave_days": sql.RULE_WAVE_DAYS_SQL,
+    "late_deliveries": sql.LATE_DELIVERIES_SQL,
 }
 
 
