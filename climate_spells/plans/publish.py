@@ -57,7 +57,11 @@ def publish_waves(
     """
     if series_path in (heat_path, cold_path):
         raise ValueError("a result table may not replace the series it is computed from")
-    series = read_table(spark, series_path, schemas.DAILY_SERIES)
+    return publish_series(spark, read_table(spark, series_path, schemas.DAILY_SERIES), heat_path, cold_path, fmt)
+
+
+def publish_series(spark: SparkSession, series: DataFrame, heat_path: str, cold_path: str, fmt: str = "parquet") -> DataFrame:
+    """Detect both wave kinds from a stored series and replace both result tables."""
     validate_series(series)
     write_table(find_heat_waves(series), heat_path, fmt)
     write_table(find_cold_waves(series), cold_path, fmt)

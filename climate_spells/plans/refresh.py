@@ -10,8 +10,7 @@ Storage layout under a target folder (all Parquet, all written by Spark jobs):
   with the delivery rank columns kept so later merges can rank stored rows against new
   ones. A merge rewrites only the buckets of the stations it touches.
 * ``merged/`` -- the log of merged deliveries (source file, merge batch).
-* ``refresh/series/version=<n>/`` -- the series a full refresh rebuilt, one complete
-  version per run (a version without Spark's success marker is never read).
+* ``merged_batches/`` -- the landing parts a full refresh has merged into the series.
 
 Merging is idempotent and order-free: a stored row is replaced only by a row ranked
 higher by (loaded_at, source_file, line_no), so re-applying a delivery after a stop, or
@@ -28,16 +27,16 @@ from pyspark.sql import types as T
 
 from climate_spells import schemas
 from climate_spells.operators.observations import DELIVERY_RANK, clean_with_lineage, latest_of
-from climate_spells.plans.publish import publish_waves
+from climate_spells.plans.publish import publish_series
 from climate_spells.sources import exports
 from climate_spells.sources.tables import (
     BUCKET,
     DEFAULT_BUCKETS,
-    next_version_path,
     read_bucketed,
+    read_table,
     replace_buckets,
     station_bucket,
-    read_table,
+    subfolders,
     table_exists,
     write_table,
 )
@@ -185,32 +184,54 @@ def merge_in_batches(
 # --- the daily refresh ----------------------------------------------------------------
 
 
+MERGED_BATCHES = "batch string"
+
+
+def merge_pending_batches(spark: SparkSession, landing_paths: list[str], target: str) -> None:
+    """Merge every landing part not merged yet into ``<target>/series``.
+
+    The parts are the given landing tables (merged once, on the first run) and each
+    ``<target>/landing/batch=<id>`` folder. A part is logged in ``<target>/merged_batches``
+    after its merge; merges are idempotent, so a part re-merged after a stop between the
+    merge and the log changes nothing.
+    """
+    log_path = f"{target}/merged_batches"
+    done = set()
+    if table_exists(spark, log_path):
+        done = {r["batch"] for r in spark.read.schema(MERGED_BATCHES).parquet(log_path).collect()}
+    parts = [(f"table:{p}", p) for p in landing_paths]
+    parts += [(f"landing:{b}", f"{target}/landing/{b}") for b in subfolders(spark, f"{target}/landing", "batch=")]
+    pending = [(name, path) for name, path in parts if name not in done and table_exists(spark, path)]
+    if not pending:
+        return
+    # All pending parts in one merge: the merge is order-free, so this equals merging
+    # them one by one, with one pass over the touched buckets instead of one per part.
+    merge_rows(spark, read_landing(spark, [path for _, path in pending]), f"{target}/series")
+    names = spark.createDataFrame([(name,) for name, _ in pending], MERGED_BATCHES)
+    write_table(names, log_path, mode="append")
+
+
 def full_refresh(spark: SparkSession, files: DataFrame, landing_paths: list[str], target: str) -> DataFrame:
-    """Land new export files, rebuild the series, publish both wave tables.
+    """Land new export files, merge them into the series, publish both wave tables.
 
     Steps, each a committed Spark write under ``target``:
 
     1. validate the export files and quarantine the failing ones; land the new valid
        ones as a new landing batch (files landed before are skipped);
-    2. rebuild the daily series from the whole landing table and write it as a new
-       series version;
-    3. detect heat and cold waves from that stored series and replace the two result
-       tables (``heat_waves``, ``cold_waves``).
-
-    Rerunning with no new files lands nothing and writes the same tables; a stopped run
-    restarts from the top without duplicating landed rows.
+    2. merge every landing part not merged yet into the bucketed daily series
+       (``series``): the given landing tables on the first run, then only the new
+       batches, so a daily run reads the day's deliveries and the buckets they touch,
+       not the whole landing history;
+    3. detect heat and cold waves from the series and replace the two result tables
+       (``heat_waves``, ``cold_waves``).
+
+    Rerunning with no new files lands and merges nothing and writes the same tables; a
+    stopped run restarts from the top, merging whatever was landed but not merged.
     """
     all_landing = [*landing_paths, f"{target}/landing"]
     land_export_files(spark, files, all_landing, target)
-    landing = read_landing(spark, all_landing)
-    version_path = next_version_path(spark, f"{target}/refresh/series")
-    rebuilt = latest_of(
-        clean_with_lineage(landing).select("station", "date", "max_temp_c", "min_temp_c", *DELIVERY_RANK),
-        ["station", "date"],
-        ["max_temp_c", "min_temp_c", "source_file", "line_no"],
-    ).select(*STORED_SERIES.fieldNames())
-    write_table(rebuilt, version_path)
-    return publish_waves(spark, version_path, f"{target}/heat_waves", f"{target}/cold_waves")
+    merge_pending_batches(spark, landing_paths, target)
+    return publish_series(spark, series_table(spark, f"{target}/series"), f"{target}/heat_waves", f"{target}/cold_waves")
 
 
 def main(argv: list[str] | None = None) -> None:

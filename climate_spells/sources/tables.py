@@ -78,6 +78,16 @@ def table_versions(spark: SparkSession, path: str, committed_only: bool = True)
     return sorted(out)
 
 
+def subfolders(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
+    """Names of the sub-folders of ``path`` starting with ``prefix`` (none if absent)."""
+    if not table_exists(spark, path):
+        return []
+    fs, root = _fs_and_path(spark, path)
+    return sorted(
+        st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory() and st.getPath().getName().startswith(prefix)
+    )
+
+
 def next_version_path(spark: SparkSession, path: str) -> str:
     """A folder for a new version, numbered after every version present."""
     versions = table_versions(spark, path, committed_only=False)
@@ -105,10 +115,15 @@ def replace_buckets(spark: SparkSession, rows: DataFrame, path: str, staging: st
 
     The rows are first written to ``staging`` (they may be computed from the same table),
     then moved in with dynamic partition overwrite, which replaces only the buckets they
-    hold. The staging folder is made and removed here.
+    hold. The staging folder is made and removed here. A table that does not exist yet
+    is written directly, as nothing can be reading it.
     """
     # One task per bucket, so each bucket is one file rather than one per input task.
-    rows.repartition(F.col(BUCKET)).write.mode("errorifexists").partitionBy(BUCKET).parquet(staging)
+    by_bucket = rows.repartition(F.col(BUCKET))
+    if not table_exists(spark, path):
+        by_bucket.write.mode("errorifexists").partitionBy(BUCKET).parquet(path)
+        return
+    by_bucket.write.mode("errorifexists").partitionBy(BUCKET).parquet(staging)
     staged = spark.read.schema(rows.schema).parquet(staging)
     (
         staged.select(*rows.columns)
