@@ -254,15 +254,15 @@ def mark_wave_days(series: DataFrame, rules: dict[str, WaveRule]) -> DataFrame:
 def rules_from_table(rules: DataFrame) -> dict[int, WaveRule]:
     """Read a wave-rule table into rule objects, keyed by ``rule_id``.
 
-    The rule table is configuration of a fixed, small size; its row count is checked
-    before it is brought to the driver, and the rules become column expressions of one
-    detection pass rather than a join against the series.
+    The rule table is configuration of a fixed, small size; at most ``MAX_RULES + 1``
+    rows are brought to the driver (more is an error), and the rules become column
+    expressions of one detection pass rather than a join against the series.
     """
-    n = rules.count()
-    if n > MAX_RULES:
-        raise ValueError(f"wave rule table has {n} rows; at most {MAX_RULES} are supported")
+    rows = rules.orderBy("rule_id").limit(MAX_RULES + 1).collect()
+    if len(rows) > MAX_RULES:
+        raise ValueError(f"wave rule table has more than {MAX_RULES} rows")
     out: dict[int, WaveRule] = {}
-    for row in rules.orderBy("rule_id").collect():
+    for row in rows:
         out[int(row["rule_id"])] = WaveRule(
             name=row["name"],
             day_column=row["day_column"],
