@@ -37,6 +37,8 @@ def tenths_to_celsius(col: Column | str) -> Column:
 
 def compare(col: Column | str, op: str, threshold: float) -> Column:
     """``col op threshold`` for one of the rule operators; NULL when ``col`` is NULL."""
+    if op not in RULE_OPERATORS:
+        raise ValueError(f"unsupported comparison {op!r}; expected one of {RULE_OPERATORS}")
     c = F.col(col) if isinstance(col, str) else col
     t = F.lit(float(threshold))
     if op == ">=":
@@ -45,9 +47,7 @@ def compare(col: Column | str, op: str, threshold: float) -> Column:
         return c > t
     if op == "<":
         return c < t
-    if op == "<=":
-        return c <= t
-    raise ValueError(f"unsupported comparison {op!r}; expected one of {RULE_OPERATORS}")
+    return c <= t
 
 
 def utc_date(ts: Column | str) -> Column:
