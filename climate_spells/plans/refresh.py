@@ -10,6 +10,7 @@ Storage layout under a target folder (all Parquet, all written by Spark jobs):
   with the delivery rank columns kept so later merges can rank stored rows against new
   ones. A merge rewrites only the buckets of the stations it touches.
 * ``merged/`` -- the log of merged deliveries (source file, merge batch).
+* ``landed_files/`` -- the manifest of landed export files (path, landing part).
 * ``merged_batches/`` -- the landing parts a full refresh has merged into the series.
 
 Merging is idempotent and order-free: a stored row is replaced only by a row ranked
@@ -78,19 +79,53 @@ def new_landing_rows(files: DataFrame, landing: DataFrame) -> DataFrame:
     return landing_rows(exports.export_members(fresh))
 
 
+LANDED_FILES = "path string, part string"
+
+
+def _landing_parts(spark: SparkSession, landing_paths: list[str], target: str) -> list[tuple[str, str]]:
+    own = f"{target}/landing"
+    parts = [(f"table:{p}", p) for p in landing_paths if p.rstrip("/") != own]
+    parts += [(f"landing:{b}", f"{own}/{b}") for b in subfolders(spark, own, "batch=")]
+    return parts
+
+
+def landed_files(spark: SparkSession, landing_paths: list[str], target: str) -> DataFrame:
+    """Paths of the export files that have rows in the landing table.
+
+    The paths are kept in a manifest, ``<target>/landed_files``, with one row per landed
+    file. Each landing part (a given table, or one landing batch) is scanned once, the
+    first time it is seen, including a batch a stopped run wrote but did not record. So a
+    daily run reads the manifest and its own new batch, never the whole landing history.
+    """
+    manifest = f"{target}/landed_files"
+    recorded: set[str] = set()
+    if table_exists(spark, manifest):
+        seen = spark.read.schema(LANDED_FILES).parquet(manifest).select("part").distinct()
+        recorded = {r["part"] for r in seen.collect()}
+    for name, path in _landing_parts(spark, landing_paths, target):
+        if name in recorded or not table_exists(spark, path):
+            continue
+        keys = _landed_files(read_landing(spark, [path])).withColumn("part", F.lit(name))
+        # A marker row records the part even when it holds no rows.
+        marker = spark.createDataFrame([(None, name)], LANDED_FILES)
+        write_table(keys.unionByName(marker), manifest, mode="append")
+    if not table_exists(spark, manifest):
+        return spark.createDataFrame([], "path string")
+    return spark.read.schema(LANDED_FILES).parquet(manifest).where(F.col("path").isNotNull()).select("path").distinct()
+
+
 def land_export_files(
     spark: SparkSession, files: DataFrame, landing_paths: list[str], target: str, batch_id: str | None = None
 ) -> DataFrame:
     """Append newly dropped export files to the landing table; return the appended rows.
 
-    ``landing_paths`` are the folders that make up the landing table so far (for example
+    ``landing_paths`` are the tables that make up the landing table so far (for example
     the table the files land next to, and ``<target>/landing``). Failing files are
     written to ``<target>/quarantine/batch=<id>``; a second run over the same files
     appends nothing.
     """
     batch_id = batch_id or uuid.uuid4().hex
-    landing = read_landing(spark, landing_paths)
-    fresh = files.join(_landed_files(landing), "path", "left_anti")
+    fresh = files.join(landed_files(spark, landing_paths, target), "path", "left_anti")
     report = exports.validate_export_files(fresh)
     write_table(report.where(F.col("status") != "ok"), f"{target}/quarantine/batch={batch_id}")
     batch_path = f"{target}/landing/batch={batch_id}"
