@@ -27,6 +27,7 @@ import fnmatch
 import io
 import posixpath
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -125,7 +126,12 @@ def _read_members(member_glob: str, marker: str = HEADER_MARKER):
                         archive, names = None, []
                     for name in names:
                         if not name.endswith("/") and fnmatch.fnmatchcase(posixpath.basename(name), member_glob):
-                            texts.append((name, archive.read(name).decode("utf-8", errors="replace")))
+                            try:
+                                data = archive.read(name)
+                            except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError):
+                                # A damaged or unsupported member cannot be read: skip it.
+                                continue
+                            texts.append((name, data.decode("utf-8", errors="replace")))
                     if not texts:
                         texts.append((None, None))
                 for member, text in texts:
@@ -151,8 +157,8 @@ def export_members(files: DataFrame, member_glob: str = DEFAULT_MEMBER_GLOB) ->
     the first data line) and ``status`` (one of ``STATUSES``).
 
     A plain file is one export whose member is its own base name. An archive with no
-    matching member (or that cannot be opened) gives one row with NULL member and
-    status ``no_member``. Text is decoded as UTF-8, an invalid byte becoming U+FFFD.
+    readable matching member (none matches, it cannot be opened, or the matching members
+    are damaged) gives one row with NULL member and status ``no_member``. Text is decoded as UTF-8, an invalid byte becoming U+FFFD.
     """
     listing = files.select("path", "content", F.unix_micros("modification_time").alias("mtime_us"))
     members = listing.mapInPandas(_read_members(member_glob), _MEMBER_SCHEMA)
