@@ -1,8 +1,8 @@
 """Gaps-and-islands run labelling, the core of wave detection.
 
 A *run* is a maximal stretch of consecutive rows of one station whose candidate flag is
-true. Runs are found the way the original batch job found them, with two window
-functions over the date-ordered rows of each station:
+true. Runs are found with two window functions over the date-ordered rows of each
+station:
 
 * ``prev_candidate = lag(candidate, 1, false)``: the default applies to a station's first
   row only; a NULL predecessor stays NULL;

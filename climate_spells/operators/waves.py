@@ -173,12 +173,12 @@ def find_waves(series: DataFrame, rule: WaveRule, keys: list[str] | None = None)
 
 
 def find_heat_waves(series: DataFrame, rule: WaveRule = HEAT_WAVE) -> DataFrame:
-    """Heat waves in the original result layout (plus ``station``)."""
+    """Heat waves in the published heat-table layout (with ``station``)."""
     return find_waves(series, rule).withColumnRenamed("severe_days", "tropical_days").select(*HEAT_COLUMNS)
 
 
 def find_cold_waves(series: DataFrame, rule: WaveRule = COLD_WAVE) -> DataFrame:
-    """Cold waves in the original result layout (plus ``station``)."""
+    """Cold waves in the published cold-table layout (with ``station``)."""
     return find_waves(series, rule).withColumnRenamed("severe_days", "high_frost_days").select(*COLD_COLUMNS)
 
 

@@ -308,7 +308,7 @@ def list_cold_waves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wave_records_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every heat wave as one JSON record with the original field labels, written as JSON lines."""
+    """Every heat wave as one JSON record with the published field labels, written as JSON lines."""
     target = new_run_dir(spark, "wave_records_json") + "/records"
     publish.export_json_records(heat_waves(spark, data_dir), schemas.HEAT_WAVE_LABELS, target)
     return spark.read.schema("record string").text(target).withColumnRenamed("value", "record")

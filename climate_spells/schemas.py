@@ -104,8 +104,8 @@ RAW_OBSERVATIONS = T.StructType(
     ]
 )
 
-# Column labels of the original heat-wave and cold-wave result files, for exports that
-# must keep those names.
+# Column labels of the published heat-wave and cold-wave result files, for exports whose
+# consumers expect those names.
 HEAT_WAVE_LABELS = {
     "station": "station",
     "block": "block",

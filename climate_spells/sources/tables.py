@@ -179,7 +179,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
 def to_json_records(df: DataFrame, labels: dict[str, str] | None = None) -> DataFrame:
     """One JSON object per row, as a ``record`` string column.
 
-    ``labels`` renames columns in the records (e.g. to the original result labels);
+    ``labels`` renames columns in the records (e.g. to the published result labels);
     dates are ISO ``yyyy-MM-dd`` strings and NULL values are written as JSON null.
     """
     labels = labels or {}
