@@ -191,7 +191,7 @@ def enrich_with_registry(heat: DataFrame, stations: DataFrame) -> DataFrame:
     all four NULL when the station has no registry row."""
     registry = stations.select(
         F.col("stn").alias("station"),
-        F.regexp_replace("name", r"^\s+|\s+$", "").alias("name"),
+        F.regexp_replace("name", r"(?U)^\s+|\s+$", "").alias("name"),
         "province",
         "lat",
         "lon",

@@ -167,7 +167,7 @@ def export_members(files: DataFrame, member_glob: str = DEFAULT_MEMBER_GLOB) ->
 
 def _strip(c: Column) -> Column:
     """Remove leading and trailing white space (not just blanks)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
 def _numbered_lines(members: DataFrame, *carry: str) -> DataFrame:
@@ -211,7 +211,7 @@ def _data_lines(members: DataFrame, *carry: str) -> DataFrame:
     """Non-blank lines after the header, one row each."""
     return (
         _numbered_lines(members.where(F.col("header_no").isNotNull()), "header_no", *carry)
-        .where((F.col("line_no") > F.col("header_no")) & F.col("line").rlike(r"\S"))
+        .where((F.col("line_no") > F.col("header_no")) & F.col("line").rlike(r"(?U)\S"))
     )
 
 
