@@ -106,9 +106,23 @@ def apply_wave_batch(spark: SparkSession, rows: DataFrame, target: str, batch_id
     _log_batch(spark, log_path, batch_id)
 
 
+def _applying(apply, spark: SparkSession, target: str):
+    """The ``foreachBatch`` function: the micro-batch is read several times (touched
+    buckets, merge, stations), so it is cached for the batch and released after it."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            apply(spark, batch, target, batch_id)
+        finally:
+            batch.unpersist()
+
+    return run
+
+
 def _run(stream: DataFrame, apply, spark: SparkSession, target: str, checkpoint: str) -> StreamingQuery:
     return (
-        stream.writeStream.foreachBatch(lambda batch, batch_id: apply(spark, batch, target, batch_id))
+        stream.writeStream.foreachBatch(_applying(apply, spark, target))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
