@@ -111,9 +111,9 @@ def approx_temperature_quantiles(series: DataFrame, quantiles: tuple[float, ...]
         F.count("max_temp_c").alias("n_max"),
         F.count("min_temp_c").alias("n_min"),
     ).where((F.col("n_max") > 0) | (F.col("n_min") > 0))
-    rows = F.arrays_zip(qs.alias("q"), F.col("max_qs").alias("max_q"), F.col("min_qs").alias("min_q"))
-    return per_station.select("station", F.explode(rows).alias("r")).select(
-        "station", F.col("r.q").alias("q"), F.col("r.max_q").alias("max_q"), F.col("r.min_q").alias("min_q")
+    # A column without values has no array of percentiles, so each array is read by place.
+    return per_station.select("station", "max_qs", "min_qs", F.posexplode(qs).alias("at", "q")).select(
+        "station", "q", F.get("max_qs", F.col("at")).alias("max_q"), F.get("min_qs", F.col("at")).alias("min_q")
     )
 
 

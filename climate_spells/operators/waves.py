@@ -19,17 +19,20 @@ then unpivoted and grouped, reusing the station partitioning.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from climate_spells.functions.temperature import RULE_OPERATORS, compare
 from climate_spells.operators.runs import add_blocks, add_calendar_runs, label_runs, summarize_runs
+from climate_spells.plans.workspace import materialize
 
 TEMPERATURE_COLUMNS = ("max_temp_c", "min_temp_c")
 
-# The most rules one detection pass accepts; each rule adds two window columns.
-MAX_RULES = 256
+# Rules evaluated in one detection pass; each adds two window columns. More rules take
+# more passes over the stored series.
+RULES_PER_PASS = 32
 
 
 @dataclass(frozen=True)
@@ -105,8 +108,6 @@ def find_waves_by_rule(
     keys = keys or ["station"]
     if not rules:
         raise ValueError("no wave rules given")
-    if len(rules) > MAX_RULES:
-        raise ValueError(f"{len(rules)} rules exceed the limit of {MAX_RULES} per pass")
     items = list(rules.items())
     flagged = series.select(
         *keys,
@@ -120,27 +121,21 @@ def find_waves_by_rule(
     calendar_rules = {f"c{i}": f"b{i}" for i, (lab, _) in enumerate(items) if lab in calendar}
     labelled = add_blocks(flagged, row_rules, keys) if row_rules else flagged
     labelled = add_calendar_runs(labelled, calendar_rules, keys) if calendar_rules else labelled
-    per_rule = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(lab).alias("label"),
-                    F.col(f"c{i}").alias("candidate"),
-                    F.col(f"b{i}").alias("block"),
-                    F.col(f"s{i}").alias("severe"),
-                )
-                for i, (lab, _) in enumerate(items)
-            ]
-        )
-    ).alias("r")
-    # Keep only candidate rows before unpivoting further columns: a day is usually a
-    # candidate of at most one rule, so the exploded stream stays close to the input size.
-    any_candidate = F.lit(False)
-    for i in range(len(items)):
-        any_candidate = any_candidate | F.coalesce(F.col(f"c{i}"), F.lit(False))
+    marks = F.array(
+        *[
+            F.struct(
+                F.lit(lab).alias("label"),
+                F.col(f"c{i}").alias("candidate"),
+                F.col(f"b{i}").alias("block"),
+                F.col(f"s{i}").alias("severe"),
+            )
+            for i, (lab, _) in enumerate(items)
+        ]
+    )
+    # A day gives one row for each rule that it is a candidate of, and none for the others.
+    per_rule = F.explode(F.filter(marks, lambda m: m["candidate"])).alias("r")
     exploded = (
-        labelled.where(any_candidate)
-        .select(*keys, "date", "max_temp_c", "min_temp_c", per_rule)
+        labelled.select(*keys, "date", "max_temp_c", "min_temp_c", per_rule)
         .select(
             *keys,
             "date",
@@ -254,15 +249,11 @@ def mark_wave_days(series: DataFrame, rules: dict[str, WaveRule]) -> DataFrame:
 def rules_from_table(rules: DataFrame) -> dict[int, WaveRule]:
     """Read a wave-rule table into rule objects, keyed by ``rule_id``.
 
-    The rule table is configuration of a fixed, small size; at most ``MAX_RULES + 1``
-    rows are brought to the driver (more is an error), and the rules become column
-    expressions of one detection pass rather than a join against the series.
+    Rules are configuration: they become column expressions of detection passes rather
+    than a join against the series.
     """
-    rows = rules.orderBy("rule_id").limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"wave rule table has more than {MAX_RULES} rows")
     out: dict[int, WaveRule] = {}
-    for row in rows:
+    for row in rules.orderBy("rule_id").collect():
         out[int(row["rule_id"])] = WaveRule(
             name=row["name"],
             day_column=row["day_column"],
@@ -277,26 +268,35 @@ def rules_from_table(rules: DataFrame) -> dict[int, WaveRule]:
     return out
 
 
-def rule_wave_days(series: DataFrame, rules: DataFrame) -> DataFrame:
-    """One row per (rule_id, station, date) of a series day inside a wave of that rule,
-    with the wave's ``from_date``: every rule of the table marked in one window pass."""
-    by_id = rules_from_table(rules)
-    marked = mark_wave_days(
-        series.select("station", "date", "max_temp_c", "min_temp_c"), {f"rule{rid}": r for rid, r in by_id.items()}
-    )
-    per_rule = F.explode(
-        F.array(*[F.struct(F.lit(rid).cast("bigint").alias("rule_id"), F.col(f"rule{rid}_from").alias("from_date")) for rid in by_id])
-    ).alias("m")
-    return (
-        marked.select("station", "date", per_rule)
-        .where(F.col("m.from_date").isNotNull())
-        .select(F.col("m.rule_id").alias("rule_id"), "station", "date", F.col("m.from_date").alias("from_date"))
-    )
+def _stored(series: DataFrame) -> DataFrame:
+    """The series as a table of its own, for plans that read it more than once."""
+    return materialize(series.sparkSession, series.select("station", "date", "max_temp_c", "min_temp_c"), "rules")
 
 
 def waves_for_rules(series: DataFrame, rules: DataFrame) -> DataFrame:
-    """Waves of every rule in a rule table, one row per (rule_id, station, from_date)."""
-    by_id = rules_from_table(rules)
-    return find_waves_by_rule(series, by_id, label="rule_id").withColumn(
-        "rule_id", F.col("rule_id").cast("bigint")
+    """Waves of every rule in a rule table, one row per (rule_id, station, from_date).
+
+    Any number of rules: ``RULES_PER_PASS`` at a time share a pass over the series, which
+    is stored first if there are several passes. An empty rule table gives no rows.
+    """
+    items = list(rules_from_table(rules).items())
+    groups = [dict(items[i : i + RULES_PER_PASS]) for i in range(0, len(items), RULES_PER_PASS)]
+    if not groups:
+        return find_waves_by_rule(series, {0: HEAT_WAVE}, label="rule_id").withColumn("rule_id", F.lit(0).cast("bigint")).limit(0)
+    series = _stored(series) if len(groups) > 1 else series
+    found = [find_waves_by_rule(series, group, label="rule_id") for group in groups]
+    return reduce(DataFrame.unionByName, found).withColumn("rule_id", F.col("rule_id").cast("bigint"))
+
+
+def rule_wave_days(series: DataFrame, rules: DataFrame) -> DataFrame:
+    """One row per (rule_id, station, date) of a series day inside a wave of that rule,
+    with the wave's ``from_date``.
+
+    The waves, few rows, are found first and expanded into their own days, which meet the
+    series on (station, date); the series is never expanded by rule.
+    """
+    series = _stored(series)
+    days = waves_for_rules(series, rules).select(
+        "rule_id", "station", "from_date", F.explode(F.sequence("from_date", "to_date")).alias("date")
     )
+    return days.join(series.select("station", "date"), ["station", "date"]).select("rule_id", "station", "date", "from_date")

@@ -38,7 +38,7 @@ from climate_spells.operators.waves import (
 from climate_spells.plans import publish, refresh
 from climate_spells.plans.workspace import materialize, new_run_dir
 from climate_spells.sources import exports
-from climate_spells.sources.tables import load, read_table, write_table
+from climate_spells.sources.tables import current_path, load, read_table, write_table
 
 # Load times used by the as-of jobs (UTC).
 AS_OF = _dt.datetime(2026, 7, 1, tzinfo=_dt.timezone.utc)
@@ -311,7 +311,34 @@ def wave_records_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every heat wave as one JSON record with the published field labels, written as JSON lines."""
     target = new_run_dir(spark, "wave_records_json") + "/records"
     publish.export_json_records(heat_waves(spark, data_dir), schemas.HEAT_WAVE_LABELS, target)
-    return spark.read.schema("record string").text(target).withColumnRenamed("value", "record")
+    return _records(spark, target)
+
+
+def _records(spark: SparkSession, target: str) -> DataFrame:
+    return spark.read.text(current_path(spark, target)).withColumnRenamed("value", "record")
+
+
+def cold_wave_records_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cold wave as one JSON record with the published field labels, written as JSON lines."""
+    target = new_run_dir(spark, "cold_wave_records_json") + "/records"
+    publish.export_json_records(cold_waves(spark, data_dir), schemas.COLD_WAVE_LABELS, target)
+    return _records(spark, target)
+
+
+def rule_wave_records_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The waves of every rule of the rule table as JSON records with the rule's name."""
+    target = new_run_dir(spark, "rule_wave_records_json") + "/records"
+    names = load(spark, data_dir, "wave_rules").select("rule_id", F.col("name").alias("rule"))
+    named = waves_for_rules(spark, data_dir).join(names, "rule_id").select(*schemas.RULE_WAVE_LABELS)
+    publish.export_json_records(named, schemas.RULE_WAVE_LABELS, target)
+    return _records(spark, target)
+
+
+def publish_labelled_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both wave kinds as headered CSV tables under the published labels, read back."""
+    run = new_run_dir(spark, "publish_labelled_csv")
+    series = materialize(spark, _series(spark, data_dir), "publish_labelled_csv")
+    return publish.publish_labelled_csv(spark, series, f"{run}/heat_waves_csv", f"{run}/cold_waves_csv")
 
 
 def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -373,6 +400,17 @@ def ingest_station_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, f"{run}/raw", schemas.RAW_OBSERVATIONS)
 
 
+def ingest_all_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data lines of every valid export file with every source column, written as a raw
+    table and read back; failing files are written to a quarantine table."""
+    run = new_run_dir(spark, "ingest_all_columns")
+    files = _files(spark, data_dir)
+    write_table(exports.validate_export_files(files).where("status != 'ok'"), f"{run}/quarantine")
+    rows = exports.ingest_all_columns(files)
+    write_table(rows, f"{run}/raw")
+    return read_table(spark, f"{run}/raw", rows.schema)
+
+
 # --- landing, merging and the daily refresh -------------------------------------------
 
 
@@ -387,9 +425,10 @@ def land_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_deliveries_into_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored series after merging every delivery, one load year at a time."""
+    """The stored series after merging every delivery."""
     run = new_run_dir(spark, "merge_deliveries_into_series")
-    return refresh.merge_in_batches(spark, _raw(spark, data_dir), f"{run}/series", f"{run}/merged", "year")
+    refresh.merge_deliveries(spark, _raw(spark, data_dir), f"{run}/series", f"{run}/merged")
+    return refresh.series_table(spark, f"{run}/series")
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from climate_spells import schemas
 from climate_spells.operators.waves import find_cold_waves, find_heat_waves
@@ -55,8 +56,8 @@ def publish_waves(
 
     Returns the combined table read back from what was written.
     """
-    if series_path in (heat_path, cold_path):
-        raise ValueError("a result table may not replace the series it is computed from")
+    if len({series_path.rstrip("/"), heat_path.rstrip("/"), cold_path.rstrip("/")}) < 3:
+        raise ValueError("the series and the two result tables need paths of their own")
     return publish_series(spark, read_table(spark, series_path, schemas.DAILY_SERIES), heat_path, cold_path, fmt)
 
 
@@ -70,6 +71,23 @@ def publish_series(spark: SparkSession, series: DataFrame, heat_path: str, cold_
     )
 
 
+def publish_labelled_csv(spark: SparkSession, series: DataFrame, heat_path: str, cold_path: str) -> DataFrame:
+    """Publish both wave kinds as headered CSV under the published labels; the combined
+    table read back from the files, with the labels of each row's own table as ``header``."""
+    found = []
+    for waves, labels, path in (
+        (find_heat_waves(series), schemas.HEAT_WAVE_LABELS, heat_path),
+        (find_cold_waves(series), schemas.COLD_WAVE_LABELS, cold_path),
+    ):
+        write_table(waves.withColumnsRenamed(labels), path, fmt="csv")
+        labelled = T.StructType([T.StructField(labels[f.name], f.dataType) for f in waves.schema.fields])
+        found.append(read_table(spark, path, labelled, fmt="csv").withColumnsRenamed({v: k for k, v in labels.items()}))
+    header = F.when(F.col("kind") == "heat", F.array(*map(F.lit, schemas.HEAT_WAVE_LABELS.values())))
+    return combine_published(*found).withColumn(
+        "header", header.otherwise(F.array(*map(F.lit, schemas.COLD_WAVE_LABELS.values())))
+    )
+
+
 def list_waves(spark: SparkSession, path: str, kind: str, fmt: str = "parquet", limit: int = LISTING_LIMIT) -> DataFrame:
     """A published wave table as a listing ordered by station, then from_date."""
     schema = schemas.HEAT_WAVES if kind == "heat" else schemas.COLD_WAVES
@@ -86,5 +104,5 @@ def export_json_records(df: DataFrame, labels: dict[str, str], target: str | Non
     """Records with the given labels; written as JSON lines when ``target`` is given."""
     records = to_json_records(df, labels)
     if target is not None:
-        records.write.mode("overwrite").text(target)
+        write_table(records, target, fmt="text")
     return records

@@ -6,12 +6,16 @@ Storage layout under a target folder (all Parquet, all written by Spark jobs):
   form. A batch becomes visible only when its Spark job commits (task output is
   staged until then), so a stopped run leaves no partial batch behind.
 * ``quarantine/batch=<id>/`` -- validation rows of the export files that failed.
-* ``series/bucket=<b>/`` -- the merged daily series, bucketed by a hash of the station,
-  with the delivery rank columns kept so later merges can rank stored rows against new
-  ones. A merge rewrites only the buckets of the stations it touches.
-* ``merged/`` -- the log of merged deliveries (source file, merge batch).
-* ``landed_files/`` -- the manifest of landed export files (path, landing part).
-* ``merged_batches/`` -- the landing parts a full refresh has merged into the series.
+* ``series/buckets=<n>/version=<v>/bucket=<b>/`` -- the merged daily series, bucketed by a
+  hash of the station, with the delivery rank columns kept so later merges can rank stored
+  rows against new ones. A merge writes only the buckets of the stations it touches, as a
+  new version that readers see once it is complete.
+* ``landed_files/`` -- the manifest of landed export files, and of the landing table's data
+  files that it was read from.
+* ``merged_files/`` -- the landing table's data files that are merged into the series.
+
+Both logs name data files, not tables, so rows that others add to a given landing table are
+picked up by the next refresh.
 
 Merging is idempotent and order-free: a stored row is replaced only by a row ranked
 higher by (loaded_at, source_file, line_no), so re-applying a delivery after a stop, or
@@ -29,16 +33,18 @@ from pyspark.sql import types as T
 from climate_spells import schemas
 from climate_spells.operators.observations import DELIVERY_RANK, clean_with_lineage, latest_of
 from climate_spells.plans.publish import publish_series
+from climate_spells.plans.workspace import materialize
 from climate_spells.sources import exports
 from climate_spells.sources.tables import (
     BUCKET,
-    DEFAULT_BUCKETS,
+    bucket_count,
     read_bucketed,
     read_table,
     replace_buckets,
     station_bucket,
     subfolders,
     table_exists,
+    table_versions,
     write_table,
 )
 
@@ -50,8 +56,14 @@ MERGE_LOG = "source_file string, batch string"
 
 
 def _landed_files(landing: DataFrame) -> DataFrame:
-    """Export paths that already have rows in the landing table (path, or path!member)."""
-    return landing.select(F.substring_index("source_file", "!", 1).alias("path")).distinct()
+    """Export paths that already have rows in the landing table.
+
+    A source file is a path, or path!member. Either may hold a ``!`` of its own, so every
+    start that ends before one counts, and the whole.
+    """
+    parts = F.split("source_file", "!")
+    starts = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "!"))
+    return landing.select("source_file").distinct().select(F.explode(starts).alias("path")).distinct()
 
 
 def landing_rows(members: DataFrame) -> DataFrame:
@@ -82,33 +94,36 @@ def new_landing_rows(files: DataFrame, landing: DataFrame) -> DataFrame:
 LANDED_FILES = "path string, part string"
 
 
-def _landing_parts(spark: SparkSession, landing_paths: list[str], target: str) -> list[tuple[str, str]]:
-    own = f"{target}/landing"
-    parts = [(f"table:{p}", p) for p in landing_paths if p.rstrip("/") != own]
-    parts += [(f"landing:{b}", f"{own}/{b}") for b in subfolders(spark, own, "batch=")]
-    return parts
+def data_files(spark: SparkSession, landing_paths: list[str], target: str) -> list[str]:
+    """The data files of the landing table: of the given tables and of the landed batches."""
+    paths = {p.rstrip("/") for p in [*landing_paths, f"{target}/landing"]}
+    found: set[str] = set()
+    for path in paths:
+        if table_exists(spark, path):
+            found.update(spark.read.schema(schemas.LANDING).parquet(path).inputFiles())
+    return sorted(found)
+
+
+def _logged(spark: SparkSession, log_path: str, column: str) -> set[str]:
+    if not table_exists(spark, log_path):
+        return set()
+    return {r[0] for r in spark.read.parquet(log_path).where(f"{column} is not null").select(column).distinct().collect()}
 
 
 def landed_files(spark: SparkSession, landing_paths: list[str], target: str) -> DataFrame:
     """Paths of the export files that have rows in the landing table.
 
-    The paths are kept in a manifest, ``<target>/landed_files``, with one row per landed
-    file. Each landing part (a given table, or one landing batch) is scanned once, the
-    first time it is seen, including a batch a stopped run wrote but did not record. So a
-    daily run reads the manifest and its own new batch, never the whole landing history.
+    The paths are kept in a manifest, ``<target>/landed_files``. Each data file of the
+    landing table is scanned once, the first time it is seen, so a daily run reads the
+    manifest and what is new, never the whole landing history.
     """
     manifest = f"{target}/landed_files"
-    recorded: set[str] = set()
-    if table_exists(spark, manifest):
-        seen = spark.read.schema(LANDED_FILES).parquet(manifest).select("part").distinct()
-        recorded = {r["part"] for r in seen.collect()}
-    for name, path in _landing_parts(spark, landing_paths, target):
-        if name in recorded or not table_exists(spark, path):
-            continue
-        keys = _landed_files(read_landing(spark, [path])).withColumn("part", F.lit(name))
-        # A marker row records the part even when it holds no rows.
-        marker = spark.createDataFrame([(None, name)], LANDED_FILES)
-        write_table(keys.unionByName(marker), manifest, mode="append")
+    recorded = _logged(spark, manifest, "part")
+    new = [f for f in data_files(spark, landing_paths, target) if f not in recorded]
+    if new:
+        keys = _landed_files(read_landing(spark, new)).withColumn("part", F.lit(None).cast("string"))
+        parts = spark.createDataFrame([(None, f) for f in new], LANDED_FILES)
+        write_table(keys.unionByName(parts), manifest, mode="append")
     if not table_exists(spark, manifest):
         return spark.createDataFrame([], "path string")
     return spark.read.schema(LANDED_FILES).parquet(manifest).where(F.col("path").isNotNull()).select("path").distinct()
@@ -117,81 +132,78 @@ def landed_files(spark: SparkSession, landing_paths: list[str], target: str) ->
 def land_export_files(
     spark: SparkSession, files: DataFrame, landing_paths: list[str], target: str, batch_id: str | None = None
 ) -> DataFrame:
-    """Append newly dropped export files to the landing table; return the appended rows.
+    """Append newly dropped export files to the landing table; return the batch's rows.
 
-    ``landing_paths`` are the tables that make up the landing table so far (for example
-    the table the files land next to, and ``<target>/landing``). Failing files are
-    written to ``<target>/quarantine/batch=<id>``; a second run over the same files
-    appends nothing.
+    ``landing_paths`` are the tables that make up the landing table so far, besides
+    ``<target>/landing``. Failing files are written to ``<target>/quarantine`` once, and
+    are not opened again unless their file time changes; a second run over the same files
+    appends nothing. Each new file is opened once.
     """
     batch_id = batch_id or uuid.uuid4().hex
     fresh = files.join(landed_files(spark, landing_paths, target), "path", "left_anti")
-    report = exports.validate_export_files(fresh)
-    write_table(report.where(F.col("status") != "ok"), f"{target}/quarantine/batch={batch_id}")
+    quarantine = f"{target}/quarantine"
+    if table_exists(spark, quarantine):
+        known = spark.read.parquet(quarantine).select("path", "modification_time")
+        fresh = fresh.join(known, ["path", "modification_time"], "left_anti")
+    members = materialize(spark, exports.export_members(fresh), "landing")
+    times = members.select("path", "modification_time").distinct()
+    failed = exports.file_report(members).where(F.col("status") != "ok").join(times, "path")
+    write_table(failed, f"{quarantine}/batch={batch_id}", mode="append")
     batch_path = f"{target}/landing/batch={batch_id}"
-    write_table(landing_rows(exports.export_members(fresh)), batch_path, mode="append")
+    write_table(landing_rows(members), batch_path, mode="append")
     return read_table(spark, batch_path, schemas.LANDING)
 
 
 def read_landing(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The landing table made of the given folders (missing folders are skipped)."""
-    frames = [
-        spark.read.schema(schemas.LANDING).parquet(p).select(*schemas.LANDING.fieldNames())
-        for p in paths
-        if table_exists(spark, p)
-    ]
-    if not frames:
-        return spark.createDataFrame([], schemas.LANDING)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    """The landing rows in the given folders or data files (missing ones are skipped)."""
+    present = [p for p in paths if table_exists(spark, p)]
+    files = [f for p in present for f in spark.read.schema(schemas.LANDING).parquet(p).inputFiles()] if len(present) > 1 else present
+    return spark.read.schema(schemas.LANDING).parquet(*files) if files else spark.createDataFrame([], schemas.LANDING)
 
 
 # --- merging deliveries into the stored series ---------------------------------------
 
 
-def touched_buckets(clean_rows: DataFrame, buckets: int = DEFAULT_BUCKETS) -> list[int]:
-    """Buckets of the stations of some clean rows (at most ``buckets`` values)."""
-    b = station_bucket(F.col("station"), buckets)
-    return sorted(r[0] for r in clean_rows.select(b.alias("b")).distinct().collect())
-
-
-def merge_rows(spark: SparkSession, rows: DataFrame, series_path: str, buckets: int = DEFAULT_BUCKETS) -> list[int]:
+def merge_rows(spark: SparkSession, rows: DataFrame, series_path: str, buckets: int | None = None) -> list[int]:
     """Merge landed rows into the stored series; return the buckets replaced.
 
-    Only the buckets of the rows' stations are read (partition pruning) and rewritten, so
+    Only the buckets of the rows' stations are read (partition pruning) and written, so
     a merge costs what it touches, not the size of the series. Per (station, date) the
-    highest ranked of the stored row and the incoming clean rows is kept.
+    highest ranked of the stored row and the incoming clean rows is kept. ``buckets`` sets
+    the bucket count of a new series; a stored series keeps its own.
     """
     incoming = clean_with_lineage(rows).select("station", "date", "max_temp_c", "min_temp_c", *DELIVERY_RANK)
-    touched = touched_buckets(incoming, buckets)
-    if not touched:
-        return []
-    stored = read_bucketed(spark, series_path, STORED_SERIES, touched).select(
-        "station", "date", "max_temp_c", "min_temp_c", *DELIVERY_RANK
-    )
-    merged = latest_of(
-        stored.unionByName(incoming), ["station", "date"], ["max_temp_c", "min_temp_c", "source_file", "line_no"]
-    ).select(*STORED_SERIES.fieldNames())
-    staging = f"{series_path.rstrip('/')}_staging/{uuid.uuid4().hex}"
-    replace_buckets(spark, merged.withColumn(BUCKET, station_bucket("station", buckets)), series_path, staging)
-    return touched
-
-
-def merge_deliveries(spark: SparkSession, deliveries: DataFrame, series_path: str, log_path: str) -> None:
-    """Merge one batch of deliveries (whole source files) into the stored series.
-
-    Deliveries already in the merge log are skipped; the log records a batch only after
-    its buckets are replaced. A merge re-applied after a stop changes nothing, because a
+    count = bucket_count(spark, series_path, buckets)
+    bucket = station_bucket("station", count)
+    merged = incoming
+    if table_exists(spark, series_path):
+        touched = [r[0] for r in incoming.select(bucket).distinct().collect()]  # at most ``count``
+        if not touched:
+            return []
+        stored = read_bucketed(spark, series_path, STORED_SERIES, touched)
+        merged = incoming.unionByName(stored.select(*incoming.columns))
+    values = ["max_temp_c", "min_temp_c", "source_file", "line_no"]
+    merged = latest_of(merged, ["station", "date"], values).select(*STORED_SERIES.fieldNames())
+    replace_buckets(merged.withColumn(BUCKET, bucket), series_path, count)
+    root = f"{series_path}/buckets={count}"
+    written = f"{root}/version={table_versions(spark, root)[-1]}"
+    return sorted(int(name.split("=")[1]) for name in subfolders(spark, written, f"{BUCKET}="))
+
+
+def merge_deliveries(
+    spark: SparkSession, deliveries: DataFrame, series_path: str, log_path: str, buckets: int | None = None
+) -> None:
+    """Merge deliveries (whole source files), however many, into the stored series.
+
+    Deliveries already in the merge log are skipped; the log records them only after
+    their buckets are replaced. A merge re-applied after a stop changes nothing, because a
     stored row is replaced only by a higher ranked one.
     """
     if table_exists(spark, log_path):
         merged = spark.read.schema(MERGE_LOG).parquet(log_path).select("source_file")
         deliveries = deliveries.join(merged, "source_file", "left_anti")
-    batch = uuid.uuid4().hex
-    merge_rows(spark, deliveries, series_path)
-    log = deliveries.select("source_file").distinct().withColumn("batch", F.lit(batch))
+    merge_rows(spark, deliveries, series_path, buckets)
+    log = deliveries.select("source_file").distinct().withColumn("batch", F.lit(uuid.uuid4().hex))
     write_table(log, log_path, mode="append")
 
 
@@ -200,72 +212,44 @@ def series_table(spark: SparkSession, series_path: str) -> DataFrame:
     return read_bucketed(spark, series_path, STORED_SERIES).select(*schemas.DAILY_SERIES.fieldNames())
 
 
-def merge_in_batches(
-    spark: SparkSession, raw: DataFrame, series_path: str, log_path: str, period: str = "year"
-) -> DataFrame:
-    """Merge landed rows into the stored series one load period at a time, oldest first.
-
-    ``period`` is a ``date_trunc`` unit of ``loaded_at``. Deliveries are whole source
-    files; a file belongs to the period of its earliest load time.
-    """
-    file_period = raw.groupBy("source_file").agg(F.date_trunc(period, F.min("loaded_at")).alias("period"))
-    periods = [r["period"] for r in file_period.select("period").distinct().orderBy("period").collect()]
-    keyed = raw.join(file_period, "source_file")
-    for p in periods:
-        merge_deliveries(spark, keyed.where(F.col("period") == F.lit(p)).drop("period"), series_path, log_path)
-    return series_table(spark, series_path)
-
-
 # --- the daily refresh ----------------------------------------------------------------
 
 
-MERGED_BATCHES = "batch string"
-
-
-def merge_pending_batches(spark: SparkSession, landing_paths: list[str], target: str) -> None:
-    """Merge every landing part not merged yet into ``<target>/series``.
+def merge_new_files(spark: SparkSession, landing_paths: list[str], target: str, buckets: int | None = None) -> None:
+    """Merge the landing table's data files that are not merged yet into ``<target>/series``.
 
-    The parts are the given landing tables (merged once, on the first run) and each
-    ``<target>/landing/batch=<id>`` folder. A part is logged in ``<target>/merged_batches``
-    after its merge; merges are idempotent, so a part re-merged after a stop between the
-    merge and the log changes nothing.
+    Files are logged in ``<target>/merged_files`` after the merge; merges are idempotent, so
+    files merged again after a stop between the merge and the log change nothing.
     """
-    log_path = f"{target}/merged_batches"
-    done = set()
-    if table_exists(spark, log_path):
-        done = {r["batch"] for r in spark.read.schema(MERGED_BATCHES).parquet(log_path).collect()}
-    parts = [(f"table:{p}", p) for p in landing_paths]
-    parts += [(f"landing:{b}", f"{target}/landing/{b}") for b in subfolders(spark, f"{target}/landing", "batch=")]
-    pending = [(name, path) for name, path in parts if name not in done and table_exists(spark, path)]
+    log_path = f"{target}/merged_files"
+    done = _logged(spark, log_path, "file")
+    pending = [f for f in data_files(spark, landing_paths, target) if f not in done]
     if not pending:
         return
-    # All pending parts in one merge: the merge is order-free, so this equals merging
-    # them one by one, with one pass over the touched buckets instead of one per part.
-    merge_rows(spark, read_landing(spark, [path for _, path in pending]), f"{target}/series")
-    names = spark.createDataFrame([(name,) for name, _ in pending], MERGED_BATCHES)
-    write_table(names, log_path, mode="append")
+    merge_rows(spark, read_landing(spark, pending), f"{target}/series", buckets)
+    write_table(spark.createDataFrame([(f,) for f in pending], "file string"), log_path, mode="append")
 
 
-def full_refresh(spark: SparkSession, files: DataFrame, landing_paths: list[str], target: str) -> DataFrame:
+def full_refresh(
+    spark: SparkSession, files: DataFrame, landing_paths: list[str], target: str, buckets: int | None = None
+) -> DataFrame:
     """Land new export files, merge them into the series, publish both wave tables.
 
     Steps, each a committed Spark write under ``target``:
 
     1. validate the export files and quarantine the failing ones; land the new valid
        ones as a new landing batch (files landed before are skipped);
-    2. merge every landing part not merged yet into the bucketed daily series
-       (``series``): the given landing tables on the first run, then only the new
-       batches, so a daily run reads the day's deliveries and the buckets they touch,
-       not the whole landing history;
+    2. merge every data file of the landing table not merged yet into the bucketed daily
+       series (``series``), so a daily run reads the day's deliveries and the buckets they
+       touch, not the whole landing history;
     3. detect heat and cold waves from the series and replace the two result tables
        (``heat_waves``, ``cold_waves``).
 
     Rerunning with no new files lands and merges nothing and writes the same tables; a
     stopped run restarts from the top, merging whatever was landed but not merged.
     """
-    all_landing = [*landing_paths, f"{target}/landing"]
-    land_export_files(spark, files, all_landing, target)
-    merge_pending_batches(spark, landing_paths, target)
+    land_export_files(spark, files, landing_paths, target)
+    merge_new_files(spark, landing_paths, target, buckets)
     return publish_series(spark, series_table(spark, f"{target}/series"), f"{target}/heat_waves", f"{target}/cold_waves")
 
 
@@ -283,10 +267,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--exports", required=True, help="folder of dropped export files, or a listing table")
     parser.add_argument("--landing", action="append", default=[], help="existing landed-rows table(s)")
     parser.add_argument("--target", required=True, help="folder for landing batches, series and wave tables")
+    parser.add_argument("--buckets", type=int, help="buckets of a new series (one write task each)")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("climate_spells-refresh").getOrCreate()
     files = exports.read_export_files(spark, args.exports)
-    published = full_refresh(spark, files, args.landing, args.target)
+    published = full_refresh(spark, files, args.landing, args.target, args.buckets)
     counts = {r["kind"]: r["n"] for r in published.groupBy("kind").agg(F.count(F.lit(1)).alias("n")).collect()}
     print(f"published {counts.get('heat', 0)} heat waves and {counts.get('cold', 0)} cold waves to {args.target}")
 

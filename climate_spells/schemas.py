@@ -126,3 +126,17 @@ COLD_WAVE_LABELS = {
     "max_temp_c": "Max Temperature",
     "min_temp_c": "Min Temperature",
 }
+
+#: Labels of the waves of any rule, heat and cold alike.
+RULE_WAVE_LABELS = {
+    "rule_id": "rule_id",
+    "rule": "Rule",
+    "station": "station",
+    "block": "block",
+    "from_date": "From Date",
+    "to_date": "To Date incl",
+    "duration_days": "Duration in days",
+    "severe_days": "Severe Days",
+    "max_temp_c": "Max Temperature",
+    "min_temp_c": "Min Temperature",
+}

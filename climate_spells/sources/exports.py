@@ -18,7 +18,8 @@ Layout of the work:
 A file is one unsplittable value, so a single export is bounded by the 2 GiB limit of a
 binary cell; parallelism comes from the number of files. The reader receives files in
 Arrow batches capped by ``spark.sql.execution.arrow.maxBytesPerBatch`` (64 MB by
-default), so its memory does not grow with the number of files in a partition.
+default), unpacks one file at a time and streams its members, so its memory does not grow
+with the number of files.
 """
 
 from __future__ import annotations
@@ -56,10 +57,10 @@ _MEMBER_SCHEMA = T.StructType(
         T.StructField("is_archive", T.BooleanType()),
         T.StructField("lines", T.ArrayType(T.StringType())),
         T.StructField("header_no", T.LongType()),
-        T.StructField("columns", T.ArrayType(T.StringType())),
+        T.StructField("header", T.StringType()),
         T.StructField("data_lines", T.LongType()),
-        T.StructField("first_width", T.LongType()),
         T.StructField("status", T.StringType()),
+        T.StructField("file_status", T.StringType()),
     ]
 )
 
@@ -82,92 +83,88 @@ def read_export_files(spark, location: str, recursive: bool = True) -> DataFrame
     )
 
 
-def _read_members(member_glob: str, marker: str = HEADER_MARKER):
-    """Executor-side reader: archive members matching the glob, or the file itself, with
-    their line structure. The helpers are nested so the function ships to Python workers
-    by value, with no import of this package needed there."""
-    columns_out = [f.name for f in _MEMBER_SCHEMA.fields]
+def _read_members(member_glob: str, with_lines: bool):
+    """Executor-side reader: one file at a time, each member read line by line.
 
-    def split_lines(text: str) -> list[str]:
-        # Split on LF, drop a trailing CR; a final line end adds no line.
-        if text == "":
-            return []
-        parts = text.split("\n")
-        if text.endswith("\n"):
-            parts.pop()
-        return [p[:-1] if p.endswith("\r") else p for p in parts]
-
-    def member_structure(lines: list[str]):
-        # (header line number, header names, data-line count, first data line's field
-        # count, status) of one member.
-        header_no = next((i + 1 for i, line in enumerate(lines) if line.startswith(marker)), None)
-        if header_no is None:
-            return None, None, 0, None, "no_header"
-        names = [name.strip() for name in lines[header_no - 1].replace("# ", "").strip().split(",")]
-        data = [line for line in lines[header_no:] if line.strip()]
-        if not data:
-            return header_no, names, 0, None, "empty"
-        first_width = data[0].count(",") + 1
-        return header_no, names, len(data), first_width, "ok" if first_width == len(names) else "header_width"
+    The helpers are nested so the function ships to Python workers by value, with no
+    import of this package needed there."""
+    columns_out = [f.name for f in _MEMBER_SCHEMA.fields]
+    marker, order = HEADER_MARKER, STATUSES
+
+    def scan(stream) -> dict:
+        found = {"lines": [] if with_lines else None, "header_no": None, "header": None, "data_lines": 0, "status": "no_header"}
+        for number, line in enumerate(io.TextIOWrapper(stream, "utf-8", errors="replace", newline="\n"), 1):
+            line = line.removesuffix("\n").removesuffix("\r")
+            if with_lines:
+                found["lines"].append(line)
+            if found["header"] is None:
+                if line[: len(marker)] == marker:
+                    found |= {"header_no": number, "header": line, "status": "empty"}
+            elif line and not line.isspace():
+                found["data_lines"] += 1
+                if found["status"] == "empty":  # the first data line decides if the header fits
+                    found["status"] = "ok" if line.count(",") == found["header"].count(",") else "header_width"
+        return found
+
+    def members(path: str, content: bytes) -> Iterator[dict]:
+        unreadable = {"member": None, "lines": None, "header_no": None, "header": None, "data_lines": 0, "status": "no_member"}
+        if not path.lower().endswith(".zip"):
+            yield {"member": posixpath.basename(path), **scan(io.BytesIO(content))}
+            return
+        count = 0
+        try:
+            with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                for name in sorted(archive.namelist()):
+                    if name.endswith("/") or not fnmatch.fnmatchcase(posixpath.basename(name), member_glob):
+                        continue
+                    count += 1
+                    try:
+                        with archive.open(name) as stream:
+                            yield {"member": name, **scan(stream)}
+                    except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError):
+                        yield unreadable
+        except zipfile.BadZipFile:
+            pass
+        if not count:
+            yield unreadable
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
             for path, content, mtime in zip(batch["path"], batch["content"], batch["mtime_us"]):
-                texts = []
-                is_archive = path.lower().endswith(".zip")
-                if not is_archive:
-                    texts.append((posixpath.basename(path), bytes(content).decode("utf-8", errors="replace")))
-                else:
-                    try:
-                        archive = zipfile.ZipFile(io.BytesIO(content))
-                        names = sorted(archive.namelist())
-                    except zipfile.BadZipFile:
-                        archive, names = None, []
-                    for name in names:
-                        if not name.endswith("/") and fnmatch.fnmatchcase(posixpath.basename(name), member_glob):
-                            try:
-                                data = archive.read(name)
-                            except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError):
-                                # A damaged or unsupported member cannot be read: skip it.
-                                continue
-                            texts.append((name, data.decode("utf-8", errors="replace")))
-                    if not texts:
-                        texts.append((None, None))
-                for member, text in texts:
-                    if member is None:
-                        rows.append((path, None, mtime, is_archive, None, None, None, 0, None, "no_member"))
-                        continue
-                    lines = split_lines(text)
-                    rows.append((path, member, mtime, is_archive, lines, *member_structure(lines)))
-            frame = pd.DataFrame(rows, columns=columns_out)
-            for c in ("mtime_us", "header_no", "data_lines", "first_width"):
-                frame[c] = pd.array(frame[c].tolist(), dtype="Int64")
-            yield frame
+                found = list(members(path, content))
+                worst = min((m["status"] for m in found), key=order.index)
+                own = {"path": path, "mtime_us": mtime, "is_archive": path.lower().endswith(".zip"), "file_status": worst}
+                frame = pd.DataFrame([m | own for m in found], columns=columns_out)
+                for c in ("mtime_us", "header_no", "data_lines"):
+                    frame[c] = pd.array(frame[c].tolist(), dtype="Int64")
+                yield frame
 
     return read
 
 
-def export_members(files: DataFrame, member_glob: str = DEFAULT_MEMBER_GLOB) -> DataFrame:
+def _strip(c: Column) -> Column:
+    """Remove leading and trailing white space (not just blanks)."""
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+
+
+def export_members(files: DataFrame, member_glob: str = DEFAULT_MEMBER_GLOB, with_lines: bool = True) -> DataFrame:
     """One row per export member with its parsed structure:
 
-    ``path``, ``member``, ``modification_time``, ``is_archive``, ``lines`` (line texts),
-    ``header_no`` (line number of the header, NULL if none), ``columns`` (header names),
-    ``data_lines`` (non-blank lines after the header), ``first_width`` (field count of
-    the first data line) and ``status`` (one of ``STATUSES``).
+    ``path``, ``member``, ``modification_time``, ``is_archive``, ``lines`` (line texts,
+    left out unless ``with_lines``), ``header_no`` (line number of the header, NULL if
+    none), ``columns`` (header names), ``data_lines`` (non-blank lines after the header),
+    ``status`` (one of ``STATUSES``) and ``file_status``, the worst status in the file.
 
-    A plain file is one export whose member is its own base name. An archive with no
-    readable matching member (none matches, it cannot be opened, or the matching members
-    are damaged) gives one row with NULL member and status ``no_member``. Text is decoded as UTF-8, an invalid byte becoming U+FFFD.
+    A plain file is one export whose member is its own base name. A matching member that
+    is damaged, and an archive that cannot be opened or has no matching member, give a row
+    with NULL member and status ``no_member``. Text is decoded as UTF-8, an invalid byte
+    becoming U+FFFD.
     """
     listing = files.select("path", "content", F.unix_micros("modification_time").alias("mtime_us"))
-    members = listing.mapInPandas(_read_members(member_glob), _MEMBER_SCHEMA)
-    return members.withColumn("modification_time", F.timestamp_micros("mtime_us")).drop("mtime_us")
-
-
-def _strip(c: Column) -> Column:
-    """Remove leading and trailing white space (not just blanks)."""
-    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+    members = listing.mapInPandas(_read_members(member_glob, with_lines), _MEMBER_SCHEMA)
+    names = F.transform(F.split(_strip(F.replace("header", F.lit("# "), F.lit(""))), ","), _strip)
+    found = members.withColumn("modification_time", F.timestamp_micros("mtime_us")).withColumn("columns", names)
+    return found.drop("mtime_us", "header", *([] if with_lines else ["lines"]))
 
 
 def _numbered_lines(members: DataFrame, *carry: str) -> DataFrame:
@@ -197,7 +194,7 @@ def preamble_skip(files: DataFrame, member_glob: str = DEFAULT_MEMBER_GLOB) -> D
 
 def header_columns(files: DataFrame, member_glob: str = DEFAULT_MEMBER_GLOB) -> DataFrame:
     """One row per header name: path, member, position (from 1), name (case kept)."""
-    members = export_members(files, member_glob).where(F.col("columns").isNotNull())
+    members = export_members(files, member_glob, with_lines=False).where(F.col("columns").isNotNull())
     return members.select("path", "member", F.posexplode("columns").alias("pos", "name")).select(
         "path", "member", (F.col("pos") + 1).cast("int").alias("position"), "name"
     )
@@ -230,7 +227,11 @@ def validate_export_files(files: DataFrame, member_glob: str = DEFAULT_MEMBER_GL
 
     An archive with several matching members reports its worst member.
     """
-    members = export_members(files, member_glob)
+    return file_report(export_members(files, member_glob, with_lines=False))
+
+
+def file_report(members: DataFrame) -> DataFrame:
+    """The validation row of each file, from its members."""
     rank = F.array_position(F.array(*[F.lit(s) for s in STATUSES]), F.col("status"))
     small = members.select(
         "path",
@@ -256,11 +257,11 @@ def parse_integer(text: Column, type_name: str) -> Column:
 
 
 def ingest_members(members: DataFrame) -> DataFrame:
-    """Raw rows of members with status ``ok``, fields bound by each member's header.
+    """Raw rows of the files whose members are all ``ok``, fields bound by each member's header.
 
     Keeps ``modification_time`` and ``is_archive`` for landing.
     """
-    ok = members.where(F.col("status") == "ok")
+    ok = members.where(F.col("file_status") == "ok")
     rows = _data_lines(ok, "columns", "modification_time", "is_archive").select(
         "path", "member", "line_no", "columns", "modification_time", "is_archive", _fields(F.col("line")).alias("fields")
     )
@@ -285,6 +286,19 @@ def ingest_station_files(files: DataFrame, member_glob: str = DEFAULT_MEMBER_GLO
     return ingest_members(export_members(files, member_glob)).drop("modification_time", "is_archive")
 
 
+def ingest_all_columns(files: DataFrame, member_glob: str = DEFAULT_MEMBER_GLOB) -> DataFrame:
+    """Data lines of every valid export file with all source columns: path, member, line_no
+    and ``fields``, one (name, value) pair per header name in header order.
+
+    Unknown, empty and repeated names keep their own pair. A value is trimmed text, NULL if
+    the field is empty or the line too short; fields beyond the header are dropped.
+    """
+    ok = export_members(files, member_glob).where(F.col("file_status") == "ok")
+    rows = _data_lines(ok, "columns").withColumn("values", _fields(F.col("line")))
+    pair = lambda name, at: F.struct(name.alias("name"), F.get("values", at).alias("value"))
+    return rows.select("path", "member", "line_no", F.transform("columns", pair).alias("fields"))
+
+
 def ingest_with_quarantine(
     files: DataFrame, member_glob: str = DEFAULT_MEMBER_GLOB
 ) -> tuple[DataFrame, DataFrame]:

@@ -1,7 +1,10 @@
 """Reading and writing tables: input tables by name, result tables with declared schemas.
 
 * ``load`` reads a named input table (``<data_dir>/<name>.parquet``).
-* ``write_table`` replaces a table whole (Parquet, CSV with a header, or JSON lines).
+* ``write_table`` replaces a table whole (Parquet, CSV with a header, JSON lines or text).
+  A replacement is a new version in a folder of its own, and readers take the newest one
+  that is complete: a write that stops midway leaves the table as it was. Superseded
+  versions stay for the operator's retention job; ``current_path`` names the one in use.
 * ``read_table`` reads a result table back with its declared schema and raises
   ``MissingTableError`` naming the path when there is none, which is distinct from an
   empty table (an empty table returns no rows with the full typed schema).
@@ -10,7 +13,7 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,8 +34,11 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> None:
     """Write ``df`` at ``path``; by default replace whatever table was there.
 
-    CSV gets a header row; JSON writes NULL fields out rather than dropping them.
+    CSV gets a header row; JSON writes NULL fields out rather than dropping them. Mode
+    ``append`` adds files to a table without versions.
     """
+    if mode == "overwrite":
+        path, mode = next_version_path(df.sparkSession, path), "errorifexists"
     writer = df.write.mode(mode)
     if fmt == "parquet":
         writer.parquet(path)
@@ -40,6 +46,8 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
         writer.option("header", "true").option("dateFormat", "yyyy-MM-dd").csv(path)
     elif fmt == "json":
         writer.option("ignoreNullFields", "false").option("dateFormat", "yyyy-MM-dd").json(path)
+    elif fmt == "text":
+        writer.text(path)
     else:
         raise ValueError(f"unsupported table format {fmt!r}")
 
@@ -94,57 +102,62 @@ def next_version_path(spark: SparkSession, path: str) -> str:
     return f"{path}/version={(versions[-1] + 1) if versions else 1}"
 
 
+def current_path(spark: SparkSession, path: str) -> str:
+    """The folder that holds the table's data now: its newest complete version, or the
+    path itself for a table without versions."""
+    versions = table_versions(spark, path)
+    if versions:
+        return f"{path}/version={versions[-1]}"
+    if not table_exists(spark, path) or table_versions(spark, path, committed_only=False):
+        raise MissingTableError(path)
+    return path
+
 
-# Column of a bucketed table holding the bucket of a row's station.
+# Column of a bucketed table's rows, while they are written, with the bucket of the station.
 BUCKET = "bucket"
 
-# Buckets of a station-bucketed table. A table keeps the bucket count it was created with;
-# choose it so one bucket (one write task) stays around a few hundred MB.
+# Buckets of a new station-bucketed table. Choose it so that one bucket (one write task)
+# stays around a few hundred MB; the table's folder names record it.
 DEFAULT_BUCKETS = 64
 
 
-def station_bucket(station: Column | str, buckets: int = DEFAULT_BUCKETS) -> Column:
+def station_bucket(station: Column | str, buckets: int) -> Column:
     """The bucket of a station: a hash of the station number modulo ``buckets``."""
     c = F.col(station) if isinstance(station, str) else station
     return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
 
 
-def replace_buckets(spark: SparkSession, rows: DataFrame, path: str, staging: str) -> None:
+def bucket_count(spark: SparkSession, path: str, wanted: int | None = None) -> int:
+    """The number of buckets that the table was made with, or ``wanted`` for a new table."""
+    stored = [int(name.split("=")[1]) for name in subfolders(spark, path, "buckets=")]
+    if stored and wanted not in (None, stored[0]):
+        raise ValueError(f"the table at {path} has {stored[0]} buckets, not {wanted}; write it anew to change that")
+    return stored[0] if stored else wanted or DEFAULT_BUCKETS
+
+
+def replace_buckets(rows: DataFrame, path: str, buckets: int) -> None:
     """Replace whole buckets of a bucketed Parquet table by ``rows`` (which carry
     ``BUCKET``); buckets without rows in ``rows`` are left as they are.
 
-    The rows are first written to ``staging`` (they may be computed from the same table),
-    then moved in with dynamic partition overwrite, which replaces only the buckets they
-    hold. The staging folder is made and removed here. A table that does not exist yet
-    is written directly, as nothing can be reading it.
+    The buckets are written once, as a new version, which readers see when it is complete.
     """
     # One task per bucket, so each bucket is one file rather than one per input task.
-    by_bucket = rows.repartition(F.col(BUCKET))
-    if not table_exists(spark, path):
-        by_bucket.write.mode("errorifexists").partitionBy(BUCKET).parquet(path)
-        return
-    by_bucket.write.mode("errorifexists").partitionBy(BUCKET).parquet(staging)
-    staged = spark.read.schema(rows.schema).parquet(staging)
-    (
-        staged.select(*rows.columns)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
-    fs, hpath = _fs_and_path(spark, staging)
-    fs.delete(hpath, True)
+    by_bucket = rows.repartition(buckets, F.col(BUCKET))
+    target = next_version_path(rows.sparkSession, f"{path}/buckets={buckets}")
+    by_bucket.write.mode("errorifexists").partitionBy(BUCKET).parquet(target)
 
 
-def read_bucketed(spark: SparkSession, path: str, schema: T.StructType, buckets: list[int] | None = None) -> DataFrame:
-    """A bucketed table (empty when absent), optionally only some buckets (pruned)."""
-    full = T.StructType(schema.fields + [T.StructField(BUCKET, T.IntegerType())])
-    if not table_exists(spark, path):
-        return spark.createDataFrame([], full)
-    table = spark.read.schema(full).parquet(path)
-    if buckets is not None:
-        table = table.where(F.col(BUCKET).isin(buckets))
-    return table
+def read_bucketed(spark: SparkSession, path: str, schema: T.StructType, only: list[int] | None = None) -> DataFrame:
+    """A bucketed table (empty when absent), optionally only some buckets: each bucket from
+    the newest complete version that has it."""
+    root = f"{path}/buckets={bucket_count(spark, path)}"
+    newest: dict[int, str] = {}
+    for version in reversed(table_versions(spark, root)):
+        folder = f"{root}/version={version}"
+        for name in subfolders(spark, folder, f"{BUCKET}="):
+            newest.setdefault(int(name.split("=")[1]), f"{folder}/{name}")
+    paths = [p for b, p in sorted(newest.items()) if only is None or b in only]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
@@ -153,8 +166,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     CSV is read with the header checked against the schema (``enforceSchema=false``), so
     a file whose columns differ fails instead of binding columns by position.
     """
-    if not table_exists(spark, path):
-        raise MissingTableError(path)
+    path = current_path(spark, path)
     reader = spark.read.schema(schema)
     try:
         if fmt == "parquet":

@@ -6,6 +6,8 @@ import math
 
 from pyspark.sql import functions as F
 
+from climate_spells.operators.series_stats import approx_temperature_quantiles
+
 from climate_spells.plans import jobs
 
 
@@ -61,3 +63,9 @@ def test_quantiles_are_present_values_within_rank_tolerance(spark, data_root):
             hi = len(vals) - vals[::-1].index(v)
             # Some rank of the value lies within q*n +/- 0.01*n.
             assert lo <= math.ceil(q * n + 0.01 * n) and hi >= math.floor(q * n - 0.01 * n)
+
+
+def test_a_station_with_maxima_only_has_null_minimum_quantiles(spark):
+    series = spark.createDataFrame([(1, 10.0, None), (1, 20.0, None)], "station long, max_temp_c double, min_temp_c double")
+    found = approx_temperature_quantiles(series).collect()
+    assert len(found) == 3 and all(r.max_q is not None and r.min_q is None for r in found)

@@ -27,21 +27,21 @@ def test_correction_retracts_and_repeats_change_nothing(spark, tmp_path):
     target = str(tmp_path)
     start = dt.date(2026, 6, 1)
     hot = [300, 300, 300, 260, 260, 260, 260]
-    apply_wave_batch(spark, _rows(spark, 7, start, hot, T1, "landing/full/a.csv"), target, 0)
-    apply_wave_batch(spark, _rows(spark, 8, start, hot, T1, "landing/full/b.csv"), target, 1)
+    apply_wave_batch(spark, _rows(spark, 7, start, hot, T1, "landing/full/a.csv"), target)
+    apply_wave_batch(spark, _rows(spark, 8, start, hot, T1, "landing/full/b.csv"), target)
     waves = {(r["station"], r["kind"], r["from_date"], r["duration_days"]) for r in current_waves(spark, f"{target}/waves").collect()}
     assert waves == {(7, "heat", start, 7), (8, "heat", start, 7)}
     # A later correction of station 7: two of the three tropical days were lower.
     corrected = [300, 250, 250, 260, 260, 260, 260]
-    apply_wave_batch(spark, _rows(spark, 7, start, corrected, T2, "landing/corrections/a.csv"), target, 2)
+    apply_wave_batch(spark, _rows(spark, 7, start, corrected, T2, "landing/corrections/a.csv"), target)
     waves = {(r["station"], r["kind"]) for r in current_waves(spark, f"{target}/waves").collect()}
     assert waves == {(8, "heat")}
     # The same batch replayed (as after a stop) and an exact repeat of an old delivery.
-    apply_wave_batch(spark, _rows(spark, 7, start, hot, T1, "landing/full/a.csv"), target, 2)
-    apply_wave_batch(spark, _rows(spark, 7, start, hot, T1, "landing/full/a.csv"), target, 3)
+    apply_wave_batch(spark, _rows(spark, 7, start, hot, T1, "landing/full/a.csv"), target)
+    apply_wave_batch(spark, _rows(spark, 7, start, hot, T1, "landing/full/a.csv"), target)
     waves = {(r["station"], r["kind"]) for r in current_waves(spark, f"{target}/waves").collect()}
     assert waves == {(8, "heat")}
     # A late day that extends station 8's wave.
-    apply_wave_batch(spark, _rows(spark, 8, start + dt.timedelta(days=7), [310], T2, "landing/daily/b8.csv"), target, 4)
+    apply_wave_batch(spark, _rows(spark, 8, start + dt.timedelta(days=7), [310], T2, "landing/daily/b8.csv"), target)
     w8 = [r for r in current_waves(spark, f"{target}/waves").collect() if r["station"] == 8]
     assert [(r["from_date"], r["duration_days"], r["severe_days"]) for r in w8] == [(start, 8, 4)]
