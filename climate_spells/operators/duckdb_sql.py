@@ -371,3 +371,43 @@ per_file AS (
 SELECT source_file, stations, first_date, last_date, timezone('UTC', loaded_at) AS loaded_at,
        CAST(CAST(timezone('UTC', loaded_at) AS DATE) - last_date AS INTEGER) AS lag_days, rows, current_rows
 FROM per_file WHERE CAST(timezone('UTC', loaded_at) AS DATE) - last_date >= 14"""
+
+# Thresholds by counting the pool's values that don't exceed each; spells by date minus rank.
+SPELL_DURATION_INDEX_SQL = f"""WITH {SERIES_CTE},
+pools AS (
+  SELECT station, strftime(date + CAST(away AS INTEGER), '%m%d') AS day, max_temp_c, min_temp_c
+  FROM series, range(-2, 3) AS t(away)
+),
+warm_limits AS (
+  SELECT station, day, min(max_temp_c) AS warm_above FROM (
+    SELECT *, count(*) OVER (PARTITION BY station, day ORDER BY max_temp_c) AS below,
+           count(*) OVER (PARTITION BY station, day) AS n
+    FROM pools WHERE max_temp_c IS NOT NULL
+  ) WHERE 10 * below >= 9 * n GROUP BY ALL
+),
+cold_limits AS (
+  SELECT station, day, min(min_temp_c) AS cold_below FROM (
+    SELECT *, count(*) OVER (PARTITION BY station, day ORDER BY min_temp_c) AS below,
+           count(*) OVER (PARTITION BY station, day) AS n
+    FROM pools WHERE min_temp_c IS NOT NULL
+  ) WHERE 10 * below >= n GROUP BY ALL
+),
+outside AS (
+  SELECT 'warm' AS kind, s.station, s.date FROM series s
+  JOIN warm_limits l ON l.station = s.station AND l.day = strftime(s.date, '%m%d') WHERE max_temp_c > warm_above
+  UNION ALL
+  SELECT 'cold', s.station, s.date FROM series s
+  JOIN cold_limits l ON l.station = s.station AND l.day = strftime(s.date, '%m%d') WHERE min_temp_c < cold_below
+),
+islands AS (
+  SELECT *, date - CAST(row_number() OVER (PARTITION BY kind, station ORDER BY date) AS INTEGER) AS island FROM outside
+),
+spell_days AS (
+  SELECT kind, station, date FROM islands QUALIFY count(*) OVER (PARTITION BY kind, station, island) >= 6
+)
+SELECT s.station, CAST(year(s.date) AS INTEGER) AS year, count(*) AS days,
+       count(w.date) AS warm_spell_days, count(c.date) AS cold_spell_days
+FROM series s
+LEFT JOIN spell_days w ON w.kind = 'warm' AND w.station = s.station AND w.date = s.date
+LEFT JOIN spell_days c ON c.kind = 'cold' AND c.station = s.station AND c.date = s.date
+GROUP BY 1, 2"""

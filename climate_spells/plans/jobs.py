@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from climate_spells import schemas
 from climate_spells.functions.temperature import utc_timestamp
-from climate_spells.operators import quality, series_stats, wave_stats
+from climate_spells.operators import quality, series_stats, spell_index, wave_stats
 from climate_spells.operators.observations import clean_observations as clean_rows_of
 from climate_spells.operators.observations import clean_with_lineage
 from climate_spells.operators.observations import latest_daily_series as series_of
@@ -236,6 +236,11 @@ def temperature_threshold_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return series_stats.temperature_threshold_days(_series(spark, data_dir))
 
 
+def spell_duration_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and year: days in warm and cold spells, against the station's own climate."""
+    return spell_index.spell_duration_index(materialize(spark, _series(spark, data_dir), "spell_duration_index"))
+
+
 def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station: series span, days present and missing, NULL temperature days."""
     return series_stats.station_coverage(_series(spark, data_dir))

@@ -54,6 +54,7 @@ CASES = {
     "csv_roundtrip": sql.HEAT_WAVES_SQL,
     "rule_wave_days": sql.RULE_WAVE_DAYS_SQL,
     "late_deliveries": sql.LATE_DELIVERIES_SQL,
+    "spell_duration_index": sql.SPELL_DURATION_INDEX_SQL,
 }
 
 
