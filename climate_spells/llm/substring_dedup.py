@@ -3,7 +3,7 @@
 A window of 200 bytes is anchored at the least hashed of its 64-byte strings, so equal
 windows have equal anchors at equal places. Windows in a row that share an anchor form one
 context, and only contexts whose anchor occurs again can hold a repeat. The contexts of an
-anchor, from all shards, are merged as Burrows-Wheeler transforms are: their first
+anchor, one of each set of equal ones, are merged as Burrows-Wheeler transforms are: their first
 interleave is one shard after another, and each round distributes the rows by the next
 symbol beside the part already compared, keeping the order within a symbol. Rows that no
 round separates share that prefix. A window is repeated where the interval of its left
@@ -28,7 +28,12 @@ FILTER_BITS = 27
 
 _CONTEXTS = 50_000
 _PLACES = LENGTH - ANCHOR_BYTES + 1
-_FOUND = "doc_id long, start long, windows int, anchor long, lead int, content long, bytes binary"
+_FOUND = "doc long, print long, start long, windows int, anchor long, lead int, content long"
+_COMPARED = "content long, anchor long, lead int, windows int, copied boolean, bytes binary"
+
+
+def _names(schema: str) -> list[str]:
+    return [field.split()[0] for field in schema.split(", ")]
 
 
 def contexts(piece: words.Slice) -> tuple[np.ndarray, ...]:
@@ -81,7 +86,7 @@ def _repeated_anchors(docs: DataFrame) -> np.ndarray:
 
 
 def _candidates(batches: Iterator[pa.RecordBatch], repeated: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The contexts whose anchor occurs again, with their bytes."""
+    """Where the contexts are whose anchor occurs again."""
     for batch in batches:
         for piece in words.text_slices(batch.column(1)):
             first, last, place, anchor = contexts(piece)
@@ -91,17 +96,29 @@ def _candidates(batches: Iterator[pa.RecordBatch], repeated: np.ndarray) -> Iter
             ends = last + LENGTH
             text = np.searchsorted(piece.offsets, first, "right") - 1
             content = words.mix(words.hash_spans(piece.data, first, ends) + (place - first).astype(np.uint64))
-            raw = piece.data.tobytes()
             columns = [
-                batch.column(0).slice(piece.first_row, piece.rows).take(pa.array(text)),
+                *(batch.column(k).slice(piece.first_row, piece.rows).take(pa.array(text)) for k in (2, 3)),
                 pa.array(first - piece.offsets[text]),
                 pa.array((last - first + 1).astype(np.int32)),
                 pa.array(anchor.view(np.int64)),
                 pa.array((place - first).astype(np.int32)),
                 pa.array(content.view(np.int64)),
-                pa.array([raw[s:e] for s, e in zip(first.tolist(), ends.tolist())], pa.binary()),
             ]
-            yield pa.record_batch(columns, [x.split()[0] for x in _FOUND.split(", ")])
+            yield pa.record_batch(columns, _names(_FOUND))
+
+
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of the contexts picked from each text."""
+    for batch in batches:
+        picks = batch.column(1).flatten()
+        start, windows = (picks.field(name).to_numpy() for name in ("start", "windows"))
+        found, k = [], 0
+        for text, count in zip(batch.column(0), batch.column(1).value_lengths().to_pylist()):
+            data = text.as_py().encode()
+            found += [data[s : s + w + LENGTH - 1] for s, w in zip(start[k : k + count].tolist(), windows[k : k + count].tolist())]
+            k += count
+        names = _names(_COMPARED)
+        yield pa.record_batch([*(picks.field(name) for name in names[:-1]), pa.array(found, pa.binary())], names)
 
 
 class _Interleave:
@@ -154,18 +171,24 @@ def repeated_windows(anchor: np.ndarray, lead: np.ndarray, count: np.ndarray, te
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare the contexts of each anchor; rows come in the order of their anchors."""
+    """Compare the contexts of each anchor; rows come in the order of anchor and content."""
 
     def compared(rows: pa.Table) -> pa.RecordBatch:
         content, anchor, lead, count = (rows.column(k).to_numpy() for k in range(4))
-        flags = repeated_windows(anchor, lead, count, rows.column(4).to_pylist())
-        some = np.flatnonzero(flags.any(axis=1))
+        flags = repeated_windows(anchor, lead, count, rows.column(5).to_pylist())
+        some = np.flatnonzero(flags.any(axis=1) & ~rows.column(4).to_numpy(zero_copy_only=False))
         masks = [np.packbits(flags[r]).tobytes() for r in some.tolist()]
         return pa.record_batch([pa.array(content[some]), pa.array(masks, pa.binary())], ["content", "mask"])
 
     waiting: list[pa.RecordBatch] = []
+    last = None
     for batch in batches:
-        waiting.append(batch)
+        content = batch.column(0).to_numpy()
+        if not len(content):
+            continue
+        fresh = np.append(content[0] != last, content[1:] != content[:-1])  # a repeated row is read once
+        last = content[-1]
+        waiting.append(batch.filter(pa.array(fresh)))
         if sum(x.num_rows for x in waiting) >= _CONTEXTS:
             rows = pa.Table.from_batches(waiting)
             anchor = rows.column(1).to_numpy()
@@ -200,25 +223,32 @@ def dedup_substrings(spark: SparkSession, docs: DataFrame) -> DataFrame:
     A byte goes if it lies in a string of 200 bytes that also starts elsewhere, in the same
     document or another; all copies go, and strings are judged on the texts as given. Texts
     are UTF-8 bytes, so what is left may end inside a character. Null texts are empty, and
-    shorter texts stay whole. Documents without an id count for others but stay as they are.
-    Repeated rows are copies of each other. Other columns are ignored.
+    shorter texts stay whole. Ids may be null or occur twice; repeated rows are copies of
+    each other. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    # Two numbers that tell documents apart even where ids are null or occur twice.
+    docs = docs.select("*", F.coalesce("doc_id", F.xxhash64("text")).alias("doc"), F.xxhash64("doc_id", "text").alias("print"))
     repeated = spark.sparkContext.broadcast(_repeated_anchors(docs))
     found = docs.mapInArrow(lambda batches: _candidates(batches, repeated.value), _FOUND)
     found = materialize(spark, found, "substring-dedup")
-    once = found.groupBy("content").agg(
-        F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("anchor", "lead", "windows", "bytes"))
-    )
+    place = ("doc", "print", "start", "windows", "anchor", "lead")
+    once = found.groupBy("content").agg((F.count("*") > 1).alias("copied"), *(F.first(c).alias(c) for c in place))
     once = materialize(spark, once, "substring-dedup")
+
+    # Only contexts that share an anchor and differ have to be compared byte by byte.
+    shared = once.groupBy("anchor").count().where("count > 1").select("anchor")
+    picks = once.join(shared, "anchor").groupBy("doc", "print").agg(
+        F.collect_list(F.struct("content", "anchor", "lead", "start", "windows", "copied")).alias("picks")
+    )
+    rows = docs.join(picks, ["doc", "print"]).select("text", "picks").mapInArrow(_read, _COMPARED)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = once.select("content", "anchor", "lead", "windows", "bytes").repartition(parts, "anchor").sortWithinPartitions("anchor")
-    masks = rows.mapInArrow(_merge, "content long, mask binary")
-    masks = once.where("copies > 1").select("content", F.lit(None).cast("binary").alias("mask")).union(
-        masks.join(once.where("copies = 1").select("content"), "content")
+    rows = rows.repartition(parts, "anchor").sortWithinPartitions("anchor", "content")
+    masks = rows.mapInArrow(_merge, "content long, mask binary").union(
+        once.where("copied").select("content", F.lit(None).cast("binary").alias("mask"))
     )
-    runs = found.select("doc_id", "start", "windows", "content").join(materialize(spark, masks, "substring-dedup"), "content")
-    runs = runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "mask")).alias("runs"))
+    runs = found.select("doc", "print", "start", "windows", "content").join(materialize(spark, masks, "substring-dedup"), "content")
+    runs = runs.groupBy("doc", "print").agg(F.collect_set(F.struct("start", "windows", "mask")).alias("runs"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -229,7 +259,7 @@ def dedup_substrings(spark: SparkSession, docs: DataFrame) -> DataFrame:
             columns = [batch.column(0), *(pa.array(c, pa.int64()) for c in (sizes, removed, spans)), pa.array(kept, pa.binary())]
             yield pa.record_batch(columns, ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    joined = docs.join(runs, "doc_id", "left").select("doc_id", "text", "runs")
+    joined = docs.join(runs, ["doc", "print"], "left").select("doc_id", "text", "runs")
     return joined.mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 

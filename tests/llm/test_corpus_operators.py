@@ -220,3 +220,11 @@ def test_empty_tables_give_empty_results(spark, docs):
         toxicity.score_toxicity(spark, none, toxicity.learn(spark, none, none.select("doc_id", F.lit(1).alias("toxic")))),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_substrings_of_documents_without_an_id_or_with_the_same_id(spark):
+    passage = "".join(chr(97 + i * i % 23) + str(i) for i in range(90))
+    texts = [(None, passage), (None, "x" + passage + "y"), (4, "first " + passage), (4, "short"), (5, "z" * 150), (5, "z" * 150)]
+    found = substring_dedup.dedup_substrings(spark, spark.createDataFrame(texts, "doc_id long, text string"))
+    kept = sorted((r.doc_id or 0, bytes(r.kept)) for r in found.collect())
+    assert kept == sorted([(0, b""), (0, b"xy"), (4, b"first "), (4, b"short"), (5, b"z" * 150), (5, b"z" * 150)])
