@@ -263,7 +263,7 @@ def invalid_date_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined rows, written to a side table and read back."""
     target = new_run_dir(spark, "invalid_date_rows") + "/quarantine"
     write_table(quality.invalid_date_rows(_raw(spark, data_dir)), target)
-    return spark.read.parquet(target)
+    return spark.read.parquet(current_path(spark, target))
 
 
 def inconsistent_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
