@@ -24,7 +24,6 @@ from climate_spells.plans.workspace import materialize
 
 LENGTH = 200
 ANCHOR_BYTES = 64
-FILTER_BITS = 27
 
 _CONTEXTS = 50_000
 _PLACES = LENGTH - ANCHOR_BYTES + 1
@@ -61,38 +60,11 @@ def contexts(piece: words.Slice) -> tuple[np.ndarray, ...]:
     return first, last, place[first], hashes[place[first]]
 
 
-def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for piece in words.text_slices(batch.column(1)):
-            yield pa.record_batch([pa.array(contexts(piece)[3].view(np.int64))], ["anchor"])
-
-
-def _slot(anchors: np.ndarray) -> np.ndarray:
-    return (anchors.view(np.uint64) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-
-
-def _repeated_anchors(docs: DataFrame) -> np.ndarray:
-    """A table of 2 ** ``FILTER_BITS`` bits, set for anchors that occur twice. Its size doesn't
-    grow with the corpus; a bit set by chance only lets a context through to be compared."""
-    counts = docs.mapInArrow(_anchors, "anchor long").groupBy("anchor").count().where("count > 1")
-    slot = F.shiftrightunsigned("anchor", 64 - FILTER_BITS)
-    words_of_bits = counts.groupBy((slot / 64).cast("int").alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - FILTER_BITS}) % 64 as int))")).alias("bits")
-    )
-    found = words_of_bits.toArrow()
-    table = np.zeros((1 << FILTER_BITS) // 64, np.int64)
-    table[found.column("word").to_numpy()] = found.column("bits").to_numpy()
-    return table
-
-
-def _candidates(batches: Iterator[pa.RecordBatch], repeated: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Where the contexts are whose anchor occurs again."""
+def _found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Where the contexts are, with a hash of what each holds."""
     for batch in batches:
         for piece in words.text_slices(batch.column(1)):
             first, last, place, anchor = contexts(piece)
-            slot = _slot(anchor)
-            kept = (repeated[slot >> 6] >> (slot & 63) & 1).astype(bool)
-            first, last, place, anchor = first[kept], last[kept], place[kept], anchor[kept]
             ends = last + LENGTH
             text = np.searchsorted(piece.offsets, first, "right") - 1
             content = words.mix(words.hash_spans(piece.data, first, ends) + (place - first).astype(np.uint64))
@@ -229,9 +201,7 @@ def dedup_substrings(spark: SparkSession, docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     # Two numbers that tell documents apart even where ids are null or occur twice.
     docs = docs.select("*", F.coalesce("doc_id", F.xxhash64("text")).alias("doc"), F.xxhash64("doc_id", "text").alias("print"))
-    repeated = spark.sparkContext.broadcast(_repeated_anchors(docs))
-    found = docs.mapInArrow(lambda batches: _candidates(batches, repeated.value), _FOUND)
-    found = materialize(spark, found, "substring-dedup")
+    found = materialize(spark, docs.mapInArrow(_found, _FOUND), "substring-dedup")
     place = ("doc", "print", "start", "windows", "anchor", "lead")
     once = found.groupBy("content").agg((F.count("*") > 1).alias("copied"), *(F.first(c).alias(c) for c in place))
     once = materialize(spark, once, "substring-dedup")
