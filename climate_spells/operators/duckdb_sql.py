@@ -251,6 +251,24 @@ SELECT h.station, h.block, h.from_date, h.to_date, h.duration_days, h.severe_day
        regexp_replace(s.name, '^\\s+|\\s+$', '', 'g') AS name, s.province, s.lat, s.lon
 FROM heat h LEFT JOIN stations s ON h.station = s.stn"""
 
+REGIONAL_HEAT_EVENTS_SQL = f"""WITH RECURSIVE {SERIES_CTE}, {waves_cte("heat", HEAT_WAVE)},
+waves AS (
+  SELECT row_number() OVER (ORDER BY h.station, h.from_date) AS wave, h.*, radians(s.lat) AS lat, radians(s.lon) AS lon
+  FROM heat h LEFT JOIN stations s ON h.station = s.stn
+),
+links AS (
+  SELECT a.wave AS a, b.wave AS b FROM waves a JOIN waves b ON a.from_date <= b.to_date AND b.from_date <= a.to_date
+  WHERE 2 * 6371 * asin(least(1, sqrt(sin((b.lat - a.lat) / 2) ** 2 + cos(a.lat) * cos(b.lat) * sin((b.lon - a.lon) / 2) ** 2))) <= 200
+),
+reached AS (
+  SELECT wave AS a, wave AS b FROM waves UNION SELECT r.a, l.b FROM reached r JOIN links l ON r.b = l.a
+),
+events AS (SELECT a AS wave, min(b) AS event FROM reached GROUP BY a)
+SELECT CAST(arg_min(station, (from_date, station)) AS BIGINT) AS first_station, min(from_date) AS from_date, max(to_date) AS to_date,
+       list_sort(list(DISTINCT station)) AS stations, CAST(count(*) AS BIGINT) AS waves,
+       CAST(sum(duration_days) AS BIGINT) AS wave_days, max(max_temp_c) AS max_temp_c
+FROM waves JOIN events USING (wave) GROUP BY event"""
+
 MONTHLY_STATION_SUMMARY_SQL = f"""WITH {SERIES_CTE}
 SELECT station, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
        CAST(count(*) AS BIGINT) AS days, avg(max_temp_c) AS mean_max_c, avg(min_temp_c) AS mean_min_c,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from climate_spells import schemas
 from climate_spells.functions.temperature import utc_timestamp
-from climate_spells.operators import quality, series_stats, spell_index, wave_stats
+from climate_spells.operators import quality, regional_events, series_stats, spell_index, wave_stats
 from climate_spells.operators.observations import clean_observations as clean_rows_of
 from climate_spells.operators.observations import clean_with_lineage
 from climate_spells.operators.observations import latest_daily_series as series_of
@@ -207,6 +207,11 @@ def enriched_heat_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     return wave_stats.enrich_with_registry(heat_waves(spark, data_dir), load(spark, data_dir, "stations"))
 
 
+def regional_heat_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heat waves of stations within 200 km that overlap in time, joined into events."""
+    return regional_events.regional_heat_events(spark, heat_waves(spark, data_dir), load(spark, data_dir, "stations"))
+
+
 def station_wave_lookup(spark: SparkSession, data_dir: str, station: int = LOOKUP_STATION) -> DataFrame:
     """All waves of one station; the station filter is pushed to the landed-row scan."""
     raw = _raw(spark, data_dir).where(F.col("STN") == F.lit(station))

@@ -38,6 +38,7 @@ CASES = {
     "wave_day_series": sql.WAVE_DAY_SERIES_SQL,
     "wave_definition_diff": sql.WAVE_DEFINITION_DIFF_SQL,
     "enriched_heat_waves": sql.ENRICHED_HEAT_WAVES_SQL,
+    "regional_heat_events": sql.REGIONAL_HEAT_EVENTS_SQL,
     "monthly_station_summary": sql.MONTHLY_STATION_SUMMARY_SQL,
     "daily_climatology": sql.DAILY_CLIMATOLOGY_SQL,
     "yearly_hottest_day": sql.YEARLY_HOTTEST_DAY_SQL,
