@@ -60,12 +60,6 @@ def contexts(piece: words.Slice) -> tuple[np.ndarray, ...]:
     return first, last, place[first], hashes[place[first]]
 
 
-def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for piece in words.text_slices(batch.column(1)):
-            yield pa.record_batch([pa.array(contexts(piece)[3].view(np.int64))], ["anchor"])
-
-
 def _found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Where the contexts are, with a hash of what each holds."""
     for batch in batches:
@@ -207,9 +201,11 @@ def dedup_substrings(spark: SparkSession, docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     # Two numbers that tell documents apart even where ids are null or occur twice.
     docs = docs.select("*", F.coalesce("doc_id", F.xxhash64("text")).alias("doc"), F.xxhash64("doc_id", "text").alias("print"))
-    repeated = docs.mapInArrow(_anchors, "anchor long").groupBy("anchor").count().where("count > 1")
-    found = docs.mapInArrow(_found, _FOUND).join(repeated, "anchor", "left_semi")
-    found = materialize(spark, found, "substring-dedup")
+    found = materialize(spark, docs.mapInArrow(_found, _FOUND), "substring-dedup")
+    # Stored first, so that Spark knows its size and can split a hot anchor in the join.
+    repeated = found.groupBy("anchor").count().where("count > 1").select("anchor")
+    repeated = materialize(spark, repeated, "substring-dedup")
+    found = materialize(spark, found.join(repeated, "anchor", "left_semi"), "substring-dedup")
     place = ("doc", "print", "start", "windows", "anchor", "lead")
     once = found.groupBy("content").agg((F.count("*") > 1).alias("copied"), *(F.first(c).alias(c) for c in place))
     once = materialize(spark, once, "substring-dedup")
