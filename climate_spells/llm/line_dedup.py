@@ -5,8 +5,12 @@ suffixes: the order of the suffixes by their first ``2 h`` lines follows from th
 ``h`` lines at two places, one sorted table of distinct pairs for each step. Suffixes of
 equal rank are an interval of the suffix array with a common prefix of that many lines. The
 smallest position in an interval is the original; the others start later copies. Only
-lines that occur more than once take part, and doubling stops at the depth that decides
-every run, so rounds don't grow with the length of copied documents.
+lines that occur more than once take part.
+
+A repeated run of any length is the union of short ones: the shortest run with enough
+characters from its first line, and the shortest up to each line that has enough before it
+in the run. So doubling stops at the depth that decides those, and rounds don't grow with
+the length of copied documents.
 """
 
 from __future__ import annotations
@@ -29,7 +33,8 @@ _LINE_FEED = 10
 
 def _number_lines(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
     """Each line with text: its number, its content's hash and length, and how many lines a
-    run from there needs to have ``least`` characters (0: the text ends before)."""
+    run from there needs to have ``least`` characters (0: the text ends before). With up to
+    ``most`` lines, the run has fewer without its first line."""
     for batch in batches:
         for piece in words.text_slices(batch.column(1)):
             data = piece.data
@@ -44,9 +49,11 @@ def _number_lines(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.
             at = np.arange(len(starts))
             stop = np.searchsorted(total, total[:-1] + least)
             need = np.where(stop <= first[text + 1], stop - at, 0)
+            end = np.minimum(np.searchsorted(total, total[1:] + least) - 1, first[text + 1])
+            most = np.where(need > 0, np.maximum(end - at, need), 0)
             doc_id = batch.column(0).slice(piece.first_row, piece.rows).take(pa.array(text))
-            columns = [doc_id, at - first[text], words.hash_spans(data, starts, ends).view(np.int64), size, need]
-            yield pa.record_batch([pa.array(c) for c in columns], ["doc_id", "line", "a", "b", "need"])
+            columns = [doc_id, at - first[text], words.hash_spans(data, starts, ends).view(np.int64), size, need, most]
+            yield pa.record_batch([pa.array(c) for c in columns], ["doc_id", "line", "a", "b", "need", "most"])
 
 
 def _rank(spark: SparkSession, rows: DataFrame) -> DataFrame:
@@ -58,35 +65,37 @@ def _rank(spark: SparkSession, rows: DataFrame) -> DataFrame:
     return materialize(spark, ranked, "line-dedup")
 
 
-def _ahead(ranked: DataFrame, lines: str) -> DataFrame:
+def _ahead(rows: DataFrame, ranked: DataFrame, lines: str) -> DataFrame:
     """Rows paired with the rank that stands ``lines`` further on in the same document."""
     there = ranked.select("doc_id", F.col("line").alias("line_there"), F.col("rank").alias("b"))
-    here = ranked.withColumn("line_there", F.expr(f"line + {lines}")).drop("original")
+    here = rows.withColumn("line_there", F.expr(f"line + {lines}")).drop("original")
     return here.join(there, ["doc_id", "line_there"]).drop("line_there").withColumnRenamed("rank", "a")
 
 
 def repeated_runs(spark: SparkSession, docs: DataFrame, least: int = MIN_CHARACTERS) -> DataFrame:
     """(doc_id, line, lines): the later copies of runs with ``least`` characters, by the
-    shortest run from each line. Together they cover every longer repeated run."""
+    shortest run from each line and the shortest up to each line. Together they cover every
+    longer repeated run to its last line."""
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
-    schema = "doc_id long, line long, a long, b long, need long"
+    schema = "doc_id long, line long, a long, b long, need long, most long"
     numbered = materialize(spark, texts.mapInArrow(lambda x: _number_lines(x, least), schema), "line-dedup")
     later = F.struct("doc_id", "line") > F.col("original")
     ranked, depth = _rank(spark, numbered), 1
     found = ranked.where("need = 1").where(later).select("doc_id", "line", F.col("need").alias("lines"))
     while True:
-        deepest = ranked.agg(F.max("need")).first()[0] or 0
+        deepest = ranked.agg(F.max("most")).first()[0] or 0
         if deepest <= depth:
             return found
         # A run of depth to 2 * depth lines is two overlapping prefixes of known rank.
-        between = _ahead(ranked, f"greatest(need - {depth}, 0)").where(f"need > {depth} and need <= {2 * depth}")
-        names = between.withColumn("b", F.struct("b", "need"))
+        lengths = F.expr(f"explode(sequence(greatest(need, {depth + 1}), least(most, {2 * depth})))")
+        short = ranked.where(f"need between 1 and {2 * depth} and most > {depth}").withColumn("lines", lengths)
+        names = _ahead(short, ranked, f"lines - {depth}").withColumn("b", F.struct("b", "lines"))
         runs = names.groupBy("a", "b").agg(F.min(F.struct("doc_id", "line")).alias("original"))
-        copies = names.join(runs, ["a", "b"]).where(later).select("doc_id", "line", F.col("need").alias("lines"))
+        copies = names.join(runs, ["a", "b"]).where(later).select("doc_id", "line", "lines")
         found = found.union(copies)
         if deepest <= 2 * depth:
             return found
-        ranked, depth = _rank(spark, _ahead(ranked, str(depth))), 2 * depth
+        ranked, depth = _rank(spark, _ahead(ranked, ranked, str(depth))), 2 * depth
 
 
 def _without(text: str, runs: list[dict]) -> tuple[str, int]:

@@ -119,16 +119,22 @@ def test_later_copies_of_line_runs_go(spark, docs, texts, least):
         lines = [x for x in (text or "").split("\n") if x.strip(" \t\n\v\f\r")]
         gone[i] = set()
         for a in range(len(lines)):
-            b = next((b for b in range(a + 1, len(lines) + 1) if sum(map(len, lines[a:b])) >= least), None)
-            if b and tuple(lines[a:b]) in first:
-                gone[i] |= set(range(a, b))
-            elif b:
-                first.add(tuple(lines[a:b]))
+            runs = {b: tuple(lines[a:b]) for b in range(a + 1, len(lines) + 1) if sum(map(len, lines[a:b])) >= least}
+            gone[i] |= {k for b, run in runs.items() if run in first for k in range(a, b)}
+            first |= set(runs.values())
     found = line_dedup.dedup_lines(spark, docs, least)
     assert set(docs.columns) < set(found.columns)
     assert {r.doc_id: r.n_removed for r in found.collect()} == {i: len(x) for i, x in gone.items()}
 
 
+def test_copied_lines_go_to_the_end_of_the_run(spark):
+    run = ["a" * 60, "b" * 80, "c" * 12, "d" * 9]
+    texts = [run, run, ["new", *run, "e" * 50], [*run[1:3], "f", "g"]]
+    rows = [(i, "\n".join(lines)) for i, lines in enumerate(texts)]
+    found = line_dedup.dedup_lines(spark, spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in found.collect()} == {0: rows[0][1], 1: "", 2: "new\n" + "e" * 50, 3: "f\ng"}
+
+
 def test_near_duplicates_reach_every_linked_fingerprint(spark, docs, texts):
     prints = {}
     for i, text in texts.items():
