@@ -26,9 +26,17 @@ SEQUENCE_TOKENS = 2048
 CLASS_TOKENS = 16
 END_ID = 1
 
+_BATCH_IDS = 1 << 20  # ids that a task gathers before it hands them on
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, kind int, task int, rank long"
 
 
+def _batch(rows: list[tuple], keep_ids: bool) -> pa.RecordBatch:
+    kinds = [pa.int64()] * 5 + [pa.int32()] * 2 + [pa.int64()] + [pa.list_(pa.int32())] * keep_ids
+    names = [x.split()[0] for x in _PIECES.split(", ")] + ["ids"] * keep_ids
+    columns = list(zip(*rows)) or [[]] * len(kinds)
+    return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names)
+
+
 def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, width: int, keep_ids: bool) -> DataFrame:
     """The pieces of every document, each with its length class and its rank in the task's
     share of that class."""
@@ -36,20 +44,21 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, w
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, seen = TaskContext.get().partitionId(), np.zeros(-(-capacity // width) + 1, np.int64)
         for batch in batches:
-            doc_ids, rows = batch.column(0).to_pylist(), []
+            doc_ids, rows, held = batch.column(0).to_pylist(), [], 0
             for row, ids in tokens.encode_column(batch.column(1), tokenizer, end_id):
                 for start in range(0, len(ids), capacity):
                     piece = ids[start : start + capacity].astype("<u4")
                     kind = -(-len(piece) // width)
                     found = (doc_ids[row], start, len(piece), zlib.crc32(piece), len(ids), kind, task, int(seen[kind]))
-                    rows.append((*found, piece.astype(np.int64)) if keep_ids else found)
+                    rows.append((*found, piece.view(np.int32)) if keep_ids else found)
                     seen[kind] += 1
-            kinds = [pa.int64()] * 5 + [pa.int32()] * 2 + [pa.int64()] + [pa.list_(pa.int64())] * keep_ids
-            names = [x.split()[0] for x in _PIECES.split(", ")] + ["ids"] * keep_ids
-            columns = list(zip(*rows)) or [[]] * len(kinds)
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names)
+                    held += len(piece)
+                    if held >= _BATCH_IDS:
+                        yield _batch(rows, keep_ids)
+                        rows, held = [], 0
+            yield _batch(rows, keep_ids)
 
-    return docs.mapInArrow(run, _PIECES + ", ids array<long>" * keep_ids)
+    return docs.mapInArrow(run, _PIECES + ", ids array<int>" * keep_ids)
 
 
 def assign(pieces: DataFrame, plan: list[tuple[np.ndarray, int]], kinds: np.ndarray) -> DataFrame:
@@ -62,18 +71,18 @@ def assign(pieces: DataFrame, plan: list[tuple[np.ndarray, int]], kinds: np.ndar
         times = np.array([plan[p][1] for p in used], np.int64)
         deals[kind] = (np.cumsum(each * times) - each * times, each, firsts[used])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kind, rank = (batch.column(x).to_numpy() for x in ("kind", "rank"))
-            sequence = np.zeros(len(rank), np.int64)
-            for one in np.unique(kind).tolist():
-                starts, each, first = deals[one]
-                own = np.flatnonzero(kind == one)
-                at = np.searchsorted(starts, rank[own], "right") - 1
-                sequence[own] = first[at] + (rank[own] - starts[at]) // each[at]
-            yield batch.append_column("sequence_id", pa.array(sequence))
+    def deal(kinds: pa.Array, ranks: pa.Array) -> pa.Array:
+        kind, rank = (x.to_numpy(zero_copy_only=False) for x in (kinds, ranks))
+        sequence = np.zeros(len(rank), np.int64)
+        for one in np.unique(kind).tolist():
+            starts, each, first = deals[one]
+            own = np.flatnonzero(kind == one)
+            at = np.searchsorted(starts, rank[own], "right") - 1
+            sequence[own] = first[at] + (rank[own] - starts[at]) // each[at]
+        return pa.array(sequence)
 
-    return pieces.mapInArrow(run, ", ".join(f"`{n}` {t}" for n, t in pieces.dtypes) + ", sequence_id long")
+    # Only the two numbers go to Python; the ids of the pieces stay where they are.
+    return pieces.withColumn("sequence_id", F.arrow_udf(deal, "long")("kind", "rank"))
 
 
 def pack_documents(
@@ -105,7 +114,7 @@ def pack_documents(
     before = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "kind", "rank").rowsBetween(Window.unboundedPreceding, -1)
     placed = placed.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)))
     columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
-    return placed.select(*columns, *(["ids"] if keep_ids else []))
+    return placed.select(*columns, *([F.col("ids").cast("array<long>")] if keep_ids else []))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,8 +47,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the remaining documents into training sequences."""
-    return packing.pack_documents(spark, docs, tokens.tokenizer_path(), keep_ids=False)
+    """Pack the remaining documents into training sequences, with their token ids."""
+    return packing.pack_documents(spark, docs, tokens.tokenizer_path())
 
 
 STAGES = [

@@ -11,6 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from climate_spells.llm import ans, cutting_stock, decontamination, language, line_dedup, packing
 from climate_spells.llm import personal_data, quality, simhash, substring_dedup, token_files, tokens, toxicity
 
@@ -73,6 +74,15 @@ def test_packed_pieces_cover_every_document_and_fit(spark, docs, texts):
         assert (own.offset == own.length.cumsum() - own.length).all() and own.length.sum() <= 128
 
 
+def test_the_pipeline_returns_the_tokens_of_its_sequences(spark, docs, texts):
+    from tokenizers import Tokenizer
+
+    tokenizer, found = Tokenizer.from_file(tokens.tokenizer_path()), {}
+    for row in corpus_pipeline.pack_sequences(spark, docs, "").orderBy("start").collect():
+        found.setdefault(row.doc_id, []).extend(row.ids)
+    assert found == {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, packing.END_ID] for i, t in texts.items()}
+
+
 def test_cutting_stock_meets_the_demand():
     sizes, demand = np.array([3, 5, 7, 10]), np.array([40, 31, 22, 9])
     plan = cutting_stock.solve(sizes, demand, 10)
