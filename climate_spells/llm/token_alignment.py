@@ -17,6 +17,7 @@ import hashlib
 import os
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -34,10 +35,12 @@ PIECE_VOCABULARY = "piece_bpe_32k.model"
 
 _SPACE = 32
 _META_SPACE = "▁"
-_REMEMBERED_BYTES = 64
-_REMEMBERED_PARTS = 1 << 20
+_SLICE_BYTES = 1 << 20
+_TABLE_BITS = 20
+_POOL_IDS = 1 << 22
+_JOINED_PARTS = 32
 _CHUNK_TOKENS = 1 << 19
-_CELL = 12
+_CELL = 8
 _LARGE_GROUP = 1 << 10
 
 
@@ -58,9 +61,9 @@ class ByteLevelSide:
         for entry, i in vocabulary.items():
             self.pieces[i] = bytes(byte_of[c] for c in entry) if all(c in byte_of for c in entry) else b""
 
-    def encode(self, parts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> list[list[int]]:
         """The ids of texts that begin with a space."""
-        return [e.ids for e in self.tokenizer.encode_batch(parts, add_special_tokens=False)]
+        return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 class SentencePieceSide:
@@ -73,82 +76,116 @@ class SentencePieceSide:
         names = [self.processor.id_to_piece(i) for i in range(self.processor.vocab_size())]
         if any(_META_SPACE in name.lstrip(_META_SPACE) for name in names):
             raise ValueError(f"{path}: texts can't be cut before spaces, as it has pieces that go on after one")
+        self.space = self.processor.piece_to_id(_META_SPACE)
         self.pieces = [
             bytes([int(name[3:5], 16)]) if self.processor.is_byte(i) else name.replace(_META_SPACE, " ").encode()
             for i, name in enumerate(names)
         ]
 
-    def encode(self, parts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> list[list[int]]:
         """The ids of texts that begin with a space, which the library adds, but not to an empty text."""
-        space = [self.processor.piece_to_id(_META_SPACE)]
-        return [ids or space for ids in self.processor.encode([part[1:] for part in parts], num_threads=1)]
+        return [ids or [self.space] for ids in self.processor.encode([t[1:] for t in texts], num_threads=1)]
 
 
 class PairEncoder:
     """Encodes texts with both tokenizers, remembering the parts they are made of.
 
     Neither side merges a space into what comes before it, so a text is cut before each space
-    that follows something else, and a corpus repeats most of these parts.
+    that follows something else, and a corpus repeats most of these parts. Their ids are kept
+    in a table of fixed size, by the parts' hashes.
     """
 
     def __init__(self, byte_path: str, piece_path: str):
         self.sides = ByteLevelSide(byte_path), SentencePieceSide(piece_path)
         self.lengths = [np.array([len(p) for p in side.pieces], np.int64) for side in self.sides]
-        self.known: dict[bytes, tuple | None] = {}
-
-    def _look_up(self, parts: list[bytes]) -> list[tuple[np.ndarray, np.ndarray] | None]:
-        """Both sides' ids of each part; None if their bytes differ from the part."""
-        new = [p for p in parts if p not in self.known]
-        texts = [p.decode() for p in new]
-        found = {}
-        for part, *ids in zip(new, *(side.encode(texts) for side in self.sides)):
-            same = all(b"".join(map(side.pieces.__getitem__, i)) == part for side, i in zip(self.sides, ids))
-            found[part] = tuple(np.array(i, np.int64) for i in ids) if same else None
-        result = [found[p] if p in found else self.known[p] for p in parts]
-        if len(self.known) > _REMEMBERED_PARTS:
-            self.known = {}
-        self.known |= {p: ids for p, ids in found.items() if len(p) <= _REMEMBERED_BYTES}
-        return result
+        self._forget()
+
+    def _forget(self) -> None:
+        self.keys = np.zeros(1 << _TABLE_BITS, np.uint64)
+        # For either side, where a part's ids begin in the pool, and how many there are.
+        self.places = np.zeros((2, 2, 1 << _TABLE_BITS), np.int32)
+        self.same = np.zeros(1 << _TABLE_BITS, bool)
+        self.pools = [np.zeros(0, np.int32), np.zeros(0, np.int32)]
+
+    def _ids(self, side: int, parts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all parts, how many each has, and whether their bytes are the part's.
+
+        The parts may follow each other in a text, so many are encoded as one; if any bytes
+        differ, each is encoded by itself.
+        """
+        tokenizer, joined = self.sides[side], b"".join(parts)
+        texts = [b"".join(parts[i : i + _JOINED_PARTS]).decode() for i in range(0, len(parts), _JOINED_PARTS)]
+        ids = np.fromiter(chain.from_iterable(tokenizer.encode(texts)), np.int32)
+        ends, size = np.cumsum(self.lengths[side][ids]), np.cumsum([len(p) for p in parts], dtype=np.int64)
+        last = np.searchsorted(ends, size, "right")
+        if b"".join(map(tokenizer.pieces.__getitem__, ids.tolist())) == joined and np.array_equal(ends[last - 1], size):
+            return ids, np.diff(last, prepend=0), np.ones(len(parts), bool)
+        if len(parts) == 1:
+            return ids, np.array([len(ids)]), np.zeros(1, bool)
+        each = [self._ids(side, [part]) for part in parts]
+        return tuple(np.concatenate(x) for x in zip(*each))
+
+    def _learn(self, hashes: np.ndarray, parts: list[bytes], solid: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Encode new parts and remember them; returns their places and whether their bytes are
+        kept. Only those that end in a ``solid`` character are encoded together."""
+        places, same = np.zeros((2, 2, len(parts)), np.int32), np.ones(len(parts), bool)
+        groups = [np.flatnonzero(solid), *np.flatnonzero(~solid)[:, None]]
+        for side in range(2):
+            used, added = len(self.pools[side]), []
+            for rows in groups:
+                ids, count, kept = self._ids(side, [parts[i] for i in rows.tolist()])
+                places[side, :, rows] = np.stack([used + np.cumsum(count) - count, count], axis=1)
+                same[rows] &= kept
+                used += len(ids)
+                added.append(ids)
+            self.pools[side] = np.concatenate([self.pools[side], *added])
+        at = (hashes >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
+        # Of new parts that share a slot, the last one owns it.
+        _, last = np.unique(at[::-1], return_index=True)
+        last = len(at) - 1 - last
+        self.keys[at[last]], self.places[:, :, at[last]], self.same[at[last]] = hashes[last], places[:, :, last], same[last]
+        return places, same
 
     def encode(self, piece: words.Slice) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Each side's ids of all texts of a slice, and how many each text has."""
+        if max(map(len, self.pools)) > _POOL_IDS:
+            self._forget()
         filled = np.diff(piece.offsets) > 0
         data = np.insert(piece.data, piece.offsets[:-1][filled], _SPACE)
         offsets = piece.offsets + np.concatenate([[0], np.cumsum(filled)])
-        starts = _part_starts(data, offsets[:-1][filled])
-        ends = np.append(starts[1:], len(data))
+        solid = _solid(data)
+        cut = np.append((data[1:] == _SPACE) & solid[:-1], np.zeros(min(len(data), 1), bool))
+        cut = np.roll(cut, 1)
+        cut[offsets[:-1][filled]] = True
+        starts = np.flatnonzero(cut)
+        ends = np.append(starts[1:], len(data))[: len(starts)]
         text = np.searchsorted(offsets, starts, "right") - 1
-        _, first, back = np.unique(words.hash_spans(data, starts, ends), return_index=True, return_inverse=True)
-        raw = data.tobytes()
-        ids = self._look_up([raw[s:e] for s, e in zip(starts[first].tolist(), ends[first].tolist())])
+        hashes = words.hash_spans(data, starts, ends) | np.uint64(1)
+        slots = (hashes >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
+        places, same = self.places[:, :, slots], self.same[slots]
+        missing = np.flatnonzero(self.keys[slots] != hashes)
+        if len(missing):
+            new, first, back = np.unique(hashes[missing], return_index=True, return_inverse=True)
+            first, raw = missing[first], data.tobytes()
+            parts = [raw[s:e] for s, e in zip(starts[first].tolist(), ends[first].tolist())]
+            learned, kept = self._learn(new, parts, solid[ends[first] - 1])
+            places[:, :, missing], same[missing] = learned[:, :, back], kept[back]
         lost = np.zeros(piece.rows, bool)
-        lost[text[np.array([i is None for i in ids], bool)[back]]] = True
-        back, text = back[~lost[text]], text[~lost[text]]
-        all_ids, counts = [], []
-        for side in range(2):
-            each = [np.zeros(0, np.int64) if i is None else i[side] for i in ids]
-            size = np.array([len(i) for i in each], np.int64)
-            begin = np.cumsum(size) - size
-            taken = size[back]
-            at = np.repeat(begin[back] - np.cumsum(taken) + taken, taken) + np.arange(taken.sum())
-            all_ids.append(np.concatenate([*each, np.zeros(0, np.int64)])[at])
-            counts.append(np.bincount(text, taken, piece.rows).astype(np.int64))
-        return all_ids, counts
+        lost[text[~same]] = True
+        places, text = places[:, :, ~lost[text]].astype(np.int64), text[~lost[text]]
+        ids = [pool[np.repeat(s - np.cumsum(n) + n, n) + np.arange(n.sum())] for pool, (s, n) in zip(self.pools, places)]
+        return ids, [np.bincount(text, n, piece.rows).astype(np.int64) for _, n in places]
 
 
-def _part_starts(data: np.ndarray, texts: np.ndarray) -> np.ndarray:
-    """The start of every text, and every space after a character that is surely no white space.
+def _solid(data: np.ndarray) -> np.ndarray:
+    """True for the last byte of characters that are surely no white space.
 
-    White space beyond ASCII starts with the bytes C2 or E1 to E3, as many other characters do;
-    after any of these the text is not cut.
+    White space beyond ASCII starts with the bytes C2 or E1 to E3, as many other characters do,
+    so none of these counts.
     """
-    before = np.concatenate([np.zeros(3, np.uint8), data])
-    last, second, third = before[2:-1], before[1:-2], before[:-3]
-    plain = (last > _SPACE) & (last < 127)
-    wide = (last >= 128) & (second != 0xC2) & ((third < 0xE1) | (third > 0xE3))
-    cut = (data == _SPACE) & (plain | wide)
-    cut[texts] = True
-    return np.flatnonzero(cut)
+    before = np.concatenate([np.zeros(2, np.uint8), data])
+    wide = (data >= 128) & (before[1:-1] != 0xC2) & ((before[:-2] < 0xE1) | (before[:-2] > 0xE3))
+    return (data > _SPACE) & (data < 127) | wide
 
 
 @cache
@@ -175,6 +212,22 @@ def _lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, pa.int32()))
 
 
+def _aligned(batches: Iterator[pa.RecordBatch], byte_path: str, piece_path: str) -> Iterator[pa.RecordBatch]:
+    encoder = pair_encoder(byte_path, piece_path)
+    for batch in batches:
+        for piece in words.text_slices(batch.column(1), _SLICE_BYTES):
+            ids, counts = encoder.encode(piece)
+            there = covering_tokens(counts, [known[i] for known, i in zip(encoder.lengths, ids)])
+            first = [np.repeat(np.cumsum(c) - c, own) for c, own in zip(counts[::-1], counts)]
+            columns = [batch.column(0).slice(piece.first_row, piece.rows), *map(_lists, ids, counts)]
+            columns += map(_lists, (t - f for t, f in zip(there, first)), counts)
+            yield pa.record_batch(columns, ["doc_id", "a_ids", "b_ids", "a_to_b", "b_to_a"])
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+
+
 def align_tokens(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
     """doc_id and, for every text, both sides' ids (a_ids of the byte-level tokenizer, b_ids of
     the other) with a_to_b and b_to_a: for each token, the number of the other side's token
@@ -184,21 +237,8 @@ def align_tokens(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
     tokens' bytes differ from the text on either side, have no tokens. Repeated rows are
     aligned each; other columns are ignored.
     """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = pair_encoder(byte_path, piece_path)
-        for batch in batches:
-            for piece in words.text_slices(batch.column(1)):
-                ids, counts = encoder.encode(piece)
-                there = covering_tokens(counts, [known[i] for known, i in zip(encoder.lengths, ids)])
-                first = [np.repeat(np.cumsum(c) - c, own) for c, own in zip(counts[::-1], counts)]
-                columns = [batch.column(0).slice(piece.first_row, piece.rows), *map(_lists, ids, counts)]
-                columns += map(_lists, (t - f for t, f in zip(there, first)), counts)
-                yield pa.record_batch(columns, ["doc_id", "a_ids", "b_ids", "a_to_b", "b_to_a"])
-
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     kinds = ", ".join(f"{c} array<int>" for c in ("a_ids", "b_ids", "a_to_b", "b_to_a"))
-    return texts.mapInArrow(run, f"doc_id long, {kinds}")
+    return _texts(docs).mapInArrow(lambda b: _aligned(b, byte_path, piece_path), f"doc_id long, {kinds}")
 
 
 def overlapping_tokens(aligned: DataFrame) -> DataFrame:
@@ -209,45 +249,57 @@ def overlapping_tokens(aligned: DataFrame) -> DataFrame:
     return aligned.select("doc_id", F.explode(F.array_union(forth, back)).alias("pair")).select("doc_id", "pair.*")
 
 
-def _group_pairs(ids: list[np.ndarray], sizes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(group, a << 32 | b, times) for the tokens of each group that meet.
+def _links_of(ids: list[np.ndarray], sizes: list[np.ndarray], document: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(document, a << 32 | b, times) for the tokens that meet in the groups of each document.
 
     A large group, such as a long line of dashes, has few different tokens; they are counted
     first, so that its pairs do not grow with the square of its length.
     """
     many = sizes[0] * sizes[1]
     starts = [np.cumsum(s) - s for s in sizes]
+    spread = int(ids[1].max(initial=0)) + 1
+    span = (int(ids[0].max(initial=0)) + 1) * spread
     small = np.flatnonzero(many <= _LARGE_GROUP)
     group = np.repeat(small, many[small])
     at = np.arange(len(group)) - np.repeat(np.cumsum(many[small]) - many[small], many[small])
-    a, b = ids[0][starts[0][group] + at // sizes[1][group]], ids[1][starts[1][group] + at % sizes[1][group]]
-    groups, pairs, times = [group], [a << 32 | b], [np.ones(len(group), np.int64)]
+    row, column = np.divmod(at, sizes[1][group])
+    keys = [document[group] * span + ids[0][starts[0][group] + row] * spread + ids[1][starts[1][group] + column]]
+    more = []
     for g in np.flatnonzero(many > _LARGE_GROUP).tolist():
         (a, n_a), (b, n_b) = (np.unique(i[s[g] : s[g] + n[g]], return_counts=True) for i, s, n in zip(ids, starts, sizes))
-        pairs.append((a[:, None] << 32 | b).ravel())
-        times.append((n_a[:, None] * n_b).ravel())
-        groups.append(np.full(len(pairs[-1]), g))
-    return np.concatenate(groups), np.concatenate(pairs), np.concatenate(times)
+        keys.append((document[g] * span + a[:, None] * spread + b).ravel())
+        more.append((keys[-1], (n_a[:, None] * n_b).ravel() - 1))
+    found, times = np.unique(np.concatenate(keys), return_counts=True)
+    for key, count in more:
+        times[np.searchsorted(found, key)] += count
+    owner, pair = np.divmod(found, span)
+    a, b = np.divmod(pair, spread)
+    return owner, a << 32 | b, times
+
+
+@cache
+def _digits(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers below ``count`` in decimal, in cells of fixed size, and their lengths."""
+    written = np.array([str(i) for i in range(count)], f"S{_CELL}")
+    return written.view(np.uint8).reshape(-1, _CELL), np.char.str_len(written)
 
 
 def _written(ids: list[np.ndarray], sizes: list[np.ndarray], groups: np.ndarray) -> list[bytes]:
     """Each document's groups as ``a1,a2|b1;a3|b2,b3``; ``groups`` counts them by document."""
-    cells = np.zeros((sum(map(len, ids)), _CELL), np.uint8)
+    total = sum(map(len, ids))
+    cells, width = np.zeros((total, _CELL), np.uint8), np.zeros(total + 1, np.int64)
     ends = [np.cumsum(s) for s in sizes]
     before = [np.repeat(ends[1] - sizes[1], sizes[0]), np.repeat(ends[0], sizes[1])]
-    for own, size, end, shift, stop in zip(ids, sizes, ends, before, b"|;"):
-        values, back = np.unique(own, return_inverse=True)
-        digits = np.array([str(v) for v in values.tolist()], f"S{_CELL}").view(np.uint8).reshape(-1, _CELL)
-        mark = np.full(len(own), ord(","), np.uint8)
-        mark[end - 1] = stop
+    for own, end, shift, stop in zip(ids, ends, before, b"|;"):
+        digits, length = _digits(1 << int(own.max(initial=1)).bit_length())
         at = np.arange(len(own)) + shift
-        cells[at] = digits[back] if len(own) else 0
-        cells[at, -1] = mark
+        cells[at], width[at + 1] = digits[own], length[own] + 1
+        cells[at, -1] = ord(",")
+        cells[at[end - 1], -1] = stop
     last = np.concatenate([[0], ends[0] + ends[1]])[np.concatenate([[0], np.cumsum(groups)])]
-    cells[last[1:][groups > 0] - 1, -1] = 0
-    size = np.concatenate([[0], np.cumsum((cells != 0).sum(1))])[last]
     raw = cells[cells != 0].tobytes()
-    return [raw[s:e] for s, e in zip(size[:-1].tolist(), size[1:].tolist())]
+    place = np.cumsum(width)[last].tolist()
+    return [raw[s : max(e - 1, s)] for s, e in zip(place[:-1], place[1:])]
 
 
 _LINKED = (
@@ -280,11 +332,9 @@ def _link_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             sizes = [np.diff(np.append(np.flatnonzero(o), len(o))) for o in opens]
             document = np.repeat(np.arange(part.num_rows), counts[0])[opens[0]]
             groups = np.bincount(document, minlength=part.num_rows)
-            group, pair, times = _group_pairs(ids, sizes)
-            pairs, number = np.unique(pair, return_inverse=True)
-            link, back = np.unique(document[group] * max(len(pairs), 1) + number, return_inverse=True)
-            owner, number = np.divmod(link, max(len(pairs), 1))
-            times = np.bincount(back, times, len(link)).astype(np.int64)
+            owner, pair, times = _links_of(ids, sizes, document)
+            pairs = np.unique(pair)
+            number = np.searchsorted(pairs, pair)
             ends = pa.array(np.searchsorted(owner, np.arange(part.num_rows + 1)), pa.int32())
             digests = [hashlib.sha256(w).hexdigest() if w else "" for w in _written(ids, sizes, groups)]
             once = pa.array(np.minimum(np.arange(part.num_rows + 1), 1) * len(pairs), pa.int32())
@@ -313,16 +363,18 @@ def _sum_links(documents: pa.Table, pairs: pa.Table) -> pa.Table:
     return kept
 
 
-def link_statistics(spark: SparkSession, aligned: DataFrame) -> DataFrame:
-    """For each document of ``align_tokens``: its tokens, groups and links, and how common its
-    links are in the corpus.
+def link_statistics(spark: SparkSession, docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
+    """For each document, aligned as by ``align_tokens``: its tokens, groups and links, and how
+    common its links are in the corpus.
 
     A link is an occurrence of two tokens, one of each side, in one group. The count of a pair
     of ids is the number of documents that link it. count_sum adds the counts of a document's
     links, and n_best counts the links than which their a id has no more common one.
     groups_sha256 is the checksum of the groups' ids, empty without tokens.
     """
-    linked = materialize(spark, aligned.mapInArrow(_link_documents, _LINKED), "token-links")
+    # Tokens take far more room than texts, so they are linked in the task that makes them.
+    link = lambda batches: _link_documents(_aligned(batches, byte_path, piece_path))
+    linked = materialize(spark, _texts(docs).mapInArrow(link, _LINKED), "token-links")
     listed = linked.where("size(pairs) > 0").select("chunk", F.posexplode(F.arrays_zip("pairs", "documents")).alias("number", "p"))
     listed = listed.select("chunk", "number", F.col("p.pairs").alias("pair"), F.col("p.documents").alias("documents"))
     counts = listed.groupBy("pair").agg(F.sum("documents").alias("count"))
@@ -340,5 +392,5 @@ def aligned_documents(spark: SparkSession, data_dir: str, tokenizers: str | None
     """Token alignment of all documents, summed up by document."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     paths = [tokenizer_path(tokenizers, name) for name in (BYTE_VOCABULARY, PIECE_VOCABULARY)]
-    found = link_statistics(spark, align_tokens(docs, *paths))
+    found = link_statistics(spark, docs, *paths)
     return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

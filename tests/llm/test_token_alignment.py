@@ -72,7 +72,7 @@ def test_parts_encode_as_whole_texts(paths, texts):
 def test_groups_links_and_counts(spark, monkeypatch, paths, texts, chunk):
     monkeypatch.setattr(token_alignment, "_CHUNK_TOKENS", chunk)
     rows = list(enumerate(texts))
-    aligned = align_tokens(spark.createDataFrame([(*r, 1, "clash") for r in rows], SCHEMA).repartition(3), *paths)
+    docs = spark.createDataFrame([(*r, 1, "clash") for r in rows], SCHEMA).repartition(3)
     groups, overlaps = _expected(pair_encoder(*paths), texts)
     links = [Counter((x, y) for a, b in doc for x in a for y in b) for doc in groups]
     held = Counter(pair for doc in links for pair in doc)
@@ -86,13 +86,13 @@ def test_groups_links_and_counts(spark, monkeypatch, paths, texts, chunk):
             i, sum(len(a) for a, _ in doc), sum(len(b) for _, b in doc), len(doc), own.total(), hashlib.sha256(text.encode()).hexdigest() if text else "",
             sum(n for pair, n in own.items() if held[pair] == best[pair[0]]), sum(n * held[pair] for pair, n in own.items()),
         ))
-    assert sorted(map(tuple, link_statistics(spark, aligned).collect())) == expected
+    assert sorted(map(tuple, link_statistics(spark, docs, *paths).collect())) == expected
     found = defaultdict(set)
-    for row in overlapping_tokens(aligned).collect():
+    for row in overlapping_tokens(align_tokens(docs, *paths)).collect():
         found[row.doc_id].add((row.a, row.b))
     assert all(found[i] == pairs for i, pairs in enumerate(overlaps) if pairs is not None)
 
 
 def test_empty_table(spark, paths):
     docs = spark.createDataFrame([], SCHEMA)
-    assert link_statistics(spark, align_tokens(docs, *paths)).count() == 0
+    assert link_statistics(spark, docs, *paths).count() == 0
