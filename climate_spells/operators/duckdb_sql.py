@@ -429,3 +429,35 @@ FROM series s
 LEFT JOIN spell_days w ON w.kind = 'warm' AND w.station = s.station AND w.date = s.date
 LEFT JOIN spell_days c ON c.kind = 'cold' AND c.station = s.station AND c.date = s.date
 GROUP BY 1, 2"""
+
+# Every late delivery's stations are rebuilt whole, before and after it, under a station key
+# that names the delivery and the state.
+LATE_DELIVERY_WAVE_CHANGES_SQL = f"""WITH {CLEAN_ROWS_CTE},
+deliveries AS (SELECT source_file, max(loaded_at) AS landed_at FROM daily_obs GROUP BY source_file),
+dated AS (SELECT r.*, d.landed_at FROM clean_rows r JOIN deliveries d USING (source_file)),
+late AS (
+  SELECT source_file AS file, landed_at AS landed, unnest(list_distinct(list(station))) AS number
+  FROM dated GROUP BY source_file, landed_at
+  HAVING CAST(timezone('UTC', landed_at) AS DATE) - max(date) >= 14
+),
+series AS (
+  SELECT {{'file': file, 'landed': landed, 'number': number, 'after': after}} AS station, date, max_temp_c, min_temp_c
+  FROM late JOIN dated ON station = number AND (landed_at < landed OR (landed_at = landed AND source_file <= file)),
+       (VALUES (true), (false)) AS states(after)
+  WHERE after OR source_file <> file
+  QUALIFY row_number() OVER (PARTITION BY file, number, after, date
+                             ORDER BY loaded_at DESC, source_file DESC, line_no DESC) = 1
+), {PUBLISHED_CTE},
+states AS (SELECT kind, station.file AS file, station.landed AS landed, station.number AS number,
+                  station.after AS after, from_date, to_date, duration_days AS days FROM published),
+compared AS (
+  SELECT a.*, (SELECT max(b.days) FROM states b
+               WHERE b.file = a.file AND b.number = a.number AND b.kind = a.kind AND b.after <> a.after
+                 AND b.from_date <= a.to_date AND a.from_date <= b.to_date) AS other_days
+  FROM states a
+)
+SELECT file AS source_file, timezone('UTC', landed) AS landed_at, kind, number AS station, from_date, to_date,
+       CASE WHEN NOT after THEN 'removed' WHEN other_days IS NULL THEN 'created' ELSE 'extended' END AS change,
+       CASE WHEN after THEN other_days ELSE days END AS old_duration_days,
+       CASE WHEN after THEN days END AS new_duration_days
+FROM compared WHERE other_days IS NULL OR (after AND days > other_days)"""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from climate_spells import schemas
 from climate_spells.functions.temperature import utc_timestamp
-from climate_spells.operators import quality, regional_events, series_stats, spell_index, wave_stats
+from climate_spells.operators import late_changes, quality, regional_events, series_stats, spell_index, wave_stats
 from climate_spells.operators.observations import clean_observations as clean_rows_of
 from climate_spells.operators.observations import clean_with_lineage
 from climate_spells.operators.observations import latest_daily_series as series_of
@@ -292,6 +292,11 @@ def late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.late_deliveries(clean_with_lineage(_raw(spark, data_dir)))
 
 
+def late_delivery_wave_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The waves that each late delivery created, extended or removed when it landed."""
+    return late_changes.late_delivery_wave_changes(spark, _raw(spark, data_dir))
+
+
 def unregistered_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations reporting without a registry row, and registry rows that never report."""
     return quality.unregistered_stations(_raw(spark, data_dir), load(spark, data_dir, "stations"))
