@@ -33,23 +33,75 @@ KEY_PREFIXES = r"^(AKIA|ASIA|AIza|ghp_|gho_|sk-|sk_|pk_|xox[abp]-|glpat-)"
 ROUNDS = 10
 _LABELERS = 4
 _FORMS = 4
+_SPAN = "struct<start:int,end:int,value:string>"
+_BLOCK = 64
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.transform(F.array(value), lambda known: use(known))[0]
+
+
+def _scan(items: Column, carry: Column, out_type: str, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """Collect what ``step`` makes of each item and of what the items before it left.
+
+    ``step`` takes (carry, item) and returns the next carry and an array of results. Appending
+    copies an array, so items are taken in blocks: a first pass finds what each block starts
+    with, and only the results of one block are appended to each other.
+    """
+    empty = F.array().cast(f"array<{out_type}>")
+
+    def one(sofar: Column, item: Column) -> Column:
+        left, result = step(sofar["carry"], item)
+        return F.struct(left.alias("carry"), F.concat(sofar["out"], result).alias("out"))
+
+    def starts(blocks: Column) -> Column:
+        left = lambda sofar, part: F.aggregate(part, F.element_at(sofar, -1), lambda c, item: step(c, item)[0])
+        return F.aggregate(blocks, F.array(carry), lambda sofar, part: F.concat(sofar, F.array(left(sofar, part))))
+
+    def results(blocks: Column, carries: Column) -> Column:
+        begin = lambda i: F.struct(F.get(carries, i).alias("carry"), empty.alias("out"))
+        return F.flatten(F.transform(blocks, lambda part, i: F.aggregate(part, begin(i), one)["out"]))
+
+    def cut(known: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(known), F.lit(1)), F.lit(_BLOCK))
+        return F.transform(firsts, lambda first: F.slice(known, first, F.lit(_BLOCK)))
+
+    blocks = _once(items, cut)
+    return _once(blocks, lambda known: _once(starts(known), lambda carries: results(known, carries)))
 
 
 def _spans(text: str, pattern: str, hint: Column) -> Column:
     """All matches as (start, end, value), in code points; ``hint`` is true if there can be one."""
     found = F.when(hint, F.regexp_extract_all(F.col(text), F.lit(pattern), F.lit(0)))
     between = F.split(F.col(text), pattern, -1)
-    empty = F.array().cast("array<struct<start:int,end:int,value:string>>")
 
-    def add(sofar: Column, pair: Column) -> Column:
-        start = sofar["at"] + F.length(pair["0"])
+    def add(at: Column, pair: Column) -> tuple[Column, Column]:
+        start = at + F.length(pair["0"])
         end = start + F.length(pair["1"])
-        span = F.struct(start.alias("start"), end.alias("end"), pair["1"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(sofar["spans"], F.array(span)).alias("spans"))
+        return end, F.array(F.struct(start.alias("start"), end.alias("end"), pair["1"].alias("value")))
 
-    start = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
     pairs = F.arrays_zip(F.slice(between, 1, F.size(found)).alias("0"), found.alias("1"))
-    return F.when(F.size(found) > 0, F.aggregate(pairs, start, add)["spans"]).otherwise(empty)
+    return F.when(F.size(found) > 0, _scan(pairs, F.lit(0), _SPAN, add)).otherwise(F.array().cast(f"array<{_SPAN}>"))
+
+
+def _outside(candidates: Column, spans: Column) -> Column:
+    """The candidates that don't lie within one of the spans.
+
+    In the order of their starts, a candidate lies within a span if any so far ends as late.
+    """
+
+    def mark(found: Column, own: int) -> Column:
+        fields = lambda s: F.struct(s["start"].alias("start"), F.lit(own).alias("own"), s["end"].alias("end"), s["value"].alias("value"))
+        return F.transform(found, fields)
+
+    def check(furthest: Column, item: Column) -> tuple[Column, Column]:
+        free = (item["own"] == 1) & (item["end"] > furthest)
+        kept = F.when(free, F.array(F.struct(*[item[c].alias(c) for c in ("start", "end", "value")])))
+        return F.when(item["own"] == 0, F.greatest(furthest, item["end"])).otherwise(furthest), F.coalesce(kept, F.array().cast(f"array<{_SPAN}>"))
+
+    mixed = F.array_sort(F.concat(mark(spans, 0), mark(candidates, 1)))
+    return F.when((F.size(spans) == 0) | (F.size(candidates) == 0), candidates).otherwise(_scan(mixed, F.lit(-1), _SPAN, check))
 
 
 def _digits(value: Column) -> Column:
@@ -119,13 +171,15 @@ def find_spans(docs: DataFrame) -> DataFrame:
     found = texts.select(
         "doc_id", *(_spans("text", p, has[k]).alias(k) for k, p in patterns.items()), _spans("text", CANDIDATE, digit).alias("candidates")
     )
+    # Stored, as what follows uses each list of matches many times, and would search again.
+    found = materialize(docs.sparkSession, found, "personal-data")
     checks = {"ip": _is_ip, "card": _is_card, "phone": _is_phone}
     for kind, check in checks.items():
         found = found.withColumn(kind, _passing(kind, check))
     places = {k: F.transform(k, lambda s: F.struct(s["start"], s["end"])).alias(k) for k in patterns}
     base = F.concat(*patterns)
-    free = F.filter("candidates", lambda c: ~F.exists(base, lambda s: (s["start"] <= c["start"]) & (c["end"] <= s["end"])))
-    return found.select("doc_id", *places.values(), F.transform(free, _judge).alias("candidates"))
+    found = found.withColumn("candidates", _outside(F.col("candidates"), base))
+    return found.select("doc_id", *places.values(), F.transform("candidates", _judge).alias("candidates"))
 
 
 def _sum(terms: list[Column]) -> Column:
