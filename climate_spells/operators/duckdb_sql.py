@@ -461,3 +461,20 @@ SELECT file AS source_file, timezone('UTC', landed) AS landed_at, kind, number A
        CASE WHEN after THEN other_days ELSE days END AS old_duration_days,
        CASE WHEN after THEN days END AS new_duration_days
 FROM compared WHERE other_days IS NULL OR (after AND days > other_days)"""
+
+# Without the p-value, as DuckDB has no normal distribution.
+WAVE_DAY_TRENDS_SQL = f"""WITH {SERIES_CTE}, {PUBLISHED_CTE},
+counted AS (
+  SELECT kind, station, year(date) AS year FROM series, (VALUES ('heat'), ('cold')) AS kinds(kind)
+  GROUP BY ALL HAVING count(*) >= 330
+),
+yearly AS (
+  SELECT c.kind, c.station, c.year, coalesce(sum(duration_days), 0) AS days
+  FROM counted c LEFT JOIN published p ON p.kind = c.kind AND p.station = c.station AND year(from_date) = c.year
+  GROUP BY ALL
+)
+SELECT a.kind, a.station, CAST(count(DISTINCT a.year) AS BIGINT) AS years,
+       CAST(coalesce(sum(sign(b.days - a.days)), 0) AS BIGINT) AS score,
+       median((b.days - a.days) / (b.year - a.year)) AS slope
+FROM yearly a LEFT JOIN yearly b ON a.kind = b.kind AND a.station = b.station AND b.year > a.year
+GROUP BY a.kind, a.station"""

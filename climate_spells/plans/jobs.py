@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from climate_spells import schemas
 from climate_spells.functions.temperature import utc_timestamp
-from climate_spells.operators import late_changes, quality, regional_events, series_stats, spell_index, wave_stats
+from climate_spells.operators import late_changes, quality, regional_events, return_levels, series_stats, spell_index
+from climate_spells.operators import wave_stats, wave_trends
 from climate_spells.operators.observations import clean_observations as clean_rows_of
 from climate_spells.operators.observations import clean_with_lineage
 from climate_spells.operators.observations import latest_daily_series as series_of
@@ -212,6 +213,19 @@ def regional_heat_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return regional_events.regional_heat_events(spark, heat_waves(spark, data_dir), load(spark, data_dir, "stations"))
 
 
+def wave_day_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per kind and station: whether wave days become more or fewer over the years, and how fast."""
+    series = materialize(spark, _series(spark, data_dir), "wave_day_trends")
+    return wave_trends.wave_day_trends(series, find_published_waves(series))
+
+
+def wave_return_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per kind and station: the wave length and peak to expect once in 10 and in 50 years."""
+    series = materialize(spark, _series(spark, data_dir), "wave_return_levels")
+    published = materialize(spark, find_published_waves(series), "wave_return_levels")
+    return return_levels.wave_return_levels(series, published)
+
+
 def station_wave_lookup(spark: SparkSession, data_dir: str, station: int = LOOKUP_STATION) -> DataFrame:
     """All waves of one station; the station filter is pushed to the landed-row scan."""
     raw = _raw(spark, data_dir).where(F.col("STN") == F.lit(station))
