@@ -478,3 +478,18 @@ SELECT a.kind, a.station, CAST(count(DISTINCT a.year) AS BIGINT) AS years,
        median((b.days - a.days) / (b.year - a.year)) AS slope
 FROM yearly a LEFT JOIN yearly b ON a.kind = b.kind AND a.station = b.station AND b.year > a.year
 GROUP BY a.kind, a.station"""
+
+# All pairs of equal days, joined where they follow each other at the same distance.
+COPIED_STRETCHES_SQL = f"""WITH {SERIES_CTE},
+pairs AS (
+  SELECT a.station, a.date, b.station AS other_station, b.date - a.date AS shift, a.max_temp_c AS high, a.min_temp_c AS low
+  FROM series a JOIN series b ON a.max_temp_c IS NOT DISTINCT FROM b.max_temp_c AND a.min_temp_c IS NOT DISTINCT FROM b.min_temp_c
+  WHERE a.station < b.station OR (a.station = b.station AND a.date < b.date)
+),
+islands AS (
+  SELECT *, date - CAST(row_number() OVER (PARTITION BY station, other_station, shift ORDER BY date) AS INTEGER) AS island FROM pairs
+)
+SELECT station, min(date) AS from_date, other_station, CAST(min(date) + CAST(shift AS INTEGER) AS DATE) AS other_from_date,
+       CAST(count(*) AS BIGINT) AS days
+FROM islands GROUP BY station, other_station, shift, island
+HAVING count(*) >= 30 AND count(DISTINCT {{'high': high, 'low': low}}) >= 10"""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from climate_spells import schemas
 from climate_spells.functions.temperature import utc_timestamp
+from climate_spells.operators import copied_stretches as copies
 from climate_spells.operators import late_changes, quality, regional_events, return_levels, series_stats, spell_index
 from climate_spells.operators import wave_stats, wave_trends
 from climate_spells.operators.observations import clean_observations as clean_rows_of
@@ -306,6 +307,11 @@ def late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.late_deliveries(clean_with_lineage(_raw(spark, data_dir)))
 
 
+def copied_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of equal stretches of 30 days or more at two stations or in two periods."""
+    return copies.copied_stretches(spark, _series(spark, data_dir))
+
+
 def late_delivery_wave_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The waves that each late delivery created, extended or removed when it landed."""
     return late_changes.late_delivery_wave_changes(spark, _raw(spark, data_dir))

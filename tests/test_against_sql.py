@@ -55,6 +55,7 @@ CASES = {
     "csv_roundtrip": sql.HEAT_WAVES_SQL,
     "rule_wave_days": sql.RULE_WAVE_DAYS_SQL,
     "late_deliveries": sql.LATE_DELIVERIES_SQL,
+    "copied_stretches": sql.COPIED_STRETCHES_SQL,
     "late_delivery_wave_changes": sql.LATE_DELIVERY_WAVE_CHANGES_SQL,
     "spell_duration_index": sql.SPELL_DURATION_INDEX_SQL,
 }
