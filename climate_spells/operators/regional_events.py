@@ -20,8 +20,8 @@ RADIUS_KM = 200.0
 _DAY_NUMBERS = 1 << 22
 
 
-def nearby_stations(stations: DataFrame, radius_km: float = RADIUS_KM) -> DataFrame:
-    """(station, near) for every two stations at most ``radius_km`` apart, both ways.
+def station_distances(stations: DataFrame, radius_km: float) -> DataFrame:
+    """(station, near, km) for every two stations at most ``radius_km`` apart, both ways.
 
     Stations are put into cubes as wide as the radius, in space around the Earth's centre,
     and each meets only those of its own and the adjoining cubes. So the poles and the date
@@ -46,7 +46,12 @@ def nearby_stations(stations: DataFrame, radius_km: float = RADIUS_KM) -> DataFr
     )
     distance = 2 * EARTH_RADIUS_KM * F.asin(F.least(half_chord, F.lit(1.0)))
     pairs = placed.join(around, ["x", "y", "z"])
-    return pairs.where((F.col("station") != F.col("near")) & (distance <= radius_km)).select("station", "near")
+    return pairs.where((F.col("station") != F.col("near")) & (distance <= radius_km)).select("station", "near", distance.alias("km"))
+
+
+def nearby_stations(stations: DataFrame, radius_km: float = RADIUS_KM) -> DataFrame:
+    """(station, near) for every two stations at most ``radius_km`` apart, both ways."""
+    return station_distances(stations, radius_km).select("station", "near")
 
 
 def regional_heat_events(spark: SparkSession, heat: DataFrame, stations: DataFrame, radius_km: float = RADIUS_KM) -> DataFrame:

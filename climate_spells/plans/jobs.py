@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from climate_spells import schemas
 from climate_spells.functions.temperature import utc_timestamp
+from climate_spells.operators import break_points
 from climate_spells.operators import copied_stretches as copies
 from climate_spells.operators import late_changes, quality, regional_events, return_levels, series_stats, spell_index
 from climate_spells.operators import wave_stats, wave_trends
@@ -307,6 +308,12 @@ def late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.late_deliveries(clean_with_lineage(_raw(spark, data_dir)))
 
 
+def station_break_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in which a station's temperatures shift against its neighbours'."""
+    series = materialize(spark, _series(spark, data_dir), "station_break_points")
+    return break_points.station_break_points(spark, series, load(spark, data_dir, "stations"))
+
+
 def copied_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of equal stretches of 30 days or more at two stations or in two periods."""
     return copies.copied_stretches(spark, _series(spark, data_dir))
