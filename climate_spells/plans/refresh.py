@@ -38,13 +38,13 @@ from climate_spells.sources import exports
 from climate_spells.sources.tables import (
     BUCKET,
     bucket_count,
+    newest_versions,
     read_bucketed,
     read_table,
     replace_buckets,
     station_bucket,
     subfolders,
     table_exists,
-    table_versions,
     write_table,
 )
 
@@ -186,7 +186,7 @@ def merge_rows(spark: SparkSession, rows: DataFrame, series_path: str, buckets:
     merged = latest_of(merged, ["station", "date"], values).select(*STORED_SERIES.fieldNames())
     replace_buckets(merged.withColumn(BUCKET, bucket), series_path, count)
     root = f"{series_path}/buckets={count}"
-    written = f"{root}/version={table_versions(spark, root)[-1]}"
+    written = f"{root}/version={next(newest_versions(spark, root))}"
     return sorted(int(name.split("=")[1]) for name in subfolders(spark, written, f"{BUCKET}="))
 
 

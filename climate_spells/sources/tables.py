@@ -12,6 +12,9 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,25 +68,20 @@ def _fs_and_path(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def table_versions(spark: SparkSession, path: str, committed_only: bool = True) -> list[int]:
-    """Version numbers of a versioned table (sub-folders ``version=<n>``).
+def table_versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of all versions of a table (sub-folders ``version=<n>``), complete or not."""
+    return sorted(int(name.split("=", 1)[1]) for name in subfolders(spark, path, "version="))
+
 
-    A version counts as committed once Spark's ``_SUCCESS`` marker is in it; a version a
-    stopped job left half-written is never read, and its number is never reused.
+def newest_versions(spark: SparkSession, path: str) -> Iterator[int]:
+    """The complete versions from the newest on; storage is asked only about those taken.
+
+    A version is complete once Spark's ``_SUCCESS`` marker is in it. One that a stopped job
+    left half-written is never read, and its number is never reused.
     """
-    if not table_exists(spark, path):
-        return []
-    fs, root = _fs_and_path(spark, path)
-    jvm = spark.sparkContext._jvm
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if not name.startswith("version="):
-            continue
-        if committed_only and not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            continue
-        out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+    for version in reversed(table_versions(spark, path)):
+        if table_exists(spark, f"{path}/version={version}/_SUCCESS"):
+            yield version
 
 
 def subfolders(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
@@ -98,17 +96,17 @@ def subfolders(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
 
 def next_version_path(spark: SparkSession, path: str) -> str:
     """A folder for a new version, numbered after every version present."""
-    versions = table_versions(spark, path, committed_only=False)
+    versions = table_versions(spark, path)
     return f"{path}/version={(versions[-1] + 1) if versions else 1}"
 
 
 def current_path(spark: SparkSession, path: str) -> str:
     """The folder that holds the table's data now: its newest complete version, or the
     path itself for a table without versions."""
-    versions = table_versions(spark, path)
-    if versions:
-        return f"{path}/version={versions[-1]}"
-    if not table_exists(spark, path) or table_versions(spark, path, committed_only=False):
+    newest = next(newest_versions(spark, path), None)
+    if newest is not None:
+        return f"{path}/version={newest}"
+    if not table_exists(spark, path) or table_versions(spark, path):
         raise MissingTableError(path)
     return path
 
@@ -116,6 +114,9 @@ def current_path(spark: SparkSession, path: str) -> str:
 # Column of a bucketed table's rows, while they are written, with the bucket of the station.
 BUCKET = "bucket"
 
+# File of a bucketed table's version that tells which version has each bucket's newest rows.
+BUCKET_LIST = "_buckets.json"
+
 # Buckets of a new station-bucketed table. Choose it so that one bucket (one write task)
 # stays around a few hundred MB; the table's folder names record it.
 DEFAULT_BUCKETS = 64
@@ -140,23 +141,55 @@ def replace_buckets(rows: DataFrame, path: str, buckets: int) -> None:
     ``BUCKET``); buckets without rows in ``rows`` are left as they are.
 
     The buckets are written once, as a new version, which readers see when it is complete.
+    A list of where each bucket stands now is then put beside them, so that a read doesn't
+    have to look through the versions before.
     """
+    spark, root = rows.sparkSession, f"{path}/buckets={buckets}"
     # One task per bucket, so each bucket is one file rather than one per input task.
-    by_bucket = rows.repartition(buckets, F.col(BUCKET))
-    target = next_version_path(rows.sparkSession, f"{path}/buckets={buckets}")
+    by_bucket = rows.repartitionById(buckets, F.col(BUCKET))
+    target = next_version_path(spark, root)
     by_bucket.write.mode("errorifexists").partitionBy(BUCKET).parquet(target)
+    # Renamed once it is whole, so no reader meets half a list.
+    fs, unfinished = _fs_and_path(spark, f"{target}/{BUCKET_LIST}.unfinished")
+    out = fs.create(unfinished, False)
+    out.write(json.dumps(bucket_versions(spark, root)).encode())
+    out.close()
+    fs.rename(unfinished, _fs_and_path(spark, f"{target}/{BUCKET_LIST}")[1])
+
+
+def bucket_versions(spark: SparkSession, root: str) -> dict[int, int]:
+    """The newest complete version that has each bucket.
+
+    Versions are read from the newest back to the first with a list. That is the newest itself,
+    unless a job was stopped between writing its buckets and their list.
+    """
+    found: dict[int, int] = {}
+    for version in newest_versions(spark, root):
+        folder = f"{root}/version={version}"
+        listed = table_exists(spark, f"{folder}/{BUCKET_LIST}")
+        if listed:
+            fs, listing = _fs_and_path(spark, f"{folder}/{BUCKET_LIST}")
+            stream = fs.open(listing)
+            known = json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+            stream.close()
+        else:
+            known = {name.split("=")[1]: version for name in subfolders(spark, folder, f"{BUCKET}=")}
+        for bucket, place in known.items():
+            found.setdefault(int(bucket), place)
+        if listed:
+            break
+    return found
 
 
 def read_bucketed(spark: SparkSession, path: str, schema: T.StructType, only: list[int] | None = None) -> DataFrame:
     """A bucketed table (empty when absent), optionally only some buckets: each bucket from
     the newest complete version that has it."""
     root = f"{path}/buckets={bucket_count(spark, path)}"
-    newest: dict[int, str] = {}
-    for version in reversed(table_versions(spark, root)):
-        folder = f"{root}/version={version}"
-        for name in subfolders(spark, folder, f"{BUCKET}="):
-            newest.setdefault(int(name.split("=")[1]), f"{folder}/{name}")
-    paths = [p for b, p in sorted(newest.items()) if only is None or b in only]
+    paths = [
+        f"{root}/version={version}/{BUCKET}={bucket}"
+        for bucket, version in sorted(bucket_versions(spark, root).items())
+        if only is None or bucket in only
+    ]
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
