@@ -116,18 +116,6 @@ def wave_gaps(published: DataFrame) -> DataFrame:
     )
 
 
-def wave_day_series(series: DataFrame, heat: DataFrame, cold: DataFrame) -> DataFrame:
-    """The series with each day marked by the start of the heat and cold wave covering
-    it (NULL when none). Days inside a wave's span that are not candidates are covered."""
-    heat_days = wave_days(heat.select("station", "from_date", "to_date", F.col("from_date").alias("heat_from")), "heat_from")
-    cold_days = wave_days(cold.select("station", "from_date", "to_date", F.col("from_date").alias("cold_from")), "cold_from")
-    marks = heat_days.select("station", "date", "heat_from", F.lit(None).cast("date").alias("cold_from")).unionByName(
-        cold_days.select("station", "date", F.lit(None).cast("date").alias("heat_from"), "cold_from")
-    )
-    marks = marks.groupBy("station", "date").agg(F.max("heat_from").alias("heat_from"), F.max("cold_from").alias("cold_from"))
-    return series.select("station", "date", "max_temp_c", "min_temp_c").join(marks, ["station", "date"], "left")
-
-
 def wave_definition_diff(row_waves: DataFrame, calendar_waves: DataFrame) -> DataFrame:
     """Match row-adjacent and calendar-adjacent waves of a station by overlapping spans.
 

@@ -90,6 +90,8 @@ def _read_members(member_glob: str, with_lines: bool):
     import of this package needed there."""
     columns_out = [f.name for f in _MEMBER_SCHEMA.fields]
     marker, order = HEADER_MARKER, STATUSES
+    # Python takes these four control characters for white space; the rows' own test doesn't.
+    separators = "\x1c\x1d\x1e\x1f"
 
     def scan(stream) -> dict:
         found = {"lines": [] if with_lines else None, "header_no": None, "header": None, "data_lines": 0, "status": "no_header"}
@@ -100,7 +102,7 @@ def _read_members(member_glob: str, with_lines: bool):
             if found["header"] is None:
                 if line[: len(marker)] == marker:
                     found |= {"header_no": number, "header": line, "status": "empty"}
-            elif line and not line.isspace():
+            elif line and (not line.isspace() or any(c in line for c in separators)):
                 found["data_lines"] += 1
                 if found["status"] == "empty":  # the first data line decides if the header fits
                     found["status"] = "ok" if line.count(",") == found["header"].count(",") else "header_width"
