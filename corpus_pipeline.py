@@ -7,6 +7,8 @@ and reads it again for the next, so a stage that fails can start from what is st
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,16 +16,23 @@ from climate_spells.llm import decontamination, line_dedup, packing, simhash, to
 from climate_spells.plans.workspace import materialize
 
 
-def _without(spark: SparkSession, docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose id is not in ``rejected``; documents without an id stay."""
-    return docs.join(materialize(spark, rejected.select("doc_id"), "rejected"), "doc_id", "left_anti").select(docs.columns)
+def _drop(spark: SparkSession, docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` without the rows that ``find`` returns.
+
+    ``find`` sees each stored row's number as its doc_id, so rows that share an id, or have
+    none, are judged one by one.
+    """
+    names = docs.columns
+    stored = materialize(spark, docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    rejected = find(stored.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"))
+    return stored.join(materialize(spark, rejected, "rejected"), "_row", "left_anti").select(names)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that score as toxic by the labelled examples."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~toxicity.held_out())
-    scores = toxicity.score_toxicity(spark, docs, toxicity.learn(spark, docs, labels))
-    return _without(spark, docs, scores.where("predicted = 1"))
+    index = toxicity.learn(spark, docs, labels)
+    return _drop(spark, docs, lambda rows: toxicity.score_toxicity(spark, rows, index).where("predicted = 1"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,14 +45,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of near duplicates."""
-    return _without(spark, docs, simhash.near_duplicates(spark, docs).where("doc_id != component_id"))
+    """Keep one document, the first stored, of each group of near duplicates."""
+    return _drop(spark, docs, lambda rows: simhash.near_duplicates(spark, rows).where("doc_id != component_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that repeat a passage of a benchmark item."""
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    return _without(spark, docs, decontamination.find_test_passages(spark, docs, benchmark).where("size(hit_from) > 0"))
+    return _drop(spark, docs, lambda rows: decontamination.find_test_passages(spark, rows, benchmark).where("size(hit_from) > 0"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
