@@ -61,7 +61,7 @@ def _windows(ranks: np.ndarray, at: np.ndarray, ends: np.ndarray, depth: int) ->
     return np.where(places < ends[:, None], ranks[np.minimum(places, len(ranks) - 1)], 0)
 
 
-def prepare_tests(items: list[str], texts: list[str | None], depth: int = WINDOW_WORDS) -> TestSuffixes:
+def prepare_tests(items: list[str | None], texts: list[str | None], depth: int = WINDOW_WORDS) -> TestSuffixes:
     """Cut the items into windows: every ``depth`` consecutive words, or the whole of a shorter item."""
     hashes, at, ends, owner = [], [], [], []
     base = 0
@@ -146,7 +146,7 @@ def _search_texts(
                 pa.array(np.diff(bounds)),
                 pa.ListArray.from_arrays(lists.astype(np.int32), starts - own),
                 pa.ListArray.from_arrays(lists.astype(np.int32), ends - own),
-                pa.array([sorted(set(x)) for x in items], pa.list_(pa.string())),
+                pa.array([sorted(set(x) - {None}) for x in items], pa.list_(pa.string())),
             ]
             names = ["doc_id", "n_words", "hit_from", "hit_to", "items"]
             if keep_text:
@@ -165,14 +165,14 @@ def find_test_passages(
 
     Returns doc_id, n_words, hit_from and hit_to (the verbatim stretches, in words, ends
     exclusive, longest possible) and items (ids as strings, each once). A null text has no
-    words; an item without words matches nothing; items without an id are left out, and
-    rows that share an id are one item. Documents that share an id stay rows of their own.
+    words; an item without words matches nothing; items without an id cover words but are not
+    listed, and rows that share an id are one item. Documents that share an id stay rows of their own.
     Other columns are ignored, and empty tables give empty or clean results. Test items
     beyond ``block_bytes`` are searched in several passes over the documents, so what each
     task holds of them stays bounded.
     """
     tests = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text"))
-    tests = tests.where("item_id is not null and text is not null")
+    tests = tests.where("text is not null")
     size = tests.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(size / block_bytes))
     found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))

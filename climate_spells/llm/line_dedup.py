@@ -11,6 +11,9 @@ A repeated run of any length is the union of short ones: the shortest run with e
 characters from its first line, and the shortest up to each line that has enough before it
 in the run. So doubling stops at the depth that decides those, and rounds don't grow with
 the length of copied documents.
+
+Every stored row has a number of its own, so rows that share an id, or have none, are
+documents of their own.
 """
 
 from __future__ import annotations
@@ -29,6 +32,8 @@ MIN_CHARACTERS = 40
 
 _BLANK = " \t\n\v\f\r"
 _LINE_FEED = 10
+_LAST = (1 << 63) - 1  # documents without an id come last
+_PLACE = ("doc_id", "row", "line")
 
 
 def _number_lines(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
@@ -51,15 +56,15 @@ def _number_lines(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.
             need = np.where(stop <= first[text + 1], stop - at, 0)
             end = np.minimum(np.searchsorted(total, total[1:] + least) - 1, first[text + 1])
             most = np.where(need > 0, np.maximum(end - at, need), 0)
-            doc_id = batch.column(0).slice(piece.first_row, piece.rows).take(pa.array(text))
-            columns = [doc_id, at - first[text], words.hash_spans(data, starts, ends).view(np.int64), size, need, most]
-            yield pa.record_batch([pa.array(c) for c in columns], ["doc_id", "line", "a", "b", "need", "most"])
+            doc_id, row = (batch.column(k).slice(piece.first_row, piece.rows).take(pa.array(text)) for k in (0, 2))
+            columns = [doc_id, row, at - first[text], words.hash_spans(data, starts, ends).view(np.int64), size, need, most]
+            yield pa.record_batch([pa.array(c) for c in columns], ["doc_id", "row", "line", "a", "b", "need", "most"])
 
 
 def _rank(spark: SparkSession, rows: DataFrame) -> DataFrame:
     """Replace the pair (a, b) of each row by its place in the order of all pairs, with the
     first position that has it. Rows whose pair occurs once are gone."""
-    pairs = rows.groupBy("a", "b").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "line")).alias("original"))
+    pairs = rows.groupBy("a", "b").agg(F.count("*").alias("n"), F.min(F.struct(*_PLACE)).alias("original"))
     order = pairs.where("n > 1").orderBy("a", "b").select("a", "b", F.monotonically_increasing_id().alias("rank"), "original")
     ranked = rows.join(materialize(spark, order, "line-dedup"), ["a", "b"]).drop("a", "b")
     return materialize(spark, ranked, "line-dedup")
@@ -67,21 +72,22 @@ def _rank(spark: SparkSession, rows: DataFrame) -> DataFrame:
 
 def _ahead(rows: DataFrame, ranked: DataFrame, lines: str) -> DataFrame:
     """Rows paired with the rank that stands ``lines`` further on in the same document."""
-    there = ranked.select("doc_id", F.col("line").alias("line_there"), F.col("rank").alias("b"))
+    there = ranked.select("row", F.col("line").alias("line_there"), F.col("rank").alias("b"))
     here = rows.withColumn("line_there", F.expr(f"line + {lines}")).drop("original")
-    return here.join(there, ["doc_id", "line_there"]).drop("line_there").withColumnRenamed("rank", "a")
+    return here.join(there, ["row", "line_there"]).drop("line_there").withColumnRenamed("rank", "a")
 
 
 def repeated_runs(spark: SparkSession, docs: DataFrame, least: int = MIN_CHARACTERS) -> DataFrame:
-    """(doc_id, line, lines): the later copies of runs with ``least`` characters, by the
+    """(row, line, lines): the later copies of runs with ``least`` characters, by the
     shortest run from each line and the shortest up to each line. Together they cover every
-    longer repeated run to its last line."""
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
-    schema = "doc_id long, line long, a long, b long, need long, most long"
+    longer repeated run to its last line. ``docs`` has doc_id, text and a distinct row number."""
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST))
+    texts = docs.select(doc_id.alias("doc_id"), F.col("text").cast("string"), "row")
+    schema = "doc_id long, row long, line long, a long, b long, need long, most long"
     numbered = materialize(spark, texts.mapInArrow(lambda x: _number_lines(x, least), schema), "line-dedup")
-    later = F.struct("doc_id", "line") > F.col("original")
+    later = F.struct(*_PLACE) > F.col("original")
     ranked, depth = _rank(spark, numbered), 1
-    found = ranked.where("need = 1").where(later).select("doc_id", "line", F.col("need").alias("lines"))
+    found = ranked.where("need = 1").where(later).select("row", "line", F.col("need").alias("lines"))
     while True:
         deepest = ranked.agg(F.max("most")).first()[0] or 0
         if deepest <= depth:
@@ -90,8 +96,10 @@ def repeated_runs(spark: SparkSession, docs: DataFrame, least: int = MIN_CHARACT
         lengths = F.expr(f"explode(sequence(greatest(need, {depth + 1}), least(most, {2 * depth})))")
         short = ranked.where(f"need between 1 and {2 * depth} and most > {depth}").withColumn("lines", lengths)
         names = _ahead(short, ranked, f"lines - {depth}").withColumn("b", F.struct("b", "lines"))
-        runs = names.groupBy("a", "b").agg(F.min(F.struct("doc_id", "line")).alias("original"))
-        copies = names.join(runs, ["a", "b"]).where(later).select("doc_id", "line", "lines")
+        runs = names.groupBy("a", "b").agg(F.count("*").alias("n"), F.min(F.struct(*_PLACE)).alias("original"))
+        # Stored first, so that the join can split a run with very many copies.
+        runs = materialize(spark, runs.where("n > 1").drop("n"), "line-dedup")
+        copies = names.join(runs, ["a", "b"]).where(later).select("row", "line", "lines")
         found = found.union(copies)
         if deepest <= 2 * depth:
             return found
@@ -117,15 +125,17 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, least: int = MIN_CHARACTER
     number of lines that went.
 
     A run is one or more lines in a row with ``least`` characters or more together; lines
-    without text are skipped over and stay. "First" is by doc_id, then by place in the text.
-    Null texts and documents without an id stay as they are. Rows that share an id are one
-    document's copies and are not compared with each other. Other columns are kept; one
-    that is named n_removed is replaced.
+    without text are skipped over and stay. A line goes if it lies in a run that also starts
+    at an earlier place. Runs may overlap, so of equal short lines in a row only the first
+    stays. "First" is by doc_id (missing ids last), then by stored row, then by place in the
+    text. Rows that share an id are compared like any others. Null texts stay as they are.
+    Other columns are kept; one that is named n_removed is replaced.
     """
-    runs = repeated_runs(spark, docs, least).groupBy("doc_id").agg(F.collect_list(F.struct("line", "lines")).alias("_runs"))
-    runs = runs.withColumnRenamed("doc_id", "_run_id")
-    docs = docs.drop("n_removed", "_runs", "_run_id")
-    joined = docs.join(runs, F.col("doc_id").cast("long") == F.col("_run_id"), "left").drop("_run_id")
+    docs = docs.drop("n_removed", "_runs", "_row")
+    stored = materialize(spark, docs.withColumn("_row", F.monotonically_increasing_id()), "line-dedup")
+    runs = repeated_runs(spark, stored.select("doc_id", "text", F.col("_row").alias("row")), least)
+    runs = runs.groupBy(F.col("row").alias("_row")).agg(F.collect_list(F.struct("line", "lines")).alias("_runs"))
+    joined = stored.join(runs, "_row", "left").select(*docs.columns, "_runs")
     names = docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

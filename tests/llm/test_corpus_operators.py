@@ -95,7 +95,7 @@ def test_test_passages_are_found_word_for_word(spark, docs, texts, block_bytes):
     items = [("a", texts[9][:200]), ("b", "the of"), ("c", None), ("d", "!"), ("a", "ALPHA e"), (None, "the")]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
     windows: dict[tuple, set] = {}
-    for item, text in items[:-1]:
+    for item, text in items:
         found = word.findall(_lower(text))
         for k in range(max(len(found) - 9, 1 if found else 0)):
             windows.setdefault(tuple(found[k : k + 10]), set()).add(item)
@@ -106,7 +106,7 @@ def test_test_passages_are_found_word_for_word(spark, docs, texts, block_bytes):
                 if tuple(own[k : k + len(window)]) == window:
                     hit |= set(range(k, k + len(window)))
                     by |= holders
-        assert row.n_words == len(own) and row["items"] == sorted(by)
+        assert row.n_words == len(own) and row["items"] == sorted(by - {None})
         assert {k for a, b in zip(row.hit_from, row.hit_to) for k in range(a, b)} == hit
 
 
@@ -244,3 +244,46 @@ def test_substrings_of_documents_without_an_id_or_with_the_same_id(spark):
     found = substring_dedup.dedup_substrings(spark, spark.createDataFrame(texts, "doc_id long, text string"))
     kept = sorted((r.doc_id or 0, bytes(r.kept)) for r in found.collect())
     assert kept == sorted([(0, b""), (0, b"xy"), (4, b"first "), (4, b"short"), (5, b"z" * 150), (5, b"z" * 150)])
+
+
+def test_rows_that_share_an_id_or_have_none_lose_only_copied_lines(spark):
+    line, other = "a copied line " * 4, "a line of its own " * 4
+    texts = [(7, line), (7, f"{line}\n{other}"), (None, f"{line}\nshort"), (None, None), (8, other), (9, "x" * 22 + ("\n" + "x" * 22) * 2)]
+    found = line_dedup.dedup_lines(spark, spark.createDataFrame(texts, "doc_id long, text string").coalesce(1))
+    kept = sorted((r.doc_id or 0, r.text or "") for r in found.collect())
+    assert kept == sorted([(7, line), (7, other), (0, "short"), (0, ""), (8, ""), (9, "x" * 22)])
+
+
+@pytest.fixture
+def corpus(spark, tmp_path):
+    """A folder of made-up tables; two insults stand for toxic words."""
+    plain = [" ".join(f"w{i * 37 + k * k}" for k in range(40)) for i in range(60)]
+    labelled = [(i, t + " vilenog brasket" * (i % 4 == 0), int(i % 4 == 0)) for i, t in enumerate(plain)]
+    schema = "doc_id long, text string, toxic int"
+    spark.createDataFrame(labelled, schema).select("doc_id", "toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(None, plain[50])], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame(labelled, schema).select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    return str(tmp_path), plain
+
+
+def test_stages_judge_rows_with_shared_or_missing_ids_one_by_one(spark, corpus):
+    folder, plain = corpus
+    stages = dict(corpus_pipeline.STAGES)
+    learnt = spark.read.parquet(f"{folder}/documents.parquet").collect()
+    bad = "vilenog brasket " * 3
+    rows = [(r.doc_id, r.text, "s") for r in learnt] + [(1, bad, "x"), (None, bad, "x"), (None, "clean words", "x")]
+    left = stages["toxicity"](spark, spark.createDataFrame(rows, "doc_id long, text string, score string"), folder)
+    assert left.columns == ["doc_id", "text", "score"]
+    assert {r.text for r in left.collect()} == {plain[i] for i in range(60) if i % 4} | {"clean words"}
+    rows = [(1, plain[1]), (1, plain[2]), (1, plain[1]), (None, plain[2]), (None, plain[3]), (2, None)]
+    left = stages["near_duplicates"](spark, spark.createDataFrame(rows, "doc_id long, text string"), folder)
+    assert sorted(r.text or "" for r in left.collect()) == sorted(["", plain[1], plain[2], plain[3]])
+    rows = [(1, plain[1]), (1, "so " + plain[50]), (None, plain[50]), (None, plain[3]), (2, None)]
+    left = stages["decontamination"](spark, spark.createDataFrame(rows, "doc_id long, text string"), folder)
+    assert sorted(r.text or "" for r in left.collect()) == sorted(["", plain[1], plain[3]])
+
+
+def test_the_whole_pipeline_packs_what_the_stages_keep(spark, corpus):
+    folder, plain = corpus
+    packed = {r.doc_id for r in corpus_pipeline.run(spark, folder).collect()}
+    assert packed == {i for i in range(60) if i % 4 and i != 50}
