@@ -218,11 +218,30 @@ def test_classifiers_learn_from_one_half_and_judge_the_other(spark):
 
 
 def test_pruned_search_finds_the_nearest_examples():
+    # Made-up words, some in most texts and some in few; vectors are built word by word.
     rng = np.random.default_rng(4)
-    texts = pa.array([" ".join(f"{chr(97 + k)}{chr(97 + k)}rd" for k in rng.integers(0, 26, 12)) for _ in range(700)])
-    index = toxicity.build_index(np.arange(700), texts, rng.integers(0, 2, 700), {0: 1.0, 1: 1.0})
-    best, _ = toxicity.nearest(index.vectors.T[:50], index, 5)
-    assert np.allclose(best, -np.sort(-(index.vectors.T[:50] @ index.vectors), axis=1)[:, :5], atol=1e-5)
+    stock = ["".join(chr(97 + int(d)) for d in f"{k:03}") for k in range(900)]
+    texts = [" ".join(stock[k] for k in np.minimum(rng.zipf(1.3, 30), 900) - 1) for _ in range(700)]
+    toxic, idf = rng.integers(0, 2, 700), {}
+    hashes, text = toxicity.text_words(next(toxicity.words.text_slices(pa.array(texts))))
+    terms = np.unique(hashes)
+    held = [set(t.split()) for t in texts]
+    for word in set().union(*held):
+        have = np.array([word in h for h in held])
+        gap, share = have[toxic == 1].mean() - have[toxic == 0].mean(), have.mean()
+        idf[word] = np.log(701 / have.sum()), gap**2 / max(share * (1 - share), 1 / 701)
+    names = [*idf]
+    vectors = np.array([[np.log1p(t.split().count(w)) * idf[w][0] * idf[w][1] for w in names] for t in texts])
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    counted = toxicity.count_terms(hashes, text, terms)
+    weights = np.log(701 / np.bincount(counted.term))
+    index = toxicity.build_index(np.arange(700), toxic, counted, terms, weights, {0: 1.0, 1: 1.0})
+    assert 0 < len(index.vectors) < len(index.terms)
+    own = toxicity.count_terms(hashes[text < 50], text[text < 50], index.terms)
+    best, which = toxicity.nearest(toxicity.weigh(own, index.weights, 50), 50, index, 5)
+    cosines = vectors[:50] @ vectors.T
+    assert np.allclose(best, -np.sort(-cosines, axis=1)[:, :5], atol=1e-3)
+    assert np.allclose(best, np.take_along_axis(cosines, index.ids[which], axis=1), atol=1e-3)
 
 
 def test_empty_tables_give_empty_results(spark, docs):
