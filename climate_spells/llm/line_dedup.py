@@ -12,7 +12,7 @@ characters from its first line, and the shortest up to each line that has enough
 in the run. So doubling stops at the depth that decides those, and rounds don't grow with
 the length of copied documents.
 
-Every stored row has a number of its own, so rows that share an id, or have none, are
+Every row has a key of its own, so rows that share an id, or have none, are
 documents of their own.
 """
 
@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climate_spells.llm import words
+from climate_spells.llm.row_keys import with_row_keys
 from climate_spells.plans.workspace import materialize
 
 MIN_CHARACTERS = 40
@@ -72,15 +73,15 @@ def _rank(spark: SparkSession, rows: DataFrame) -> DataFrame:
 
 def _ahead(rows: DataFrame, ranked: DataFrame, lines: str) -> DataFrame:
     """Rows paired with the rank that stands ``lines`` further on in the same document."""
-    there = ranked.select("row", F.col("line").alias("line_there"), F.col("rank").alias("b"))
+    there = ranked.select("doc_id", "row", F.col("line").alias("line_there"), F.col("rank").alias("b"))
     here = rows.withColumn("line_there", F.expr(f"line + {lines}")).drop("original")
-    return here.join(there, ["row", "line_there"]).drop("line_there").withColumnRenamed("rank", "a")
+    return here.join(there, ["doc_id", "row", "line_there"]).drop("line_there").withColumnRenamed("rank", "a")
 
 
 def repeated_runs(spark: SparkSession, docs: DataFrame, least: int = MIN_CHARACTERS) -> DataFrame:
     """(row, line, lines): the later copies of runs with ``least`` characters, by the
     shortest run from each line and the shortest up to each line. Together they cover every
-    longer repeated run to its last line. ``docs`` has doc_id, text and a distinct row number."""
+    longer repeated run to its last line. ``docs`` has doc_id, text and row, a key for each row."""
     doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST))
     texts = docs.select(doc_id.alias("doc_id"), F.col("text").cast("string"), "row")
     schema = "doc_id long, row long, line long, a long, b long, need long, most long"
@@ -127,15 +128,15 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, least: int = MIN_CHARACTER
     A run is one or more lines in a row with ``least`` characters or more together; lines
     without text are skipped over and stay. A line goes if it lies in a run that also starts
     at an earlier place. Runs may overlap, so of equal short lines in a row only the first
-    stays. "First" is by doc_id (missing ids last), then by stored row, then by place in the
-    text. Rows that share an id are compared like any others. Null texts stay as they are.
+    stays. "First" is by doc_id (missing ids last), then in a fixed order of the rows that share
+    an id, then by place in the text. Rows that share an id are compared like any others. Null texts stay as they are.
     Other columns are kept; one that is named n_removed is replaced.
     """
     docs = docs.drop("n_removed", "_runs", "_row")
-    stored = materialize(spark, docs.withColumn("_row", F.monotonically_increasing_id()), "line-dedup")
-    runs = repeated_runs(spark, stored.select("doc_id", "text", F.col("_row").alias("row")), least)
+    keyed = with_row_keys(spark, docs, "_row")
+    runs = repeated_runs(spark, keyed.select("doc_id", "text", F.col("_row").alias("row")), least)
     runs = runs.groupBy(F.col("row").alias("_row")).agg(F.collect_list(F.struct("line", "lines")).alias("_runs"))
-    joined = stored.join(runs, "_row", "left").select(*docs.columns, "_runs")
+    joined = keyed.join(runs, "_row", "left").select(*docs.columns, "_runs")
     names = docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -270,7 +270,17 @@ def test_rows_that_share_an_id_or_have_none_lose_only_copied_lines(spark):
     texts = [(7, line), (7, f"{line}\n{other}"), (None, f"{line}\nshort"), (None, None), (8, other), (9, "x" * 22 + ("\n" + "x" * 22) * 2)]
     found = line_dedup.dedup_lines(spark, spark.createDataFrame(texts, "doc_id long, text string").coalesce(1))
     kept = sorted((r.doc_id or 0, r.text or "") for r in found.collect())
-    assert kept == sorted([(7, line), (7, other), (0, "short"), (0, ""), (8, ""), (9, "x" * 22)])
+    # Either row of id 7 may count as the first.
+    assert kept[:2] == [(0, ""), (0, "short")] and kept[4:] == [(8, ""), (9, "x" * 22)]
+    assert kept[2:4] in ([(7, line), (7, other)], [(7, ""), (7, f"{line}\n{other}")])
+
+
+def test_exact_copies_under_one_id_lose_their_lines_but_once(spark):
+    text = "\n".join(["a line that is copied " * 2, "short"])
+    rows = [(3, text, k) for k in range(5)] + [(None, None, 5), (None, None, 6)]
+    found = line_dedup.dedup_lines(spark, spark.createDataFrame(rows, "doc_id long, text string, n int"))
+    assert sorted(r.text or "" for r in found.collect()) == [""] * 6 + [text]
+    assert sorted(r.n for r in found.collect()) == list(range(7))
 
 
 @pytest.fixture
