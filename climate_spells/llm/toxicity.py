@@ -31,7 +31,7 @@ REJECT = 0.3
 _BLOCK = 128
 _COMMON = 1 / 32  # share of the examples from which a word's postings are stored densely
 _DOUBT = 0.1  # cosine that the base rate weighs in a vote
-_ROWS = 512
+_ROWS = 128
 _ROUNDING = 1e-5
 _LETTER = words.byte_class(bytes([*range(97, 123), *range(128, 256)]))
 
@@ -84,8 +84,8 @@ def count_terms(hashes: np.ndarray, text: np.ndarray, terms: np.ndarray) -> Term
 
 def weigh(counted: Terms, weights: np.ndarray, rows: int) -> Terms:
     """Turn counts into vectors of length one."""
-    value = np.log1p(counted.value) * weights[counted.term]
-    norm = np.sqrt(np.bincount(counted.text, weights=value**2, minlength=rows))
+    value = (np.log1p(counted.value) * weights[counted.term]).astype(np.float32)
+    norm = np.sqrt(np.bincount(counted.text, weights=value**2, minlength=rows)).astype(np.float32)
     return counted._replace(value=value / norm[counted.text])
 
 
@@ -103,7 +103,7 @@ def build_index(ids: np.ndarray, toxic: np.ndarray, counted: Terms, terms: np.nd
     weights = idf * gap**2 / np.maximum(share * (1 - share), 1 / (n + 1))
     useful = weights > 0
     told = useful[counted.term]
-    counted = Terms(counted.text[told], (np.cumsum(useful) - 1)[counted.term[told]], counted.value[told])
+    counted = Terms(counted.text[told], (np.cumsum(useful, dtype=np.int32) - 1)[counted.term[told]], counted.value[told])
     terms, weights, with_term = terms[useful], weights[useful], with_term[useful]
     text, term, value = weigh(counted, weights, n)
 
@@ -112,7 +112,7 @@ def build_index(ids: np.ndarray, toxic: np.ndarray, counted: Terms, terms: np.nd
     rising = np.argsort(value, kind="stable")
     strongest[text[rising]] = term[rising]
     order = np.lexsort((strongest, toxic))
-    text = np.argsort(order)[text]
+    text = np.argsort(order).astype(np.int32)[text]
 
     common = with_term > n * _COMMON
     dense = np.where(common, np.cumsum(common) - 1, -1)
@@ -126,7 +126,7 @@ def build_index(ids: np.ndarray, toxic: np.ndarray, counted: Terms, terms: np.nd
     rarity = np.array([1 / rates[int(x)] for x in toxic])
     base_rate = float((rarity * toxic).sum() / rarity.sum()) if n else 0.0
     return Index(
-        terms, weights, dense, vectors, largest, bounds, text[by_term], value[by_term].astype(np.float32),
+        terms, weights, dense, vectors, largest, bounds, text[by_term], value[by_term],
         toxic[order], rarity[order], ids[order], base_rate,
     )
 
@@ -190,7 +190,7 @@ def _example_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             counted = count_terms(hashes, text, terms)
             bounds = np.searchsorted(counted.text, np.arange(piece.rows + 1)).astype(np.int32)
             columns = [batch.column(k).slice(piece.first_row, piece.rows) for k in (0, 2)]
-            columns += [pa.ListArray.from_arrays(bounds, x) for x in (terms[counted.term].view(np.int64), counted.value)]
+            columns += [pa.ListArray.from_arrays(bounds, x) for x in (terms[counted.term].view(np.int64), counted.value.astype(np.int32))]
             yield pa.record_batch(columns, ["doc_id", "toxic", "terms", "counts"])
 
 
@@ -228,14 +228,16 @@ def learn(spark: SparkSession, docs: DataFrame, labels: DataFrame, toxic: int =
     chosen = labels.where(draw < limit)  # about toxic + clean rows at most
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     texts = texts.where("text is not null").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic")
-    rows = texts.mapInArrow(_example_terms, "doc_id long, toxic int, terms array<long>, counts array<long>")
+    rows = texts.mapInArrow(_example_terms, "doc_id long, toxic int, terms array<long>, counts array<int>")
     rows = rows.groupBy("doc_id").agg(F.min(F.struct("toxic", "terms", "counts")).alias("one"))
     examples = rows.select("doc_id", "one.*").orderBy("doc_id").toArrow().combine_chunks()
     ids, toxic_ids, held, times = (examples[c].combine_chunks() for c in ("doc_id", "toxic", "terms", "counts"))
     terms, term = np.unique(held.flatten().to_numpy().view(np.uint64), return_inverse=True)
-    text = np.repeat(np.arange(len(ids)), held.value_lengths().to_numpy())
+    text = np.repeat(np.arange(len(ids), dtype=np.int32), held.value_lengths().to_numpy())
+    counted = Terms(text, term.astype(np.int32), times.flatten().to_numpy())
+    del examples, held, term  # the driver holds the examples' terms once
     idf = np.log((1 + docs.count()) / np.maximum(document_frequencies(spark, docs, terms), 1))
-    return build_index(ids.to_numpy(), toxic_ids.to_numpy().astype(np.int64), Terms(text, term, times.flatten().to_numpy()), terms, idf, rates)
+    return build_index(ids.to_numpy(), toxic_ids.to_numpy().astype(np.int64), counted, terms, idf, rates)
 
 
 def score_toxicity(spark: SparkSession, docs: DataFrame, index: Index, reject: float = REJECT) -> DataFrame:
