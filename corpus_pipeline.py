@@ -13,19 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climate_spells.llm import decontamination, line_dedup, packing, simhash, tokens, toxicity
+from climate_spells.llm.row_keys import with_row_keys
 from climate_spells.plans.workspace import materialize
 
 
 def _drop(spark: SparkSession, docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``docs`` without the rows that ``find`` returns.
 
-    ``find`` sees each stored row's number as its doc_id, so rows that share an id, or have
+    ``find`` sees a key of each row as its doc_id, so rows that share an id, or have
     none, are judged one by one.
     """
     names = docs.columns
-    stored = materialize(spark, docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    rejected = find(stored.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"))
-    return stored.join(materialize(spark, rejected, "rejected"), "_row", "left_anti").select(names)
+    keyed = with_row_keys(spark, docs, "_row")
+    rejected = find(keyed.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"))
+    return keyed.join(materialize(spark, rejected, "rejected"), "_row", "left_anti").select(names)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -45,7 +46,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document, the first stored, of each group of near duplicates."""
+    """Keep one document of each group of near duplicates."""
     return _drop(spark, docs, lambda rows: simhash.near_duplicates(spark, rows).where("doc_id != component_id"))
 
 
