@@ -10,7 +10,8 @@ lines that occur more than once take part.
 A repeated run of any length is the union of short ones: the shortest run with enough
 characters from its first line, and the shortest up to each line that has enough before it
 in the run. So doubling stops at the depth that decides those, and rounds don't grow with
-the length of copied documents.
+the length of copied documents. Each round keeps only the lines of such runs that are
+longer than its depth: among lines of usual length there are hardly any.
 
 Every row has a key of its own, so rows that share an id, or have none, are
 documents of their own.
@@ -40,7 +41,8 @@ _PLACE = ("doc_id", "row", "line")
 def _number_lines(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
     """Each line with text: its number, its content's hash and length, and how many lines a
     run from there needs to have ``least`` characters (0: the text ends before). With up to
-    ``most`` lines, the run has fewer without its first line."""
+    ``most`` lines, the run has fewer without its first line. ``reach`` is the greatest power of
+    two below the length of such a run around the line (0: none)."""
     for batch in batches:
         for piece in words.text_slices(batch.column(1)):
             data = piece.data
@@ -57,9 +59,14 @@ def _number_lines(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.
             need = np.where(stop <= first[text + 1], stop - at, 0)
             end = np.minimum(np.searchsorted(total, total[1:] + least) - 1, first[text + 1])
             most = np.where(need > 0, np.maximum(end - at, need), 0)
+            reach, depth = np.zeros(len(at), np.int64), 1
+            while len(long := np.flatnonzero(most > depth)):
+                opened = np.bincount(long, minlength=len(at) + 1) - np.bincount(long + most[long], minlength=len(at) + 1)
+                reach[np.cumsum(opened)[:-1] > 0] = depth
+                depth *= 2
             doc_id, row = (batch.column(k).slice(piece.first_row, piece.rows).take(pa.array(text)) for k in (0, 2))
-            columns = [doc_id, row, at - first[text], words.hash_spans(data, starts, ends).view(np.int64), size, need, most]
-            yield pa.record_batch([pa.array(c) for c in columns], ["doc_id", "row", "line", "a", "b", "need", "most"])
+            columns = [doc_id, row, at - first[text], words.hash_spans(data, starts, ends).view(np.int64), size, need, most, reach]
+            yield pa.record_batch([pa.array(c) for c in columns], ["doc_id", "row", "line", "a", "b", "need", "most", "reach"])
 
 
 def _rank(spark: SparkSession, rows: DataFrame) -> DataFrame:
@@ -84,7 +91,7 @@ def repeated_runs(spark: SparkSession, docs: DataFrame, least: int = MIN_CHARACT
     longer repeated run to its last line. ``docs`` has doc_id, text and row, a key for each row."""
     doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST))
     texts = docs.select(doc_id.alias("doc_id"), F.col("text").cast("string"), "row")
-    schema = "doc_id long, row long, line long, a long, b long, need long, most long"
+    schema = "doc_id long, row long, line long, a long, b long, need long, most long, reach long"
     numbered = materialize(spark, texts.mapInArrow(lambda x: _number_lines(x, least), schema), "line-dedup")
     later = F.struct(*_PLACE) > F.col("original")
     ranked, depth = _rank(spark, numbered), 1
@@ -93,6 +100,7 @@ def repeated_runs(spark: SparkSession, docs: DataFrame, least: int = MIN_CHARACT
         deepest = ranked.agg(F.max("most")).first()[0] or 0
         if deepest <= depth:
             return found
+        ranked = ranked.where(f"reach >= {depth}")
         # A run of depth to 2 * depth lines is two overlapping prefixes of known rank.
         lengths = F.expr(f"explode(sequence(greatest(need, {depth + 1}), least(most, {2 * depth})))")
         short = ranked.where(f"need between 1 and {2 * depth} and most > {depth}").withColumn("lines", lengths)
@@ -104,7 +112,7 @@ def repeated_runs(spark: SparkSession, docs: DataFrame, least: int = MIN_CHARACT
         found = found.union(copies)
         if deepest <= 2 * depth:
             return found
-        ranked, depth = _rank(spark, _ahead(ranked, ranked, str(depth))), 2 * depth
+        ranked, depth = _rank(spark, _ahead(ranked.where(f"reach >= {2 * depth}"), ranked, str(depth))), 2 * depth
 
 
 def _without(text: str, runs: list[dict]) -> tuple[str, int]:
