@@ -19,6 +19,8 @@ from climate_spells.plans.workspace import materialize
 
 #: Days replayed on either side of a change at first: enough to reach another season.
 MARGIN_DAYS = 400
+#: Replayed periods meet the values of their days by blocks of so many days.
+BLOCK_DAYS = 128
 
 
 def station_day_versions(raw: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
@@ -53,8 +55,11 @@ def _replay(versions: DataFrame, zones: DataFrame) -> DataFrame:
 
     ``station`` becomes (at, number, after), so that each state is a series of its own.
     """
-    days = zones.withColumn("date", F.explode(F.sequence("start", "stop"))).withColumnRenamed("station", "number")
-    held = versions.withColumnRenamed("station", "number").join(days, ["number", "date"])
+    block = lambda date: F.floor(F.unix_date(date) / BLOCK_DAYS)
+    blocks = zones.withColumn("block", F.explode(F.sequence(block("start"), block("stop")))).withColumnRenamed("station", "number")
+    held = versions.withColumn("block", block("date")).withColumnRenamed("station", "number")
+    # The zones' file says little about their size as rows, so they are never sent whole to every task.
+    held = held.join(blocks.hint("merge"), ["number", "block"]).where("date between start and stop")
     open_end = F.col("until").isNull()
     states = F.array(
         F.when((F.col("since") < F.col("at")) & (open_end | (F.col("until") >= F.col("at"))), False),
@@ -107,7 +112,9 @@ def late_delivery_wave_changes(spark: SparkSession, raw: DataFrame, margin_days:
     settled = near.withColumns({"at": F.col("station.at"), "number": F.col("station.number")}).join(cut, ["at", "number"], "left_anti")
     replayed = settled.select(series).union(_replay(versions, whole).select(series))
     found = find_published_waves(replayed).select("kind", "station.*", "from_date", "to_date", "duration_days")
-    found = materialize(spark, found, "late-changes-waves")
+    # A wave that is the same before and after matches only itself, and is no change.
+    found = found.groupBy(*[c for c in found.columns if c != "after"]).agg(F.count("*").alias("states"), F.first("after").alias("after"))
+    found = materialize(spark, found.where("states = 1").drop("states"), "late-changes-waves")
     return compare_states(found.where("after").drop("after"), found.where("not after").drop("after"))
 
 
@@ -115,8 +122,8 @@ def compare_states(after: DataFrame, before: DataFrame) -> DataFrame:
     """Waves created, removed and extended between two states of each (at, number, kind)."""
     key = ["at", "number", "kind"]
     old = before.withColumnsRenamed({"from_date": "old_from", "to_date": "old_to", "duration_days": "old_days"})
-    days = [w.withColumn("date", F.explode(F.sequence(a, b))) for w, a, b in ((after, "from_date", "to_date"), (old, "old_from", "old_to"))]
-    matches = days[0].join(days[1], [*key, "date"]).select(*key, "from_date", "old_from", "old_days")
+    shared = (F.col("from_date") <= F.col("old_to")) & (F.col("old_from") <= F.col("to_date"))
+    matches = after.join(old, key).where(shared).select(*key, "from_date", "old_from", "old_days")
     longest = matches.groupBy(*key, "from_date").agg(F.max("old_days").alias("old_days"))
     change = F.when(F.col("old_days").isNull(), "created").when(F.col("duration_days") > F.col("old_days"), "extended")
     gained = after.join(longest, [*key, "from_date"], "left").withColumn("change", change).where("change is not null")

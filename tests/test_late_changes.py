@@ -47,3 +47,14 @@ def test_changes_equal_full_rebuilds(spark, tmp_path, data_root, seed, margin):
 
 def test_no_deliveries_give_no_changes(spark):
     assert late_changes.late_delivery_wave_changes(spark, spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_replayed_periods_are_not_broadcast(spark, capsys):
+    """A few bytes of periods become very many rows, too many for every task to hold."""
+    raw = spark.createDataFrame(_deliveries(1), SCHEMA)
+    versions = late_changes.station_day_versions(raw)
+    edges = "date'2019-01-01' start", "date'2021-01-01' stop"
+    zones = versions.where("late").selectExpr("since at", "station", *edges).distinct()
+    late_changes._replay(spark.createDataFrame(versions.collect(), versions.schema), spark.createDataFrame(zones.collect(), zones.schema)).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
