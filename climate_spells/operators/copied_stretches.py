@@ -2,7 +2,8 @@
 
 Equal days in a row form a run. Within a copied stretch all runs but the first and the last
 are whole at both places, so eight runs in a row, by value and length, are a fingerprint that
-every copy with ten different days shares. Fingerprints that match at the same distance and
+every copy with ten different days shares. It is kept as a hash of 128 bits, which sorts and
+compares fast, and which two different fingerprints never share in practice. Fingerprints that match at the same distance and
 follow each other are one copy, which then grows by as much of the next run on either side as
 both places share. A stuck sensor is a single run, however long, and gives no fingerprints.
 """
@@ -37,23 +38,33 @@ def equal_runs(series: DataFrame) -> DataFrame:
     )
 
 
-def copied_stretches(spark: SparkSession, series: DataFrame, min_days: int = MIN_DAYS) -> DataFrame:
-    """One row per pair of copies of at least ``min_days`` days and ten different days that
-    can't be made longer: (station, from_date) is the lower start, and days the length."""
-    runs = materialize(spark, equal_runs(series), "copied-stretches")
+def fingerprints(runs: DataFrame) -> DataFrame:
+    """Eight runs in a row from each run on, as two hashes, with their length in days and the
+    runs on either side."""
     order = Window.partitionBy("station", "segment").orderBy("run")
-    whole = order.rowsBetween(0, FINGERPRINT_RUNS - 1)
     edge = F.struct("value", "days")
-    prints = runs.select(
-        "station", "run", "start",
-        F.collect_list(edge).over(whole).alias("print"),
-        F.sum("days").over(whole).alias("length"),
+    high, low = F.col("value.max_temp_c"), F.col("value.min_temp_c")
+    # Hashes pass over NULL, so they also take in which values are NULL.
+    coded = runs.withColumn("code", F.xxhash64(high, high.isNull(), low, low.isNull(), "days"))
+    codes = [F.lead("code", k).over(order).alias(f"code{k}") for k in range(FINGERPRINT_RUNS)]
+    ahead = coded.select(
+        "station", "run", "start", *codes,
+        F.sum("days").over(order.rowsBetween(0, FINGERPRINT_RUNS - 1)).alias("length"),
         F.lag(edge).over(order).alias("left"),
         F.lead(edge, FINGERPRINT_RUNS).over(order).alias("right"),
-    ).where(F.size("print") == FINGERPRINT_RUNS)
-    other = prints.select("print", *[F.col(c).alias(f"other_{c}") for c in ("station", "run", "start", "left", "right")])
+    ).where(F.col(f"code{FINGERPRINT_RUNS - 1}").isNotNull())
+    names = [f"code{k}" for k in range(FINGERPRINT_RUNS)]
+    return ahead.withColumns({"print": F.xxhash64(*names), "print2": F.xxhash64(F.lit(1), *names)}).drop(*names)
+
+
+def copied_stretches(spark: SparkSession, series: DataFrame, min_days: int = MIN_DAYS) -> DataFrame:
+    """One row per pair of copies of at least ``min_days`` days and ten different days that
+    can't be made longer: (station, from_date) is the lower start, and days the length."""
+    runs = materialize(spark, equal_runs(series), "copied-stretches")
+    prints = fingerprints(runs)
+    other = prints.select("print", "print2", *[F.col(c).alias(f"other_{c}") for c in ("station", "run", "start", "left", "right")])
     lower = F.struct("station", "run") < F.struct(F.col("other_station").alias("station"), F.col("other_run").alias("run"))
-    pairs = prints.join(other, "print").where(lower).drop("print").withColumn("shift", F.col("other_run") - F.col("run"))
+    pairs = prints.join(other, ["print", "print2"]).where(lower).drop("print", "print2").withColumn("shift", F.col("other_run") - F.col("run"))
 
     def shared(side: str) -> Column:
         """Days that both places share of the run beyond the fingerprints."""
@@ -72,6 +83,7 @@ def copied_stretches(spark: SparkSession, series: DataFrame, min_days: int = MIN
         F.expr("date_sub(a.other_start, cast(a.l as int))").alias("other_from_date"), length.alias("days"),
         F.explode(F.sequence(F.col("a.run") - (F.col("a.l") > 0).cast("int"), F.col("z.run") + FINGERPRINT_RUNS - 1 + (F.col("z.r") > 0).cast("int"))).alias("run"),
     ).where(F.col("days") >= min_days)
+    found = materialize(spark, found, "copied-stretches")  # usually few rows next to all runs
     columns = ["station", "from_date", "other_station", "other_from_date", "days"]
     different = found.join(runs.select("station", "run", "value"), ["station", "run"]).groupBy(*columns).agg(F.size(F.collect_set("value")).alias("n"))
     return different.where(F.col("n") >= MIN_DISTINCT).select(*columns)

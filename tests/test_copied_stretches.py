@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import numpy as np
 
-from climate_spells.operators.copied_stretches import copied_stretches
+from climate_spells.operators.copied_stretches import copied_stretches, equal_runs, fingerprints
 
 SCHEMA = "station long, date date, max_temp_c double, min_temp_c double"
 
@@ -48,3 +48,12 @@ def test_copies_equal_those_of_all_pairs(spark):
     assert len(expected) >= 5
     assert sorted(map(tuple, copied_stretches(spark, spark.createDataFrame(rows, SCHEMA)).collect())) == expected
     assert copied_stretches(spark, spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_fingerprints_are_numbers_that_tell_missing_values_apart(spark):
+    days = [(s, dt.date(2010, 1, 1) + dt.timedelta(k), float(k), float(k)) for s in (1, 2, 3, 4) for k in range(8)]
+    days = [(s, d, None if (s, high) == (2, 5.0) else high, None if (s, low) in {(3, 5.0)} else low) for s, d, high, low in days]
+    found = fingerprints(equal_runs(spark.createDataFrame(days, SCHEMA))).select("station", "print", "print2")
+    assert {kind for _, kind in found.dtypes} == {"bigint"}
+    prints = {r.station: (r["print"], r.print2) for r in found.collect()}
+    assert prints[1] == prints[4] and len(set(prints.values())) == 3
