@@ -7,6 +7,7 @@ from statistics import NormalDist, median
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from climate_spells.operators import duckdb_sql, return_levels
 from climate_spells.operators.wave_trends import trend_of_values
@@ -71,3 +72,13 @@ def test_levels_from_waves(spark):
     assert all(r.station == 5 and r.sample_years == 19 and r.low <= r.level <= r.high for r in found)
     peaks = {r.return_years: r.level for r in found if (r.kind, r.measure) == ("cold", "peak")}
     assert -60 < peaks[50] < peaks[10] < -12
+
+
+def test_stations_are_fitted_in_several_tasks(spark):
+    series = spark.range(12 * 366 * 20).selectExpr("id % 20 station", "date_add(date'2003-01-01', cast(id div 20 as int)) date")
+    waves = spark.range(240).selectExpr(
+        "'heat' kind", "id % 20 station", "make_date(cast(2003 + id div 20 as int), 7, 1) from_date", "5 + id * id % 17 duration_days",
+        "30D + id * id % 13 max_temp_c", "cast(null as double) min_temp_c",
+    )
+    found = return_levels.wave_return_levels(series, waves).withColumn("task", F.spark_partition_id()).collect()
+    assert len({r.station for r in found}) == 20 and len({r.task for r in found}) > 3
