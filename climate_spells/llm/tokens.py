@@ -19,6 +19,7 @@ from climate_spells.llm import words
 
 VOCABULARY = "word_bpe_49k.json"
 
+_SLICE_BYTES = 1 << 19  # the arrays of a slice take many times its own size
 _TABLE_BITS = 21
 _POOL_IDS = 1 << 24
 _LETTER = words.byte_class(bytes(range(97, 123)))
@@ -129,7 +130,7 @@ def encoder(path: str) -> TextEncoder:
 
 def encode_column(column: pa.Array, path: str, end_id: int):
     """Yield for each document its row and its ids with ``end_id`` appended."""
-    for piece in words.text_slices(column):
+    for piece in words.text_slices(column, _SLICE_BYTES):
         ids, bounds = encoder(path).encode(piece)
         with_end = np.insert(ids, bounds[1:], end_id).astype(np.uint32)
         bounds = bounds + np.arange(len(bounds))

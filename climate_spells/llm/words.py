@@ -2,7 +2,7 @@
 
 The operators read words out of hundreds of gigabytes of text, so they do it on the raw
 UTF-8 bytes of a slice of documents at once instead of one Python string at a time. A
-slice holds about two megabytes of text, or one document if that is longer, which bounds
+slice holds about one megabyte of text, or one document if that is longer, which bounds
 a task's memory by the longest document.
 """
 
@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
